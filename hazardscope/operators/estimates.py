@@ -153,3 +153,16 @@ def check_monotonic(rp: DataFrame, keys=SERIES_KEY) -> DataFrame:
     if sample:
         raise MonotonicityError(f"return periods fall with the period for e.g. {sample}")
     return bad
+
+
+def severity_ranks(series: DataFrame, keys=SERIES_KEY) -> DataFrame:
+    """Position of every row in its series by descending quantity (nulls last),
+    then id and correlation id.  Equal quantities get different positions.
+
+    Computed with an ordered scan, so a hot series is split over many tasks.
+    """
+    from hazardscope.operators.ordered import ordered_scan
+
+    order = [F.col("quantity").desc_nulls_last(), F.col("id").asc(), F.col("corr_id").asc_nulls_first()]
+    ranked = ordered_scan(series.select(*keys, "id", "quantity", "corr_id"), list(keys), order)
+    return ranked.select(*keys, "id", "quantity", F.col("_pos").cast("long").alias("severity_rank"))

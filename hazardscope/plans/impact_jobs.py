@@ -119,3 +119,8 @@ def run_impact_return_periods(spark: SparkSession, folder: str, out: str) -> dic
     write_report_csv(unmapped_hazard_codes(spark, folder).coalesce(1), f"{out}/unmapped_hazard_codes")
     return {"series": series_path, "return_periods": f"{out}/return_periods",
             "unmapped_hazard_codes": f"{out}/unmapped_hazard_codes"}
+
+
+def series_severity_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of every dated row within its series by descending quantity."""
+    return E.severity_ranks(impact_series(spark, folder))
