@@ -112,7 +112,7 @@ def run_impact_return_periods(spark: SparkSession, folder: str, out: str) -> dic
     """
     series_path = f"{out}/impact_series"
     write_table(impact_series(spark, folder), series_path, by=["source", "country"],
-                sort_within=["hazard", "impact_type"])
+                sort_within=["hazard", "impact_type"], split_on=["id"])
     stored = spark.read.parquet(series_path)
     rp = E.impact_return_periods_from_series(stored)
     write_report_csv(rp, f"{out}/return_periods", by=["source"])

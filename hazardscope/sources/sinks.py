@@ -28,16 +28,19 @@ def write_report_csv(df: DataFrame, path: str, by: list[str] | None = None) -> s
 
 
 def write_table(df: DataFrame, path: str, by: list[str] | None = None, sort_within: list[str] | None = None,
-                max_records_per_file: int | None = None, mode: str = "overwrite") -> str:
+                max_records_per_file: int | None = None, mode: str = "overwrite",
+                split_on: list[str] | None = None) -> str:
     """Parquet table, optionally partitioned and sorted within partitions.
 
     Rows are range-partitioned on (partition columns, sort columns), so a hot
-    partition value is split over several writer tasks instead of one.
+    partition value is split over several writer tasks instead of one;
+    ``split_on`` adds finer columns (such as an id) to the range key so that
+    even a single hot key is divided.
     """
     out = df
     order = [*(by or []), *(sort_within or [])]
     if order:
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+        out = out.repartitionByRange(*order, *(split_on or [])).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
