@@ -166,3 +166,53 @@ def severity_ranks(series: DataFrame, keys=SERIES_KEY) -> DataFrame:
     order = [F.col("quantity").desc_nulls_last(), F.col("id").asc(), F.col("corr_id").asc_nulls_first()]
     ranked = ordered_scan(series.select(*keys, "id", "quantity", "corr_id"), list(keys), order)
     return ranked.select(*keys, "id", "quantity", F.col("_pos").cast("long").alias("severity_rank"))
+
+
+# Largest N any period can need: floor(T / 2) with T at most 9999 years.
+TOP_CAP = 4999
+
+
+def summarize_series(rows: DataFrame, keys=SERIES_KEY, salts: int = DEFAULT_SALTS, cap: int = TOP_CAP,
+                     date_col: str = "date", q_col: str = "quantity") -> DataFrame:
+    """Mergeable summary per series: rows, first and last year, sum and count
+    of quantities and the ``cap`` largest quantities (descending).
+
+    The top list is built from salted sub-groups, each cut to ``cap`` rows
+    before anything is collected, so its size per series stays bounded.
+    """
+    year = F.year(date_col)
+    salted = rows.select(*keys, year.alias("_y"), F.col(q_col).alias("_q"),
+                         F.pmod(F.monotonically_increasing_id(), F.lit(salts)).alias("_salt"))
+    local = Window.partitionBy(*keys, "_salt").orderBy(F.col("_q").desc_nulls_last())
+    ranked = salted.withColumn("_lrn", F.row_number().over(local))
+    keep = F.when((F.col("_lrn") <= cap) & F.col("_q").isNotNull(), F.col("_q"))
+    return ranked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_y").alias("y0"), F.max("_y").alias("y1"),
+        F.sum("_q").alias("s"), F.count("_q").alias("c"),
+        F.slice(F.sort_array(F.collect_list(keep), asc=False), 1, cap).alias("top"))
+
+
+def merge_series_summaries(summaries: DataFrame, keys=SERIES_KEY, cap: int = TOP_CAP) -> DataFrame:
+    """Combine summary rows of the same series (associative and commutative)."""
+    return summaries.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.min("y0").alias("y0"), F.max("y1").alias("y1"),
+        F.sum("s").alias("s"), F.sum("c").alias("c"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, cap).alias("top"))
+
+
+def periods_from_summary(summary: DataFrame, keys=SERIES_KEY, periods=PERIODS) -> DataFrame:
+    """Return-period columns from series summaries (same rule as ``return_periods``)."""
+    timeframe = (F.col("y1") - F.col("y0") + 1).cast("long")
+    single = F.col("n") == 1
+    outs = []
+    for p in periods:
+        if p == 1:
+            many = F.try_divide(F.col("s"), F.col("c").cast("double"))
+        else:
+            n_p = F.least(F.greatest(F.lit(1), F.floor(timeframe / p)), F.col("n")).cast("int")
+            head = F.slice("top", 1, n_p)
+            total = F.aggregate(head, F.lit(0.0), lambda acc, x: acc + x)
+            many = F.try_divide(total, F.size(head).cast("double"))
+        outs.append(F.when(single, F.try_element_at("top", F.lit(1))).otherwise(trunc_toward_zero(many))
+                    .alias(f"rp_{p}"))
+    return summary.select(*keys, F.col("n").cast("long").alias("impact_count"), timeframe.alias("timeframe"), *outs)

@@ -57,23 +57,31 @@ def impact_measures(items: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def map_hazard(rows: DataFrame, taxonomy: DataFrame, code_col: str = "tag") -> DataFrame:
-    """Add ``hazard``: the taxonomy description of the code, else the code itself."""
-    lookup = bounded_broadcast(hazard_lookup(taxonomy).select(
+def taxonomy_lookup(taxonomy: DataFrame) -> DataFrame:
+    """The (size-checked, broadcast) code lookup used by ``map_hazard``."""
+    return bounded_broadcast(hazard_lookup(taxonomy).select(
         F.col("code").alias("_code"), F.col("description").alias("_desc")))
+
+
+def map_hazard(rows: DataFrame, taxonomy: DataFrame, code_col: str = "tag", lookup: DataFrame | None = None) -> DataFrame:
+    """Add ``hazard``: the taxonomy description of the code, else the code itself.
+
+    ``lookup`` (from ``taxonomy_lookup``) can be passed to reuse one size check.
+    """
+    lookup = lookup if lookup is not None else taxonomy_lookup(taxonomy)
     return (rows.join(lookup, rows[code_col] == lookup["_code"], "left")
             .withColumn("hazard", F.coalesce("_desc", code_col))
             .drop("_code", "_desc"))
 
 
-def normalize_impacts(items: DataFrame, taxonomy: DataFrame, *extra: str) -> DataFrame:
+def normalize_impacts(items: DataFrame, taxonomy: DataFrame, *extra: str, lookup: DataFrame | None = None) -> DataFrame:
     """All impact rows, dated or not, with their mapped hazard."""
-    return map_hazard(impact_measures(items, *extra), taxonomy)
+    return map_hazard(impact_measures(items, *extra), taxonomy, lookup=lookup)
 
 
-def impact_series(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def impact_series(items: DataFrame, taxonomy: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Dated impact rows of every series (repeats kept), raw impact types."""
-    rows = normalize_impacts(items, taxonomy).where(F.col("date").isNotNull())
+    rows = normalize_impacts(items, taxonomy, lookup=lookup).where(F.col("date").isNotNull())
     return rows.select("id", "source", "country", "date", "hazard", "tag",
                        "impact_type", "quantity", "corr_id")
 

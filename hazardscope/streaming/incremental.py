@@ -1,0 +1,91 @@
+"""Keyed result tables kept current over batches, restartable after a stop.
+
+An ``IncrementalTable`` owns a folder with three parts:
+
+``rows/batch=<name>``     the prepared input rows of every applied batch;
+``result/batch=<name>``   the whole result table as of that batch;
+``commits/batch=<name>``  a marker written last, once both of the above exist.
+
+Applying a batch writes its rows (overwriting any leftovers of an earlier,
+interrupted attempt), recomputes the result only for the keys the batch
+touched, from every stored row of those keys, and keeps the previous result
+for all other keys.  Because each key is recomputed from all of its rows, late
+rows are never dropped and the order of batches does not matter; because a
+batch is only visible once committed, a stop at any point loses nothing and a
+replayed batch is not counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return cond
+
+
+class IncrementalTable:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 prepare: Callable[[DataFrame], DataFrame], compute: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.prepare = prepare
+        self.compute = compute
+        self._committed = None
+
+    def refresh(self) -> None:
+        """Forget cached commit state (after another process applied batches)."""
+        self._committed = None
+
+    def committed(self) -> list[str]:
+        """Names of committed batches, in order."""
+        if self._committed is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/commits").select("batch").collect()
+                self._committed = sorted({r["batch"] for r in rows})
+            except AnalysisException:
+                self._committed = []
+        return self._committed
+
+    def _rows(self, names: list[str]) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch").isin(names)).drop("batch")
+
+    def result(self) -> DataFrame | None:
+        """The result table as of the last committed batch (None before any)."""
+        done = self.committed()
+        if not done:
+            return None
+        return self.spark.read.parquet(f"{self.root}/result/batch={done[-1]}")
+
+    def apply(self, batch: DataFrame, name: str) -> bool:
+        """Apply one batch under ``name``; False when it was already committed."""
+        done = self.committed()
+        if name in done:
+            return False
+        prepared = self.prepare(batch)
+        prepared.write.mode("overwrite").parquet(f"{self.root}/rows/batch={name}")
+        fresh = self.spark.read.parquet(f"{self.root}/rows/batch={name}")
+        touched = fresh.select(*self.keys).distinct()
+        stored = self._rows(done + [name])
+        affected = stored.join(touched, _null_safe(stored, touched, self.keys), "left_semi")
+        recomputed = self.compute(affected)
+        previous = self.result()
+        if previous is None:
+            table = recomputed
+        else:
+            kept = previous.join(touched, _null_safe(previous, touched, self.keys), "left_anti")
+            table = kept.unionByName(recomputed.select(*previous.columns))
+        table.write.mode("overwrite").parquet(f"{self.root}/result/batch={name}")
+        self.spark.createDataFrame([(name,)], "batch string").write.mode("overwrite").parquet(
+            f"{self.root}/commits/batch={name}")
+        self._committed = sorted(done + [name])
+        return True
