@@ -88,9 +88,14 @@ RP_COLUMNS = SERIES_KEY + ["impact_count", "timeframe"] + [f"rp_{p}" for p in PE
 
 
 def impact_return_periods_from_series(series: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Return-period table from impact series rows; impact types shown with spaces."""
+    """Return-period table from impact series rows; impact types shown with spaces.
+
+    Uses the one-scan summary plan (``summarize_series``): one shuffle on
+    (series, salt) for the bounded top lists and one on the series for the
+    merged summary.
+    """
     labelled = series.withColumn("impact_type", impact_label("impact_type"))
-    return return_periods(labelled, SERIES_KEY, salts=salts).select(*RP_COLUMNS)
+    return periods_from_summary(summarize_series(labelled, SERIES_KEY, salts=salts)).select(*RP_COLUMNS)
 
 
 def merge_same_day(series: DataFrame, keys=SERIES_KEY) -> DataFrame:

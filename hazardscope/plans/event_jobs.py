@@ -11,14 +11,31 @@ from hazardscope.operators import events as V
 from hazardscope.operators.dimensions import bounded_broadcast, hazard_lookup, label_lookup
 from hazardscope.operators.graph import connected_components
 from hazardscope.operators.impacts import impact_measures
+from hazardscope.session import checkpoint_root
 from hazardscope.sources.sinks import write_report_csv, write_table
 from hazardscope.sources.tables import Tables
 
 REGION_KEYS = ["region", "hazard"]
 
+# Decoded event items per (session, folder), materialised once per session.
+_DECODED: dict[tuple, DataFrame] = {}
+
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return V.decode_events(Tables(spark, folder).event_items)
+    """Decoded event items, materialised once.
+
+    Decoding the literal text is the expensive step, and most event plans
+    branch (ordered scans, summaries joined back), so the decoded columns are
+    written once to the checkpoint folder and every branch reads them.  The
+    raw text is kept only for rows that fail to decode.
+    """
+    key = (id(spark), folder)
+    if key not in _DECODED:
+        checkpoint_root(spark)
+        decoded = V.decode_events(Tables(spark, folder).event_items)
+        slim = decoded.withColumn("properties", F.when(F.col("decode_error"), F.col("properties")))
+        _DECODED[key] = slim.checkpoint(eager=True)
+    return _DECODED[key]
 
 
 def decode_legacy_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,3 +213,11 @@ def run_regional_episodes(spark: SparkSession, folder: str, out: str) -> dict:
     write_report_csv(episodes, f"{out}/episodes", by=["region"])
     return {"episodes": f"{out}/episodes", "sessions": sessions_path}
 
+
+
+def unmapped_event_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection, distinct picked hazard codes of decodable event items
+    that the label table does not know."""
+    labelled = _labelled(spark, folder).where(~F.col("decode_error") & F.col("picked_code").isNotNull())
+    return (labelled.where(F.col("hazard") == V.UNKNOWN).select("collection", F.col("picked_code").alias("code"))
+            .distinct())

@@ -61,3 +61,13 @@ def test_country_episodes(spark, folder):
 def test_clusters(spark, folder):
     same(rows_of(EJ.linked_disaster_clusters(spark, folder), ["id", "cluster_id", "cluster_size"]),
          O.clusters(folder))
+
+
+def test_quarantine_and_unmapped_codes(spark, folder):
+    bad = {r["id"] for r in O.decoded(folder) if r["decode_error"]}
+    got = EJ.event_quarantine(spark, folder).collect()
+    assert {r["id"] for r in got} == bad
+    assert all(r["properties"] for r in got)
+    expected = {(r["collection"], r["picked_code"]) for r in O.labelled(folder)
+                if not r["decode_error"] and r["picked_code"] is not None and r["hazard"] == "unknown"}
+    assert {tuple(r) for r in EJ.unmapped_event_codes(spark, folder).collect()} == expected
