@@ -79,10 +79,15 @@ def normalize_impacts(items: DataFrame, taxonomy: DataFrame, *extra: str, lookup
     return map_hazard(impact_measures(items, *extra), taxonomy, lookup=lookup)
 
 
-def impact_series(items: DataFrame, taxonomy: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
-    """Dated impact rows of every series (repeats kept), raw impact types."""
-    rows = normalize_impacts(items, taxonomy, lookup=lookup).where(F.col("date").isNotNull())
-    return rows.select("id", "source", "country", "date", "hazard", "tag",
+def impact_series(items: DataFrame, taxonomy: DataFrame, lookup: DataFrame | None = None,
+                  extra: list[str] | None = None) -> DataFrame:
+    """Dated impact rows of every series (repeats kept), raw impact types.
+
+    ``extra`` names item columns to carry along (such as a batch tag).
+    """
+    extra = extra or []
+    rows = normalize_impacts(items, taxonomy, *extra, lookup=lookup).where(F.col("date").isNotNull())
+    return rows.select("id", *extra, "source", "country", "date", "hazard", "tag",
                        "impact_type", "quantity", "corr_id")
 
 

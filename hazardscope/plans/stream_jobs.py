@@ -80,24 +80,31 @@ def streaming_appeal_upserts(spark: SparkSession, folder: str) -> DataFrame:
         order_col="modified_at")
 
 
-def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> list[str]:
+def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_after: int | None = None,
+                             days_per_job: int = 16) -> list[str]:
     """Apply impact items one fetch day (UTC) at a time, oldest first, to the
-    return-period table under ``root``; resumes after the last committed day."""
+    return-period table under ``root``; resumes after the last committed day.
+
+    Every day gets its own committed state.  Up to ``days_per_job`` days are
+    computed by one Spark job (see ``SummaryTable.apply_group``); ``stop_after``
+    ends the run after that many days, as a stop would.
+    """
     t = Tables(spark, folder)
-    items = t.impact_items
+    items = t.impact_items.withColumn("_day", F.to_date("fetched_at"))
     table = S.return_period_table(spark, root, t.hazard_taxonomy)
-    days = sorted(r["d"] for r in items.select(F.to_date("fetched_at").alias("d")).distinct().collect())
+    days = sorted(r["_day"] for r in items.select("_day").distinct().collect())
+    pending = [d for d in days if f"d{d.isoformat()}" not in set(table.committed())]
+    if stop_after is not None:
+        pending = pending[:stop_after]
     applied = []
-    for day in days:
-        name = f"d{day.isoformat()}"
-        if name in table.committed():
-            continue
-        if stop_after is not None and len(applied) >= stop_after:
-            break
-        lo = F.lit(day.isoformat()).cast("timestamp")
-        batch = items.where((F.col("fetched_at") >= lo) & (F.col("fetched_at") < lo + F.expr("INTERVAL 1 DAY")))
-        table.apply(batch, name)
-        applied.append(name)
+    for start in range(0, len(pending), days_per_job):
+        group = pending[start:start + days_per_job]
+        names = [f"d{d.isoformat()}" for d in group]
+        lo = F.lit(group[0].isoformat()).cast("date")
+        hi = F.lit(group[-1].isoformat()).cast("date")
+        rows = (items.where((F.col("_day") >= lo) & (F.col("_day") <= hi))
+                .withColumn("_batch_name", F.concat(F.lit("d"), F.col("_day").cast("string"))).drop("_day"))
+        applied += table.apply_group(rows, "_batch_name", names)
     return applied
 
 

@@ -27,15 +27,19 @@ def return_period_table(spark: SparkSession, root: str, taxonomy: DataFrame) ->
     """Return periods per series from a bounded, mergeable summary per series."""
     lookup = I.taxonomy_lookup(taxonomy)
 
-    def summarize(items: DataFrame) -> DataFrame:
-        series = I.impact_series(items, taxonomy, lookup=lookup)
+    def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
+        extra = [k for k in keys if k not in E.SERIES_KEY]
+        series = I.impact_series(rows, taxonomy, lookup=lookup, extra=extra)
         labelled = series.withColumn("impact_type", impact_label("impact_type"))
-        return E.summarize_series(labelled)
+        return E.summarize_series(labelled, keys)
+
+    def merge(summaries: DataFrame, keys: list[str]) -> DataFrame:
+        return E.merge_series_summaries(summaries, keys)
 
     def finalize(state: DataFrame) -> DataFrame:
         return E.periods_from_summary(state).select(*E.RP_COLUMNS)
 
-    return SummaryTable(spark, root, summarize, E.merge_series_summaries, finalize)
+    return SummaryTable(spark, root, E.SERIES_KEY, summarize, merge, finalize)
 
 
 def episode_table(spark: SparkSession, root: str, labels: DataFrame) -> IncrementalTable:

@@ -1,29 +1,42 @@
 """Keyed summary tables merged batch by batch, restartable after a stop.
 
-A ``SummaryTable`` stores one summary row per key.  A batch is reduced to
+A ``SummaryTable`` stores one summary row per key.  Batches are reduced to
 summary rows with ``summarize`` and combined with the stored state by
 ``merge``, which must be associative and commutative (sums, minima, maxima,
-bounded top lists).  Each applied batch writes the whole new state under its
-name and then a commit marker; the state of the last committed batch is the
-current one.  A stop at any point leaves the last committed state intact, and
-a replayed batch is skipped once committed, so nothing is lost or counted
+bounded top lists).  After every batch the whole state is written under the
+batch's name, then a commit marker; the state of the last committed batch is
+the current one.  A stop at any point leaves the last committed state intact,
+and a replayed batch is skipped once committed, so nothing is lost or counted
 twice.  Work per batch is bounded by the batch plus the number of keys, never
 by the rows seen so far.
+
+Several consecutive batches can be applied by one Spark job
+(``apply_group``): each batch's summary is copied to itself and every later
+batch of the group, the copies are merged per (batch, key) together with the
+previous state, and the states after each batch are written side by side
+with dynamic partition overwrite.  The result is the same as applying the
+batches one by one, with one job chain per group instead of per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+BATCH = "batch"
+
 
 class SummaryTable:
-    def __init__(self, spark: SparkSession, root: str, summarize: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame], DataFrame], finalize: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 summarize: Callable[[DataFrame, list[str]], DataFrame],
+                 merge: Callable[[DataFrame, list[str]], DataFrame],
+                 finalize: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys
         self.summarize = summarize
         self.merge = merge
         self.finalize = finalize
@@ -35,8 +48,8 @@ class SummaryTable:
     def committed(self) -> list[str]:
         if self._committed is None:
             try:
-                rows = self.spark.read.parquet(f"{self.root}/commits").select("batch").collect()
-                self._committed = sorted({r["batch"] for r in rows})
+                rows = self.spark.read.parquet(f"{self.root}/commits").select(BATCH).collect()
+                self._committed = sorted({r[BATCH] for r in rows})
             except AnalysisException:
                 self._committed = []
         return self._committed
@@ -45,21 +58,46 @@ class SummaryTable:
         done = self.committed()
         if not done:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/batch={done[-1]}")
+        return self.spark.read.parquet(f"{self.root}/state/{BATCH}={done[-1]}")
 
     def result(self) -> DataFrame | None:
         state = self.state()
         return None if state is None else self.finalize(state)
 
     def apply(self, batch: DataFrame, name: str) -> bool:
-        done = self.committed()
-        if name in done:
-            return False
-        part = self.summarize(batch)
+        """Apply one batch under ``name``; False when it was already committed."""
+        return bool(self.apply_group(batch.withColumn("_batch_name", F.lit(name)), "_batch_name", [name]))
+
+    def apply_group(self, rows: DataFrame, name_col: str, names: list[str]) -> list[str]:
+        """Apply the batches ``names`` (in this order) whose rows carry their
+        batch name in ``name_col``; returns the names applied now."""
+        done = set(self.committed())
+        todo = [n for n in names if n not in done]
+        if not todo:
+            return []
+        last = len(todo) - 1
+        order = F.array(*[F.lit(n) for n in todo])
+        index = (F.array_position(order, F.col(name_col)) - 1).cast("int")
+        rows = rows.withColumn("_i", index).where(F.col("_i") >= 0).drop(name_col)
+        parts = self.summarize(rows, self.keys + ["_i"])
+        spread = parts.withColumn("_t", F.explode(F.sequence(F.col("_i"), F.lit(last)))).drop("_i")
         previous = self.state()
-        combined = part if previous is None else previous.unionByName(part)
-        self.merge(combined).write.mode("overwrite").parquet(f"{self.root}/state/batch={name}")
-        self.spark.createDataFrame([(name,)], "batch string").write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch={name}")
-        self._committed = sorted(done + [name])
-        return True
+        if previous is not None:
+            spread = previous.withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(last)))).unionByName(spread)
+        merged = self.merge(spread, self.keys + ["_t"])
+        named = merged.withColumn(BATCH, F.element_at(order, (F.col("_t") + 1).cast("int"))).drop("_t")
+        self._write_batches(named, f"{self.root}/state")
+        marks = self.spark.createDataFrame([(n, True) for n in todo], f"{BATCH} string, ok boolean")
+        self._write_batches(marks, f"{self.root}/commits")
+        self._committed = sorted(done | set(todo))
+        return todo
+
+    @staticmethod
+    def _write_batches(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(path))
+
+
+def name_column(col: Column, prefix: str) -> Column:
+    """Batch name from a value, e.g. a fetch day: prefix + text."""
+    return F.concat(F.lit(prefix), col.cast("string"))
