@@ -95,7 +95,7 @@ def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files:
 
 
 def run_stream(spark: SparkSession, source: str, schema: StructType, table: IncrementalTable | SummaryTable,
-               checkpoint: str, files_per_trigger: int = 1) -> None:
+               checkpoint: str, files_per_trigger: int = 4) -> None:
     """Consume every file now in ``source`` (available-now trigger) into ``table``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.refresh()

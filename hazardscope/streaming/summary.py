@@ -55,10 +55,18 @@ class SummaryTable:
         return self._committed
 
     def state(self) -> DataFrame | None:
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/state/{BATCH}={done[-1]}")
+        """State after the last committed batch.
+
+        A batch that added no rows to an empty state leaves no state folder
+        (partitioned writes skip empty partitions), so the latest committed
+        batch that has one is used; none means the state is still empty.
+        """
+        for name in reversed(self.committed()):
+            try:
+                return self.spark.read.parquet(f"{self.root}/state/{BATCH}={name}")
+            except AnalysisException:
+                continue
+        return None
 
     def result(self) -> DataFrame | None:
         state = self.state()
