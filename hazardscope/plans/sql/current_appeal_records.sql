@@ -5,4 +5,4 @@ WITH v AS (
     FROM appeal_records
 ),
 c AS (SELECT id, count(DISTINCT modified_at) AS versions, max(modified_at) AS latest FROM v GROUP BY id)
-SELECT DISTINCT v.*, c.versions FROM v JOIN c ON v.id = c.id AND v.modified_at = c.latest
+SELECT DISTINCT v.* REPLACE (v.modified_at AT TIME ZONE 'UTC' AS modified_at), c.versions FROM v JOIN c ON v.id = c.id AND v.modified_at = c.latest

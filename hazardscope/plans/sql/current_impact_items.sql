@@ -5,5 +5,6 @@ WITH v AS (
     FROM impact_items
 ),
 c AS (SELECT id, count(DISTINCT fetched_at) AS versions, max(fetched_at) AS latest FROM v GROUP BY id)
-SELECT DISTINCT v.id, v.collection, v.file_name, v.fetched_at, v.corr_id, v.detail_value, c.versions
+SELECT DISTINCT v.id, v.collection, v.file_name, v.fetched_at AT TIME ZONE 'UTC' AS fetched_at, v.corr_id,
+       v.detail_value, c.versions
 FROM v JOIN c ON v.id = c.id AND v.fetched_at = c.latest

@@ -1,6 +1,6 @@
 -- Impact rows that cannot enter a series, one row per reason, as DuckDB SQL.
 WITH r AS (
-    SELECT id, fetched_at, properties."monty:corr_id" AS corr_id,
+    SELECT id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, properties."monty:corr_id" AS corr_id,
         properties."monty:impact_detail"."value" AS value,
         properties."monty:impact_detail" IS NULL AS no_detail,
         regexp_extract(properties."monty:corr_id", '([0-9]{8})', 1) AS digits
