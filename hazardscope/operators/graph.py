@@ -2,9 +2,12 @@
 
 Nodes are linked through groups: two nodes are connected when they share a
 group, directly or through a chain.  Each round every group takes the smallest
-label of its members and every node the smallest label of its groups, until no
-label changes.  Labels start as node ids, so a component ends up labelled with
-its smallest id.  Every round is two joins and two partially aggregated
+label of its members and every node the smallest label of its groups; then
+every node also takes the label of its label (pointer jumping), which halves
+long chains each round, so the number of rounds grows with the logarithm of
+the longest chain rather than its length.  Labels start as node ids and are
+always ids of the same component, so a component ends up labelled with its
+smallest id.  Every round is three joins and two partially aggregated
 group-bys; the labels are checkpointed each round so lineage stays short and
 a lost executor only repeats the current round.
 """
@@ -28,8 +31,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, members: DataFra
     for _ in range(max_rounds):
         run_label = links.join(labels, "id").groupBy("run").agg(F.min("cluster_id").alias("_rl"))
         node_label = links.join(run_label, "run").groupBy("id").agg(F.min("_rl").alias("_nl"))
-        updated = (labels.join(node_label, "id", "left")
-                   .select("id", F.least("cluster_id", F.coalesce("_nl", "cluster_id")).alias("cluster_id"))
+        stepped = (labels.join(node_label, "id", "left")
+                   .select("id", F.least("cluster_id", F.coalesce("_nl", "cluster_id")).alias("cluster_id")))
+        hop = stepped.select(F.col("id").alias("_hid"), F.col("cluster_id").alias("_hop"))
+        updated = (stepped.join(hop, stepped["cluster_id"] == hop["_hid"], "left")
+                   .select("id", F.least("cluster_id", F.coalesce("_hop", "cluster_id")).alias("cluster_id"))
                    .checkpoint())
         changed = (updated.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.cluster_id") != F.col("o.cluster_id")).limit(1).count())

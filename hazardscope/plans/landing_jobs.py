@@ -84,7 +84,7 @@ def landing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     value = F.col(f"{DETAIL}.value")
     flags = items.select(
         "collection", "id", "fetched_at",
-        F.to_json(F.struct(*items.columns)).alias("_row"),
+        F.struct(*items.columns).alias("_row"),
         C.corr_id_date("properties.`monty:corr_id`").isNull().cast("long").alias("_undated"),
         C.quantity(value).isNull().cast("long").alias("_no_q"),
         (F.coalesce(F.size("properties.`monty:country_codes`"), F.lit(0)) <= 0).cast("long").alias("_no_c"),

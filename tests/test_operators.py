@@ -154,3 +154,18 @@ def test_picked_hazard_code(spark):
     df = spark.createDataFrame([(["EQ", "MH0600"],), (["ZZ9999", "FL"],), (["EQ", "FL"],), ([],), (None,)],
                                "c array<string>")
     assert [r[0] for r in df.select(V.picked_hazard_code("c")).collect()] == ["MH0600", "ZZ9999", "EQ", None, None]
+
+
+def test_connected_components_long_chain(spark):
+    from hazardscope.operators.graph import connected_components
+
+    # A chain of 300 nodes through 299 two-member groups, a star, and isolated nodes.
+    chain = [(f"n{i:04d}", f"g{i}") for i in range(299)] + [(f"n{i + 1:04d}", f"g{i}") for i in range(299)]
+    star = [(f"s{i}", "hub") for i in range(20)]
+    members = spark.createDataFrame(chain + star, "id string, run string")
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)] + [(f"s{i}",) for i in range(20)]
+                                  + [("lonely",), ("alone",)], "id string")
+    got = {r["id"]: r["cluster_id"] for r in connected_components(spark, nodes, members).collect()}
+    assert all(got[f"n{i:04d}"] == "n0000" for i in range(300))
+    assert all(got[f"s{i}"] == "s0" for i in range(20))
+    assert got["lonely"] == "lonely" and got["alone"] == "alone"
