@@ -15,6 +15,17 @@ ISO_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
                r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
 
 
+def utc_date(c) -> Column:
+    """Calendar date (UTC) of a timestamp, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """Timestamp literal for UTC text 'yyyy-MM-dd HH:mm:ss', whatever the session time zone."""
+    return F.to_timestamp(F.lit(text.replace(" ", "T") + "+00:00"), "yyyy-MM-dd'T'HH:mm:ssXXX")
+
+
 def null_tokens_to_null(c) -> Column:
     """Null for the text values that stand for a missing time."""
     col = F.col(c) if isinstance(c, str) else c

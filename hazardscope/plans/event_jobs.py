@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardscope.functions.timeparse import null_tokens_to_null, parse_iso_utc
+from hazardscope.functions.timeparse import null_tokens_to_null, parse_iso_utc, utc_instant
 from hazardscope.operators import events as V
 from hazardscope.operators.dimensions import bounded_broadcast, hazard_lookup, label_lookup
 from hazardscope.operators.graph import connected_components
@@ -194,8 +194,8 @@ def land_event_items(spark: SparkSession, folder: str) -> DataFrame:
     end = parse_iso_utc(null_tokens_to_null("end_datetime"))
     timed = d.select("id", "collection", F.translate("collection", "-", "_").alias("collection_dir"), "fetched_at",
                      dt.alias("datetime"), start.alias("start_datetime"), end.alias("end_datetime"))
-    lo = F.to_timestamp(F.lit(V.WINDOW_START))
-    hi = F.to_timestamp(F.lit(V.WINDOW_END))
+    lo = utc_instant(V.WINDOW_START)
+    hi = utc_instant(V.WINDOW_END)
     keep = (F.coalesce("start_datetime", "datetime") <= hi) & (F.coalesce("end_datetime", "datetime") >= lo)
     return timed.where(keep)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import upserts as U
 from hazardscope.session import job_folder
 from hazardscope.sources.tables import SCHEMAS, Tables
@@ -90,7 +91,7 @@ def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_a
     ends the run after that many days, as a stop would.
     """
     t = Tables(spark, folder)
-    items = t.impact_items.withColumn("_day", F.to_date("fetched_at"))
+    items = t.impact_items.withColumn("_day", utc_date("fetched_at"))
     table = S.return_period_table(spark, root, t.hazard_taxonomy)
     days = sorted(r["_day"] for r in items.select("_day").distinct().collect())
     pending = [d for d in days if f"d{d.isoformat()}" not in set(table.committed())]
@@ -112,7 +113,7 @@ def resume_return_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Return periods over daily landing batches, stopped midway and resumed."""
     t = Tables(spark, folder)
     root = f"{job_folder(spark, 'resume_return_periods')}/table"
-    days = t.impact_items.select(F.to_date("fetched_at")).distinct().count()
+    days = t.impact_items.select(utc_date("fetched_at")).distinct().count()
     run_daily_return_periods(spark, folder, root, stop_after=days // 2)
     run_daily_return_periods(spark, folder, root)
     result = S.return_period_table(spark, root, t.hazard_taxonomy).result()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardscope.functions.codes import impact_label
+from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import estimates as E
 from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
@@ -63,7 +64,7 @@ def landing_count_table(spark: SparkSession, root: str, table_name: str) -> Incr
 
     def prepare(items: DataFrame) -> DataFrame:
         return (items.select(F.lit(table_name).alias("table_name"), "collection",
-                             F.to_date("fetched_at").alias("fetch_day"), "id")
+                             utc_date("fetched_at").alias("fetch_day"), "id")
                 .groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("rows")))
 
     def compute(rows: DataFrame) -> DataFrame:

@@ -169,3 +169,21 @@ def test_connected_components_long_chain(spark):
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(300))
     assert all(got[f"s{i}"] == "s0" for i in range(20))
     assert got["lonely"] == "lonely" and got["alone"] == "alone"
+
+
+def test_rules_do_not_depend_on_session_zone(spark, odd):
+    from hazardscope.plans import appeal_jobs as AJ
+    from hazardscope.plans import event_jobs as EJ
+
+    def snapshot():
+        a = sorted((r["id"], r["start_datetime"].isoformat()) for r in AJ.filtered_appeals(spark, odd).collect())
+        e = sorted(r["id"] for r in EJ.land_event_items(spark, odd).collect())
+        return a, e
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(utc[0]) == len(other[0]) and utc[1] == other[1]
