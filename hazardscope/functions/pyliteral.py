@@ -2,18 +2,20 @@
 
 Landed event properties are the text of a Python dict: strings in either quote
 style with Python escapes (``\\xa0``, ``\\'``), and bare ``None``, ``True``,
-``False`` and ``nan``.  Spark's JSON reader cannot take that text directly, so
-it is rewritten into JSON with built-in expressions only:
-
-1. split the text into tokens: single-quoted strings, double-quoted strings,
-   bare words, and runs of everything else (punctuation, numbers, spaces);
-2. rewrite each token: strings become double-quoted JSON strings (unescaping
-   ``\\'``, escaping bare ``"`` and turning ``\\xHH`` into ``\\u00HH``), bare
-   words become their JSON spelling (``null``, ``true``, ``false``, ``NaN``);
-3. join the tokens and parse with ``from_json``; text that still is not a
-   valid document lands in a corrupt-record field, which flags a decode error.
-
-Everything runs in the JVM, row by row inside Spark tasks.
+``False`` and ``nan``.  Spark's JSON reader accepts single-quoted strings and,
+with ``allowBackslashEscapingAnyCharacter``, the ``\\'`` escape, so only two
+things need rewriting, both with built-in expressions:
+
+1. ``\\xHH`` escapes become ``\\u00HH`` (they occur only inside strings, so
+   one replacement over the whole text is safe);
+2. bare words outside strings become their JSON spelling (``null``, ``true``,
+   ``false``, ``NaN``).  For that the text is split into tokens (quoted
+   strings, bare words, runs of anything else) and only bare-word tokens are
+   mapped; strings pass through untouched.
+
+The JSON reader treats a document cut short as closed, so a structural check
+on the same tokens (every quote closes, brackets balance, the text is one
+``{...}``) flags truncated text.  Everything runs in the JVM inside tasks.
 """
 
 from __future__ import annotations
@@ -31,9 +33,8 @@ TOKEN_PATTERN = (
 # Bare Python words and their JSON spelling.
 BARE_WORDS = {"None": "null", "True": "true", "False": "false", "nan": "NaN", "inf": "Infinity"}
 
-# An escape sequence that starts at an unescaped backslash: group 1 holds the
-# preceding pairs of escaped backslashes, which are kept.
-_UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
+# A \xHH escape at an unescaped backslash; group 1 keeps preceding escaped backslashes.
+HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
 CORRUPT = "_corrupt_record"
 
@@ -41,71 +42,84 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "true",
+    "allowBackslashEscapingAnyCharacter": "true",
 }
 
 
-def _string_token(tok: Column, quote: str) -> Column:
-    inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
-    body = F.regexp_replace(inner, _UNESCAPED + r"\\'", "$1'")
-    if quote == "'":
-        body = F.regexp_replace(body, _UNESCAPED + '"', '$1\\\\"')
-    body = F.regexp_replace(body, _UNESCAPED + r"\\x([0-9a-fA-F]{2})", "$1\\\\u00$2")
-    return F.concat(F.lit('"'), body, F.lit('"'))
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def _rewrite_token(tok: Column) -> Column:
+def hex_escapes_to_unicode(text) -> Column:
+    return F.regexp_replace(_col(text), HEX_ESCAPE, "$1\\\\u00$2")
+
+
+def literal_tokens(text) -> Column:
+    """Tokens of the literal text, after rewriting its \\x escapes."""
+    return F.regexp_extract_all(hex_escapes_to_unicode(text), F.lit(TOKEN_PATTERN), 0)
+
+
+def _bare_word(tok: Column) -> Column:
     word = None
     for py, js in BARE_WORDS.items():
         word = F.when(tok == py, F.lit(js)) if word is None else word.when(tok == py, F.lit(js))
-    single = tok.startswith("'") & (F.length(tok) >= 2) & tok.endswith("'")
-    double = tok.startswith('"') & (F.length(tok) >= 2) & tok.endswith('"')
-    return (F.when(single, _string_token(tok, "'"))
-            .when(double, _string_token(tok, '"'))
-            .otherwise(F.coalesce(word, tok)))
+    return F.coalesce(word, tok)
 
 
-def _tokens(text) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0)
+def tokens_to_json(tokens) -> Column:
+    """JSON text from literal tokens: bare words mapped, everything else kept."""
+    return F.array_join(F.transform(_col(tokens), _bare_word), "")
 
 
 def literal_to_json(text) -> Column:
     """JSON text for a Python-literal text (null stays null)."""
-    return F.array_join(F.transform(_tokens(text), _rewrite_token), "")
+    return tokens_to_json(literal_tokens(text))
 
 
 def _count(s: Column, ch: str) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
 
 
-def well_formed_dict(text) -> Column:
-    """True when the text is one complete dict literal: it starts with '{' and
-    ends with '}', every quote closes, and brackets outside strings balance.
-
-    The JSON reader treats a document cut short as closed, so text that was
-    truncated in transit is caught here instead.
-    """
-    tokens = _tokens(text)
+def well_formed_tokens(tokens) -> Column:
+    """True when the tokens form one complete dict literal: no stray quote,
+    brackets outside strings balance, and the text is one '{...}'."""
+    toks = _col(tokens)
 
     def quoted(t: Column) -> Column:
         return ((t.startswith("'") | t.startswith('"')) & (F.length(t) >= 2)
                 & (F.substring(t, 1, 1) == F.substring(t, -1, 1)))
 
-    stray = F.exists(tokens, lambda t: (t == "'") | (t == '"'))
-    skeleton = F.array_join(F.filter(tokens, lambda t: ~quoted(t)), "")
+    stray = F.exists(toks, lambda t: (t == "'") | (t == '"'))
+    skeleton = F.array_join(F.filter(toks, lambda t: ~quoted(t)), "")
     trimmed = F.trim(skeleton)
     return (~stray & trimmed.startswith("{") & trimmed.endswith("}")
             & (_count(skeleton, "{") == _count(skeleton, "}"))
             & (_count(skeleton, "[") == _count(skeleton, "]")))
 
 
+def well_formed_dict(text) -> Column:
+    return well_formed_tokens(literal_tokens(text))
+
+
+def parse_schema(schema: StructType) -> StructType:
+    """``schema`` plus the corrupt-record field the JSON reader fills."""
+    return StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+
+
+def decode_tokens(tokens, schema: StructType) -> Column:
+    """Struct of ``schema`` from literal tokens, or null when they are not a
+    complete dict literal."""
+    full = parse_schema(schema)
+    parsed = F.from_json(tokens_to_json(tokens), full, JSON_OPTIONS)
+    ok = well_formed_tokens(tokens) & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return F.when(ok, parsed.dropFields(CORRUPT))
+
+
 def decode_literal(text, schema: StructType) -> Column:
     """Struct of ``schema`` decoded from Python-literal dict text, or null when
     the text is not a complete dict literal."""
-    full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(literal_to_json(text), full, JSON_OPTIONS)
-    ok = well_formed_dict(text) & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-    return F.when(ok, parsed.dropFields(CORRUPT))
+    return decode_tokens(literal_tokens(text), schema)
 
 
 # Event properties, as text so that any scalar decodes; lists of strings.

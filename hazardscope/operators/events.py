@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardscope.functions.pyliteral import EVENT_PROPERTIES, decode_literal
+from hazardscope.functions.pyliteral import (
+    CORRUPT,
+    EVENT_PROPERTIES,
+    JSON_OPTIONS,
+    literal_tokens,
+    parse_schema,
+    tokens_to_json,
+    well_formed_tokens,
+)
 from hazardscope.functions.timeparse import null_tokens_to_null, parse_iso_utc
 from hazardscope.operators.dimensions import REGIONS, bounded_broadcast, label_lookup
 from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
@@ -33,8 +41,15 @@ def decode_events(items: DataFrame) -> DataFrame:
     ``decode_error`` flags text that is not a complete Python dict literal;
     such rows keep null values and empty code lists.
     """
-    p = decode_literal("properties", EVENT_PROPERTIES)
-    d = items.select("id", "collection", "file_name", "fetched_at", p.alias("_p"), "properties")
+    # Each stage is its own projection, so the tokens and the parse are
+    # computed once per row rather than once per extracted field.
+    staged = items.select("id", "collection", "file_name", "fetched_at", "properties",
+                          literal_tokens("properties").alias("_tok"))
+    staged = staged.select("*", tokens_to_json("_tok").alias("_json"), well_formed_tokens("_tok").alias("_ok"))
+    staged = staged.select("*", F.from_json("_json", parse_schema(EVENT_PROPERTIES), JSON_OPTIONS).alias("_raw"))
+    good = F.col("_ok") & F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull()
+    d = staged.select("id", "collection", "file_name", "fetched_at", "properties",
+                      F.when(good, F.col("_raw").dropFields(CORRUPT)).alias("_p"))
     severity = F.col("_p.severity").try_cast("double")
     episode = F.col("_p.`monty:episode_number`").try_cast("double")
     return d.select(

@@ -103,3 +103,12 @@ def test_series_filter_reaches_scan(spark, odd):
     df = LJ.land_impact_items(spark, odd).where(F.col("collection") == "emdat-impacts")
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(collection), EqualTo(collection,emdat-impacts)]" in plan
+
+
+def test_decode_runs_tokenizer_and_parser_once(spark, odd):
+    from hazardscope.operators.events import decode_events
+    from hazardscope.sources.tables import Tables
+
+    plan = plan_text(decode_events(Tables(spark, odd).event_items))
+    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("from_json") == 1
