@@ -34,9 +34,13 @@ def train(rows: DataFrame, label_col: str, text_col: str = "text") -> PipelineMo
 
 
 def predict(model: PipelineModel, rows: DataFrame, out_col: str) -> DataFrame:
-    """Predicted label names for ``rows``, in column ``out_col``."""
+    """Predicted label names for ``rows``, in column ``out_col``.
+
+    The label indexer is left out when scoring: rows to predict have no (or an
+    unseen) label, and the indexer would drop them.
+    """
     labels = model.stages[0].labels
-    scored = model.transform(rows)
+    scored = PipelineModel(stages=model.stages[1:]).transform(rows)
     back = IndexToString(inputCol="prediction", outputCol=out_col, labels=labels)
     return back.transform(scored)
 

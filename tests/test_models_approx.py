@@ -29,6 +29,8 @@ def test_hazard_from_text_output(spark, odd):
     out = MJ.hazard_from_text(spark, odd)
     labels = {r["label"] for r in spark.read.parquet(f"{odd}/hazard_labels.parquet").collect()}
     got = out.collect()
+    todo = MJ.event_training_rows(spark, odd).where((F.col("hazard") == "unknown") & ~F.col("decode_error"))
+    assert len(got) == todo.count() > 0
     assert all(r["predicted_label"] in labels for r in got)
     assert len({r["id"] for r in got}) == len(got)
 
@@ -42,8 +44,11 @@ def test_appeal_type_held_out(spark, sf001):
 
 def test_appeal_type_output(spark, odd):
     got = MJ.appeal_hazard_from_name(spark, odd).collect()
+    rows = MJ.appeal_training_rows(spark, odd)
+    seen = {r["dtype_name"] for r in rows.where(F.col("dtype_name").isNotNull()).collect()}
+    assert len(got) == rows.where(F.col("dtype_name").isNull()).count() > 0
     assert len({r["id"] for r in got}) == len(got)
-    assert all(r["predicted_type"] is not None for r in got)
+    assert all(r["predicted_type"] in seen for r in got)
 
 
 def test_percentiles_within_rank_error(spark, sf001):
