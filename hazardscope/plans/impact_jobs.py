@@ -107,14 +107,18 @@ def run_impact_return_periods(spark: SparkSession, folder: str, out: str) -> dic
 
     Writes the dated series rows partitioned by source and country (sorted by
     hazard and impact type within), one return-period report per source and
-    the list of unmapped hazard codes.  The series table is written once and
+    the list of unmapped hazard codes.  The job fails before writing reports
+    if any estimate falls as the return period grows.  The series table is written once and
     read back, so the estimator starts from stored rows instead of re-parsing.
     """
     series_path = f"{out}/impact_series"
     write_table(impact_series(spark, folder), series_path, by=["source", "country"],
                 sort_within=["hazard", "impact_type"], split_on=["id"])
     stored = spark.read.parquet(series_path)
-    rp = E.impact_return_periods_from_series(stored)
+    rp_path = f"{out}/return_period_table"
+    write_table(E.impact_return_periods_from_series(stored), rp_path)
+    rp = spark.read.parquet(rp_path)
+    E.check_monotonic(rp)
     write_report_csv(rp, f"{out}/return_periods", by=["source"])
     write_report_csv(unmapped_hazard_codes(spark, folder).coalesce(1), f"{out}/unmapped_hazard_codes")
     return {"series": series_path, "return_periods": f"{out}/return_periods",
@@ -124,3 +128,19 @@ def run_impact_return_periods(spark: SparkSession, folder: str, out: str) -> dic
 def series_severity_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every dated row within its series by descending quantity."""
     return E.severity_ranks(impact_series(spark, folder))
+
+
+def run_flatten_impact_properties(spark: SparkSession, folder: str, out: str) -> str:
+    """Write the flattened impact items as one table per source."""
+    return write_table(flatten_impact_properties(spark, folder), out, by=["source"], split_on=["id"])
+
+
+def run_impact_quarantine(spark: SparkSession, folder: str, out: str) -> dict:
+    """Write impact rows that cannot enter a series (with reasons) to their own
+    table.  Estimation keeps reading every row: undated rows never form a
+    series and unreadable values count as null quantities, so the quarantine
+    removes nothing the estimator would use."""
+    t = Tables(spark, folder)
+    write_table(I.quarantine_reasons(t.impact_items), f"{out}/quarantine")
+    write_table(I.usable_impacts(t.impact_items).select("id", "fetched_at"), f"{out}/usable_ids")
+    return {"quarantine": f"{out}/quarantine", "usable_ids": f"{out}/usable_ids"}

@@ -112,3 +112,54 @@ def test_decode_runs_tokenizer_and_parser_once(spark, odd):
     plan = plan_text(decode_events(Tables(spark, odd).event_items))
     assert plan.count("regexp_extract_all") == 1
     assert plan.count("from_json") == 1
+
+
+def test_flatten_and_quarantine_jobs(spark, odd, tmp_path):
+    path = IJ.run_flatten_impact_properties(spark, odd, str(tmp_path / "flat"))
+    stored = spark.read.parquet(path)
+    assert rows(stored, ["id", "source", "corr_id", "detail_value"]) == rows(
+        IJ.flatten_impact_properties(spark, odd), ["id", "source", "corr_id", "detail_value"])
+    out = IJ.run_impact_quarantine(spark, odd, str(tmp_path / "q"))
+    q = spark.read.parquet(out["quarantine"])
+    assert q.count() == IJ.impact_record_quarantine(spark, odd).count()
+    usable = spark.read.parquet(out["usable_ids"]).count()
+    import re
+    from tests.event_oracle import read
+    clean = 0
+    for r in read(odd, "impact_items"):
+        p = r["properties"] or {}
+        d = p.get("monty:impact_detail")
+        m = re.search(r"[0-9]{8}", p.get("monty:corr_id") or "")
+        dated = False
+        if m and m.group(0)[:4] != "0000":
+            try:
+                __import__("datetime").datetime.strptime(m.group(0), "%Y%m%d")
+                dated = True
+            except ValueError:
+                pass
+        v = None if d is None else d.get("value")
+        good_value = v is None or re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v.strip(" "))
+        clean += bool(dated and d is not None and good_value)
+    assert usable == clean
+
+
+def test_hazard_code_profile_counts(spark, odd):
+    from tests import event_oracle as O
+
+    taxonomy = spark.read.parquet(f"{odd}/hazard_taxonomy.parquet").collect()
+    known = {r[c] for r in taxonomy if r["description"] is not None for c in ("glide", "em_dat", "undrr")
+             if r[c] is not None}
+    labels = {r["code"]: r["label"] for r in spark.read.parquet(f"{odd}/hazard_labels.parquet").collect()}
+    counts = {}
+    for r in spark.read.parquet(f"{odd}/impact_items.parquet").collect():
+        for c in r["properties"]["monty:hazard_codes"] or []:
+            if c is not None:
+                counts[(r["collection"], c)] = counts.get((r["collection"], c), 0) + 1
+    for r in O.decoded(odd):
+        if not r["decode_error"]:
+            for c in r["hazard_codes"]:
+                if c is not None:
+                    counts[(r["collection"], c)] = counts.get((r["collection"], c), 0) + 1
+    expected = [(k[0], k[1], n, k[1] in known, labels.get(k[1])) for k, n in counts.items()]
+    got = rows(EJ.hazard_code_profile(spark, odd), ["collection", "code", "rows", "in_taxonomy", "label"])
+    assert got == normalise(expected)
