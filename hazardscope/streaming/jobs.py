@@ -21,6 +21,7 @@ from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
 from hazardscope.operators import upserts as U
 from hazardscope.streaming.incremental import IncrementalTable
+from hazardscope.streaming.episodes import EpisodeTable
 from hazardscope.streaming.summary import SummaryTable
 
 
@@ -43,19 +44,14 @@ def return_period_table(spark: SparkSession, root: str, taxonomy: DataFrame) ->
     return SummaryTable(spark, root, E.SERIES_KEY, summarize, merge, finalize)
 
 
-def episode_table(spark: SparkSession, root: str, labels: DataFrame) -> IncrementalTable:
-    """Regional episodes, regrouped for every (region, hazard) a batch touches."""
-    keys = ["region", "hazard"]
-
+def episode_table(spark: SparkSession, root: str, labels: DataFrame) -> EpisodeTable:
+    """Regional episodes; a batch recomputes only the episodes its reports can change."""
     def prepare(items: DataFrame) -> DataFrame:
         labelled = V.label_events(V.decode_events(items), labels)
         rows = V.with_event_times(V.region_split(labelled)).where(F.col("event_time").isNotNull())
         return rows.select("region", "hazard", "id", "fetched_at", "event_time", "end_time", "country_codes")
 
-    def compute(rows: DataFrame) -> DataFrame:
-        return V.episode_summary(V.sessionize(rows, keys), keys)
-
-    return IncrementalTable(spark, root, keys, prepare, compute)
+    return EpisodeTable(spark, root, prepare)
 
 
 def landing_count_table(spark: SparkSession, root: str, table_name: str) -> IncrementalTable:
@@ -95,7 +91,7 @@ def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files:
     return path
 
 
-def run_stream(spark: SparkSession, source: str, schema: StructType, table: IncrementalTable | SummaryTable,
+def run_stream(spark: SparkSession, source: str, schema: StructType, table: IncrementalTable | SummaryTable | EpisodeTable,
                checkpoint: str, files_per_trigger: int = 4) -> None:
     """Consume every file now in ``source`` (available-now trigger) into ``table``."""
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -43,3 +43,41 @@ def test_streaming_landing_counts(spark, odd):
                                 f"FROM {t} GROUP BY ALL")
         expected += r
     assert got == normalise(expected)
+
+
+def test_episode_table_late_reports_bridge_episodes(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from hazardscope.operators import events as V
+    from hazardscope.streaming.episodes import EpisodeTable
+
+    rng = random.Random(3)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(600):
+        region, hazard = rng.choice([("moz", "Flood"), ("moz", "Drought"), ("drc", "Flood")])
+        t = base + dt.timedelta(hours=rng.randint(0, 24 * 500))
+        end = t + dt.timedelta(days=rng.randint(0, 3)) if rng.random() < 0.8 else None
+        rows.append((region, hazard, f"r{i:04d}", base, t, end, [rng.choice(["MOZ", "AGO", "COD"])]))
+    schema = ("region string, hazard string, id string, fetched_at timestamp, event_time timestamp, "
+              "end_time timestamp, country_codes array<string>")
+    everything = spark.createDataFrame(rows, schema)
+    expected = V.episode_summary(V.sessionize(everything, ["region", "hazard"]), ["region", "hazard"])
+    # Late batches land in random order, so reports arrive long after later-dated ones.
+    order = list(range(len(rows)))
+    rng.shuffle(order)
+    table = EpisodeTable(spark, str(tmp_path / "eps"), lambda df: df)
+    for k, part in enumerate([order[:200], order[200:350], order[350:500], order[500:]]):
+        table.apply(spark.createDataFrame([rows[i] for i in part], schema), f"b{k}")
+    table.apply(spark.createDataFrame([rows[i] for i in order[500:]], schema), "b3")
+    got = table.result()
+    assert rows_of(got, expected.columns) == rows_of(expected, expected.columns)
+    assert got.groupBy("region", "hazard").agg((F.max("event_group") + 1 - F.count("*")).alias("gap")) \
+        .where("gap != 0").count() == 0
+
+
+def rows_of(df, cols):
+    return rows(df, cols)
