@@ -52,6 +52,14 @@ def text(v):
     return None if v is None else str(v)
 
 
+def number(v, whole=False):
+    if isinstance(v, bool) or not isinstance(v, (int, float)) or v != v:
+        return None
+    if whole:
+        return int(v) if float(v).is_integer() else None
+    return float(v)
+
+
 def decoded(folder):
     rows = []
     for r in read(folder, "event_items"):
@@ -65,6 +73,8 @@ def decoded(folder):
             "description": text(p.get("description")), "corr_id": text(p.get("monty:corr_id")),
             "country_codes": list(p.get("monty:country_codes") or []),
             "hazard_codes": list(p.get("monty:hazard_codes") or []),
+            "episode_number": number(p.get("monty:episode_number"), whole=True),
+            "severity": number(p.get("severity")),
         })
     return rows
 

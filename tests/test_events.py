@@ -24,7 +24,7 @@ def folder(request):
 
 def test_decode_flags_and_values(spark, folder):
     cols = ["id", "decode_error", "datetime", "start_datetime", "end_datetime", "title", "description",
-            "corr_id", "country_codes", "hazard_codes"]
+            "corr_id", "country_codes", "hazard_codes", "episode_number", "severity"]
     got = rows_of(EJ.decode_legacy_events(spark, folder), cols)
     same(got, [tuple(r[c] for c in cols) for r in O.decoded(folder)])
 
