@@ -27,7 +27,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame, members: DataFra
     """(id, cluster_id) for every node id; ``members`` holds (id, run) pairs."""
     checkpoint_root(spark)
     links = members.select("id", "run").distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("cluster_id", F.col("id")).checkpoint()
+    # Only linked nodes take part in the rounds; every other node is its own cluster.
+    labels = links.select("id").distinct().withColumn("cluster_id", F.col("id")).checkpoint()
+    alone = (nodes.select("id").distinct().join(links.select("id"), "id", "left_anti")
+             .withColumn("cluster_id", F.col("id")))
     for _ in range(max_rounds):
         run_label = links.join(labels, "id").groupBy("run").agg(F.min("cluster_id").alias("_rl"))
         node_label = links.join(run_label, "run").groupBy("id").agg(F.min("_rl").alias("_nl"))
@@ -41,5 +44,5 @@ def connected_components(spark: SparkSession, nodes: DataFrame, members: DataFra
                    .where(F.col("n.cluster_id") != F.col("o.cluster_id")).limit(1).count())
         labels = updated
         if changed == 0:
-            return labels
+            return labels.unionByName(alone)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
