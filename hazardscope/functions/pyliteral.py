@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # Tokens of a Python literal: quoted strings (possessive, so long texts do not
 # recurse), bare words, single stray quotes, and runs of anything else.
@@ -122,6 +122,54 @@ def decode_literal(text, schema: StructType) -> Column:
     return decode_tokens(literal_tokens(text), schema)
 
 
+def _well_formed_list(tokens) -> Column:
+    toks = _col(tokens)
+
+    def quoted(t: Column) -> Column:
+        return ((t.startswith("'") | t.startswith('"')) & (F.length(t) >= 2)
+                & (F.substring(t, 1, 1) == F.substring(t, -1, 1)))
+
+    stray = F.exists(toks, lambda t: (t == "'") | (t == '"'))
+    skeleton = F.array_join(F.filter(toks, lambda t: ~quoted(t)), "")
+    trimmed = F.trim(skeleton)
+    return (~stray & trimmed.startswith("[") & trimmed.endswith("]")
+            & (_count(skeleton, "[") == _count(skeleton, "]")))
+
+
+def decode_literal_list(text, element: DataType = StringType()) -> Column:
+    """Array decoded from Python-literal list text; missing, malformed or
+    non-list text gives an empty array."""
+    tokens = literal_tokens(text)
+    parsed = F.from_json(tokens_to_json(tokens), ArrayType(element), JSON_OPTIONS)
+    ok = _well_formed_list(tokens) & parsed.isNotNull()
+    return F.when(ok, parsed).otherwise(F.array().cast(ArrayType(element)))
+
+
+def decode_literal_record(text, schema: StructType) -> Column:
+    """Struct decoded from Python-literal dict text; missing or malformed text
+    gives an empty record (every field null)."""
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.coalesce(decode_literal(text, schema), empty)
+
+
+def decode_legacy_table(df, schemas: dict):
+    """Convert Python-literal text columns of ``df`` to typed columns.
+
+    ``schemas`` maps a column name to an ``ArrayType`` (list text) or a
+    ``StructType`` (dict text); other columns are kept as they are.
+    """
+    cols = []
+    for name in df.columns:
+        target = schemas.get(name)
+        if isinstance(target, ArrayType):
+            cols.append(decode_literal_list(F.col(f"`{name}`"), target.elementType).alias(name))
+        elif isinstance(target, StructType):
+            cols.append(decode_literal_record(F.col(f"`{name}`"), target).alias(name))
+        else:
+            cols.append(F.col(f"`{name}`"))
+    return df.select(*cols)
+
+
 # Event properties, as text so that any scalar decodes; lists of strings.
 EVENT_PROPERTIES = StructType([
     StructField("datetime", StringType()),

@@ -42,3 +42,11 @@ def repaired_link(href, segment: str = STAC_SEGMENT) -> Column:
 
 def repair_collection_links(collections: DataFrame) -> DataFrame:
     return collections.select("id", "items_href", repaired_link("items_href").alias("repaired_href"))
+
+
+def flatten_properties(items: DataFrame, keep: list[str], properties: str = "properties") -> DataFrame:
+    """Lift every field of the ``properties`` struct to a column and add the
+    outer ``keep`` columns; on a name clash the outer value wins."""
+    fields = [f.name for f in items.schema[properties].dataType.fields]
+    inner = [F.col(f"{properties}.`{n}`").alias(n) for n in fields if n not in keep]
+    return items.select(*inner, *keep)

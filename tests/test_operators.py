@@ -187,3 +187,26 @@ def test_rules_do_not_depend_on_session_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(utc[0]) == len(other[0]) and utc[1] == other[1]
+
+
+def test_legacy_table_and_flatten(spark):
+    from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+    from hazardscope.functions.pyliteral import decode_legacy_table
+    from hazardscope.operators.catalog import flatten_properties
+
+    detail = StructType([StructField("type", StringType()), StructField("unit", StringType())])
+    # Made-up legacy cells, including malformed and non-list text.
+    df = spark.createDataFrame([
+        ("['MOZ', 'AGO']", "{'type': \"None d'eux\", 'unit': None}"),
+        ("MOZ", "{'type': 'x'"),
+        (None, None),
+        ("[]", "{'type': 'death', 'unit': 'count'}"),
+    ], "codes string, detail string")
+    out = decode_legacy_table(df, {"codes": ArrayType(StringType()), "detail": detail}).collect()
+    assert [r["codes"] for r in out] == [["MOZ", "AGO"], [], [], []]
+    assert [tuple(r["detail"]) for r in out] == [("None d'eux", None), (None, None), (None, None), ("death", "count")]
+    items = spark.createDataFrame([("i1", "c1", ("p", "inner-id"))],
+                                  "id string, collection string, properties struct<title:string, id:string>")
+    flat = flatten_properties(items, ["id", "collection"]).collect()[0]
+    assert (flat["title"], flat["id"], flat["collection"]) == ("p", "i1", "c1")
