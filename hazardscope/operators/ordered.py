@@ -26,14 +26,6 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else (cond & part)
-    return cond
-
-
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], time_col: str | None = None,
                  break_micros: int | None = None) -> DataFrame:
     """Add ``_pos`` (1-based position of the row within its key, by ``order``).
