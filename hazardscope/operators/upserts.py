@@ -16,16 +16,16 @@ APPEAL_COLUMNS = ["id", "code", "start_date", "end_date", "iso3", "hazard", "sta
                   "amount_funded", "modified_at"]
 
 
-def impact_versions(items: DataFrame) -> DataFrame:
-    """Impact items projected to the current-state columns."""
-    return items.select("id", "collection", "file_name", "fetched_at",
+def impact_versions(items: DataFrame, *extra: str) -> DataFrame:
+    """Impact items projected to the current-state columns (plus ``extra``)."""
+    return items.select(*extra, "id", "collection", "file_name", "fetched_at",
                         F.col("properties.`monty:corr_id`").alias("corr_id"),
                         F.col("properties.`monty:impact_detail`.value").alias("detail_value"))
 
 
-def appeal_versions(appeals: DataFrame) -> DataFrame:
-    """Appeal records projected to the current-state columns."""
-    return appeals.select("id", "code", "start_date", "end_date", F.col("country.iso3").alias("iso3"),
+def appeal_versions(appeals: DataFrame, *extra: str) -> DataFrame:
+    """Appeal records projected to the current-state columns (plus ``extra``)."""
+    return appeals.select(*extra, "id", "code", "start_date", "end_date", F.col("country.iso3").alias("iso3"),
                           F.col("dtype.name").alias("hazard"), "status", "amount_requested", "amount_funded",
                           "modified_at")
 

@@ -2,8 +2,9 @@
 upsert jobs.
 
 Streams read landed files with Structured Streaming and hand every
-micro-batch to an ``IncrementalTable`` through ``foreachBatch``; Spark's
-checkpoint records source progress, the table folder records applied batches.
+micro-batch to a ``SummaryTable`` or ``EpisodeTable`` through
+``foreachBatch``; Spark's checkpoint records source progress, the table folder
+records applied batches.
 Batch names derive from the micro-batch id, so a micro-batch replayed after a
 failure maps to the same name and is skipped once committed.
 """
@@ -20,7 +21,6 @@ from hazardscope.operators import estimates as E
 from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
 from hazardscope.operators import upserts as U
-from hazardscope.streaming.incremental import IncrementalTable
 from hazardscope.streaming.episodes import EpisodeTable
 from hazardscope.streaming.summary import SummaryTable
 
@@ -54,33 +54,52 @@ def episode_table(spark: SparkSession, root: str, labels: DataFrame) -> EpisodeT
     return EpisodeTable(spark, root, prepare)
 
 
-def landing_count_table(spark: SparkSession, root: str, table_name: str) -> IncrementalTable:
-    """Rows and distinct ids per (table, collection, fetch day)."""
-    keys = ["table_name", "collection", "fetch_day"]
+def landing_count_table(spark: SparkSession, root: str, table_name: str) -> SummaryTable:
+    """Rows and distinct ids per (table, collection, fetch day).
 
-    def prepare(items: DataFrame) -> DataFrame:
-        return (items.select(F.lit(table_name).alias("table_name"), "collection",
-                             utc_date("fetched_at").alias("fetch_day"), "id")
-                .groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("rows")))
+    The state holds one row per (table, collection, fetch day, id) with its
+    row count, so merging a batch is a sum and distinct ids stay exact.
+    """
+    group = ["table_name", "collection", "fetch_day", "id"]
+
+    def summarize(items: DataFrame, keys: list[str]) -> DataFrame:
+        extra = [k for k in keys if k not in group]
+        rows = items.select(F.lit(table_name).alias("table_name"), "collection",
+                            utc_date("fetched_at").alias("fetch_day"), "id", *extra)
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
-    def compute(rows: DataFrame) -> DataFrame:
-        per_id = rows.groupBy(*keys, "id").agg(F.sum("rows").alias("rows"))
-        return per_id.groupBy(*keys).agg(F.sum("rows").cast("long").alias("rows"),
-                                         F.count(F.lit(1)).alias("distinct_ids"))
+    def merge(state: DataFrame, keys: list[str]) -> DataFrame:
+        return state.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+
+    def finalize(state: DataFrame) -> DataFrame:
+        return state.groupBy("table_name", "collection", "fetch_day").agg(
+            F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"))
 
-    return IncrementalTable(spark, root, keys, prepare, compute)
+    return SummaryTable(spark, root, group, summarize, merge, finalize)
 
 
 def current_state_table(spark: SparkSession, root: str, key: str, order: str, columns: list[str],
-                        project) -> IncrementalTable:
-    """Current-state upsert: latest version per key and its version count."""
-    def prepare(rows: DataFrame) -> DataFrame:
-        return project(rows)
+                        project) -> SummaryTable:
+    """Current-state upsert: latest version per key and its version count.
 
-    def compute(rows: DataFrame) -> DataFrame:
-        return U.current_rows(rows, key, order, columns)
+    The state holds, per key, the winning row and the set of version instants
+    seen, so a merge is order-free and a replayed batch changes nothing.
+    """
+    def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
+        extra = [k for k in keys if k != key]
+        return project(rows, *extra).groupBy(*keys).agg(
+            F.max_by(F.struct(*columns), F.col(order)).alias("row"),
+            F.collect_set(order).alias("seen"))
+
+    def merge(state: DataFrame, keys: list[str]) -> DataFrame:
+        return state.groupBy(*keys).agg(
+            F.max_by(F.col("row"), F.col(f"row.{order}")).alias("row"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
+
+    def finalize(state: DataFrame) -> DataFrame:
+        return U.state_table(state, columns)
 
-    return IncrementalTable(spark, root, [key], prepare, compute)
+    return SummaryTable(spark, root, [key], summarize, merge, finalize)
 
 
 def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files: int = 16) -> str:
@@ -91,7 +110,7 @@ def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files:
     return path
 
 
-def run_stream(spark: SparkSession, source: str, schema: StructType, table: IncrementalTable | SummaryTable | EpisodeTable,
+def run_stream(spark: SparkSession, source: str, schema: StructType, table: SummaryTable | EpisodeTable,
                checkpoint: str, files_per_trigger: int = 4) -> None:
     """Consume every file now in ``source`` (available-now trigger) into ``table``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
