@@ -210,3 +210,20 @@ def test_legacy_table_and_flatten(spark):
                                   "id string, collection string, properties struct<title:string, id:string>")
     flat = flatten_properties(items, ["id", "collection"]).collect()[0]
     assert (flat["title"], flat["id"], flat["collection"]) == ("p", "i1", "c1")
+
+
+def test_estimator_fuzz_many_series(spark):
+    rng = random.Random(99)
+    data, expected = [], {}
+    for s in range(60):
+        n = rng.choice([1, 1, 2, 3, 5, 8, 20, 60])
+        rows = [(rng.randint(1990, 2025), rng.choice([None, rng.randint(-40, 400) / 4])) for _ in range(n)]
+        if rng.random() < 0.1:
+            rows = [(2000 + k, None) for k in range(n)]
+        expected[f"t{s}"] = brute_estimates(rows)
+        data += [("s", "c", "h", f"t{s}", f"i{s}-{k}", dt.date(y, 6, 1), q) for k, (y, q) in enumerate(rows)]
+    df = spark.createDataFrame(data, "source string, country string, hazard string, impact_type string, "
+                                     "id string, date date, quantity double").repartition(7)
+    for rp in (E.return_periods(df, KEY, salts=3), E.periods_from_summary(E.summarize_series(df, KEY, salts=3))):
+        got = {r["impact_type"]: [r[f"rp_{p}"] for p in E.PERIODS] for r in rp.collect()}
+        assert got == expected
