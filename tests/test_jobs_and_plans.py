@@ -163,3 +163,11 @@ def test_hazard_code_profile_counts(spark, odd):
     expected = [(k[0], k[1], n, k[1] in known, labels.get(k[1])) for k, n in counts.items()]
     got = rows(EJ.hazard_code_profile(spark, odd), ["collection", "code", "rows", "in_taxonomy", "label"])
     assert got == normalise(expected)
+
+
+def test_command_line_runs_every_job(spark, odd, tmp_path):
+    from hazardscope.__main__ import JOBS, run
+
+    written = run(spark, odd, str(tmp_path / "out"))
+    assert set(written) == set(JOBS)
+    assert {p.name for p in (tmp_path / "out").iterdir()} == set(JOBS)
