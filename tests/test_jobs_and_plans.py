@@ -171,3 +171,14 @@ def test_command_line_runs_every_job(spark, odd, tmp_path):
     written = run(spark, odd, str(tmp_path / "out"))
     assert set(written) == set(JOBS)
     assert {p.name for p in (tmp_path / "out").iterdir()} == set(JOBS)
+
+
+def test_command_line_arguments(spark, odd, tmp_path, capsys):
+    import json
+
+    from hazardscope.__main__ import main
+
+    main(["--input", odd, "--output", str(tmp_path / "cli"), "--jobs", "dimensions"])
+    written = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert list(written) == ["dimensions"]
+    assert (tmp_path / "cli" / "dimensions" / "hazard_lookup").is_dir()
