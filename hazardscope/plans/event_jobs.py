@@ -127,7 +127,9 @@ def linked_disaster_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sessionizing; clusters are then the connected components of the
     report-run graph.  No pairs of reports are ever formed.
     """
-    nodes = V.latest_version(_decoded(spark, folder).drop("properties"))
+    needed = _decoded(spark, folder).select("id", "fetched_at", "hazard_codes", "country_codes", "datetime",
+                                            "start_datetime", "end_datetime")
+    nodes = V.latest_version(needed)
     nodes = V.with_event_times(V.label_events(nodes, Tables(spark, folder).hazard_labels))
     linkable = nodes.where((F.col("hazard") != V.UNKNOWN) & F.col("event_time").isNotNull())
     rows = linkable.select("id", "fetched_at", "hazard", "event_time",

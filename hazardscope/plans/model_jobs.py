@@ -19,7 +19,8 @@ def event_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     falls from about 0.9 to under 0.5 when they are added).
     """
     t = Tables(spark, folder)
-    latest = V.latest_version(V.decode_events(t.event_items).drop("properties"))
+    decoded = V.decode_events(t.event_items).select("id", "fetched_at", "decode_error", "title", "hazard_codes")
+    latest = V.latest_version(decoded)
     labelled = V.label_events(latest, t.hazard_labels)
     return labelled.select("id", "hazard", "decode_error", M.clean_text("title").alias("text"))
 
