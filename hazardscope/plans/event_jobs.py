@@ -142,7 +142,8 @@ def linked_disaster_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_impacts(spark: SparkSession, folder: str) -> DataFrame:
-    latest = V.latest_version(Tables(spark, folder).impact_items)
+    items = Tables(spark, folder).impact_items.select("id", "fetched_at", "file_name", "properties")
+    latest = V.latest_version(items)
     return impact_measures(latest).select("id", "source", "corr_id", "impact_type", "quantity")
 
 
