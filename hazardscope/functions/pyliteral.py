@@ -8,10 +8,11 @@ things need rewriting, both with built-in expressions:
 
 1. ``\\xHH`` escapes become ``\\u00HH`` (they occur only inside strings, so
    one replacement over the whole text is safe);
-2. bare words outside strings become their JSON spelling (``null``, ``true``,
-   ``false``, ``NaN``).  For that the text is split into tokens (quoted
-   strings, bare words, runs of anything else) and only bare-word tokens are
-   mapped; strings pass through untouched.
+2. outside strings, bare words become their JSON spelling (``null``,
+   ``true``, ``false``, ``NaN``) and tuples become lists.  For that the text
+   is split into tokens (quoted strings, bare words, runs of anything else)
+   and only tokens outside strings are rewritten; strings pass through
+   untouched.
 
 The JSON reader treats a document cut short as closed, so a structural check
 on the same tokens (every quote closes, brackets balance, the text is one
@@ -60,15 +61,23 @@ def literal_tokens(text) -> Column:
     return F.regexp_extract_all(hex_escapes_to_unicode(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def _outside_strings(tok: Column) -> Column:
+    """Punctuation outside strings: tuple brackets become list brackets and the
+    trailing comma of a one-element tuple is dropped."""
+    return F.regexp_replace(F.translate(tok, "()", "[]"), r",(\s*[\]}])", "$1")
+
+
 def _bare_word(tok: Column) -> Column:
     word = None
     for py, js in BARE_WORDS.items():
         word = F.when(tok == py, F.lit(js)) if word is None else word.when(tok == py, F.lit(js))
-    return F.coalesce(word, tok)
+    quoted = tok.startswith("'") | tok.startswith('"')
+    return F.coalesce(word, F.when(quoted, tok).otherwise(_outside_strings(tok)))
 
 
 def tokens_to_json(tokens) -> Column:
-    """JSON text from literal tokens: bare words mapped, everything else kept."""
+    """JSON text from literal tokens: bare words mapped, tuples written as
+    lists, strings kept."""
     return F.array_join(F.transform(_col(tokens), _bare_word), "")
 
 
@@ -91,7 +100,7 @@ def well_formed_tokens(tokens) -> Column:
                 & (F.substring(t, 1, 1) == F.substring(t, -1, 1)))
 
     stray = F.exists(toks, lambda t: (t == "'") | (t == '"'))
-    skeleton = F.array_join(F.filter(toks, lambda t: ~quoted(t)), "")
+    skeleton = F.translate(F.array_join(F.filter(toks, lambda t: ~quoted(t)), ""), "()", "[]")
     trimmed = F.trim(skeleton)
     return (~stray & trimmed.startswith("{") & trimmed.endswith("}")
             & (_count(skeleton, "{") == _count(skeleton, "}"))
@@ -130,7 +139,7 @@ def _well_formed_list(tokens) -> Column:
                 & (F.substring(t, 1, 1) == F.substring(t, -1, 1)))
 
     stray = F.exists(toks, lambda t: (t == "'") | (t == '"'))
-    skeleton = F.array_join(F.filter(toks, lambda t: ~quoted(t)), "")
+    skeleton = F.translate(F.array_join(F.filter(toks, lambda t: ~quoted(t)), ""), "()", "[]")
     trimmed = F.trim(skeleton)
     return (~stray & trimmed.startswith("[") & trimmed.endswith("]")
             & (_count(skeleton, "[") == _count(skeleton, "]")))

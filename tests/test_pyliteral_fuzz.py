@@ -28,6 +28,10 @@ def random_dict(rng):
          "active": rng.choice([True, False, None]), "roles": ["source", "event"]}
     if rng.random() < 0.3:
         d["extra"] = {"nested": random_text(rng)}
+    if rng.random() < 0.3:
+        d["monty:country_codes"] = tuple(random_text(rng) for _ in range(rng.randint(1, 3)))
+    if rng.random() < 0.2:
+        d["pair"] = (rng.randint(0, 9), (random_text(rng),))
     return d
 
 
@@ -42,7 +46,7 @@ def test_repr_round_trip(spark):
         assert out is not None, repr(d)
         assert out["title"] == d["title"], (repr(d), out)
         assert out["description"] == d["description"]
-        assert (out["monty:country_codes"] or []) == (d["monty:country_codes"] or [])
+        assert (out["monty:country_codes"] or []) == list(d["monty:country_codes"] or [])
         sev = d["severity"]
         if sev is None:
             assert out["severity"] is None
