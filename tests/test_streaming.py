@@ -81,3 +81,38 @@ def test_episode_table_late_reports_bridge_episodes(spark, tmp_path):
 
 def rows_of(df, cols):
     return rows(df, cols)
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+def test_stream_survives_a_crash_between_state_and_commit(spark, odd, tmp_path):
+    from hazardscope.sources.tables import SCHEMAS, Tables
+    from hazardscope.streaming import jobs as S
+
+    t = Tables(spark, odd)
+    table = S.return_period_table(spark, str(tmp_path / "table"), t.hazard_taxonomy)
+    real_write = table._write_batches
+    calls = {"n": 0}
+
+    def flaky_write(df, path):
+        real_write(df, path)
+        calls["n"] += 1
+        if path.endswith("/state") and calls["n"] == 3:
+            raise _Crash("stopped after writing state, before the commit marker")
+
+    table._write_batches = flaky_write
+    S.stage_files(t.impact_items, str(tmp_path / "landing"))
+    checkpoint = str(tmp_path / "checkpoint")
+    try:
+        S.run_stream(spark, str(tmp_path / "landing"), SCHEMAS["impact_items"], table, checkpoint)
+        crashed = False
+    except Exception:
+        crashed = True
+    assert crashed
+    table._write_batches = real_write
+    table.refresh()
+    S.run_stream(spark, str(tmp_path / "landing"), SCHEMAS["impact_items"], table, checkpoint)
+    expected = IJ.impact_return_periods(spark, odd)
+    assert rows(table.result(), expected.columns) == rows(expected)
