@@ -53,3 +53,17 @@ def test_appeal_upserts(spark, odd, tmp_path):
     merged = LJ.run_upsert_batches(spark, [parts[1], parts[0], parts[1]], str(tmp_path / "state"), "id",
                                    "modified_at", U.APPEAL_COLUMNS)
     assert rows(merged) == rows(LJ.current_appeal_records(spark, odd))
+
+
+def test_half_written_batch_is_replaced(spark, odd, tmp_path):
+    out = str(tmp_path / "impacts")
+    done = LJ.run_land_impact_items(spark, odd, out, stop_after=1)
+    expected = LJ.land_impact_items(spark, odd)
+    months = sorted(r[0] for r in expected.select(F.date_format("fetched_at", "yyyy-MM")).distinct().collect())
+    pending = [m for m in months if m not in done][0]
+    # A stop in the middle of a batch leaves some of its files and no commit marker.
+    partial = expected.limit(5).drop("collection_dir").withColumn("collection_dir", F.lit("half_written"))
+    partial.write.mode("overwrite").partitionBy("collection_dir").parquet(f"{out}/table/batch={pending}")
+    LJ.run_land_impact_items(spark, odd, out)
+    stored = LJ.landed_rows(spark, out).select(*expected.columns)
+    assert rows(stored) == rows(expected)
