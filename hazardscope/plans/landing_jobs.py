@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardscope.functions import codes as C
+from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import upserts as U
 from hazardscope.plans.event_jobs import land_event_items
 from hazardscope.sources.landing import land_in_batches, read_landed
@@ -29,7 +30,9 @@ def land_impact_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fetch_month(col: str = "fetched_at") -> F.Column:
-    return F.date_format(col, "yyyy-MM")
+    """UTC fetch month, so batch names do not depend on the session time zone
+    (a restart under another zone must find the same batches)."""
+    return F.date_format(utc_date(col), "yyyy-MM")
 
 
 def run_land_impact_items(spark: SparkSession, folder: str, out: str, stop_after: int | None = None) -> list[str]:

@@ -59,7 +59,8 @@ def test_half_written_batch_is_replaced(spark, odd, tmp_path):
     out = str(tmp_path / "impacts")
     done = LJ.run_land_impact_items(spark, odd, out, stop_after=1)
     expected = LJ.land_impact_items(spark, odd)
-    months = sorted(r[0] for r in expected.select(F.date_format("fetched_at", "yyyy-MM")).distinct().collect())
+    from hazardscope.functions.timeparse import utc_date
+    months = sorted(r[0] for r in expected.select(F.date_format(utc_date("fetched_at"), "yyyy-MM")).distinct().collect())
     pending = [m for m in months if m not in done][0]
     # A stop in the middle of a batch leaves some of its files and no commit marker.
     partial = expected.limit(5).drop("collection_dir").withColumn("collection_dir", F.lit("half_written"))
@@ -67,3 +68,15 @@ def test_half_written_batch_is_replaced(spark, odd, tmp_path):
     LJ.run_land_impact_items(spark, odd, out)
     stored = LJ.landed_rows(spark, out).select(*expected.columns)
     assert rows(stored) == rows(expected)
+
+
+def test_restart_under_another_time_zone_finds_the_same_batches(spark, odd, tmp_path):
+    out = str(tmp_path / "impacts")
+    LJ.run_land_impact_items(spark, odd, out, stop_after=2)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        LJ.run_land_impact_items(spark, odd, out)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = LJ.land_impact_items(spark, odd)
+    assert rows(LJ.landed_rows(spark, out).select(*expected.columns)) == rows(expected)
