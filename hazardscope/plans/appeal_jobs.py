@@ -53,3 +53,41 @@ def run_regional_appeals(spark: SparkSession, folder: str, out: str) -> dict:
 def run_land_appeal_pages(spark: SparkSession, folder: str, out: str) -> str:
     """Write the typed appeals table."""
     return write_table(land_appeal_pages(spark, folder), out)
+
+
+def episode_timeline_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole days between consecutive episodes of each region and hazard.
+
+    One row per episode after the first of its (region, hazard): the gap from
+    the last report of the previous episode to the first report of this one.
+    By construction every gap is at least seven days; long gaps mark separate
+    crises, gaps just over a week mark one crisis split by a quiet spell.
+    """
+    from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
+    from hazardscope.plans.event_jobs import _sessions
+
+    sessions = _sessions(spark, folder)
+    spans = sessions.groupBy("region", "hazard", "event_group").agg(
+        F.min("event_time").alias("start_datetime"), F.max("event_time").alias("last_time"))
+    ordered = ordered_scan(spans.withColumn("_t", F.col("last_time")), ["region", "hazard"],
+                           [F.col("start_datetime").asc()], time_col="_t")
+    gap = F.unix_micros("start_datetime") - F.unix_micros("_prev_time")
+    return ordered.where(F.col("_prev_time").isNotNull()).select(
+        "region", "hazard", "event_group", "start_datetime",
+        F.col("_prev_time").alias("previous_end"),
+        F.floor(gap / MICROS_PER_DAY).cast("long").alias("gap_days"))
+
+
+def appeal_funding_by_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested and funded amounts of the appeals overlapping each regional
+    episode (each appeal counted once per episode, at its latest version)."""
+    from hazardscope.operators import events as V
+
+    pairs = episode_appeal_overlap(spark, folder)
+    appeals = V.latest_version(Tables(spark, folder).appeal_records.select(
+        "id", "modified_at", "amount_requested", "amount_funded"), "id", "modified_at")
+    joined = pairs.join(appeals.withColumnRenamed("id", "appeal_id"), "appeal_id")
+    return joined.groupBy("region", "hazard", "event_group").agg(
+        F.count(F.lit(1)).alias("appeals"),
+        F.sum("amount_requested").alias("amount_requested"),
+        F.sum("amount_funded").alias("amount_funded"))

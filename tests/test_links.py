@@ -117,3 +117,47 @@ def test_episode_impact_totals(spark, folder):
     got = rows_of(EJ.episode_impact_totals(spark, folder),
                   ["region", "hazard", "event_group", "impact_type", "quantity_total", "impact_rows"])
     assert got == normalise(expected)
+
+
+def test_episode_timeline_gaps(spark, folder):
+    from collections import defaultdict
+
+    by_key = defaultdict(list)
+    spans = {}
+    for r in O.sessions(folder):
+        k = (r["region"], r["hazard"], r["event_group"])
+        lo, hi = spans.get(k, (r["event_time"], r["event_time"]))
+        spans[k] = (min(lo, r["event_time"]), max(hi, r["event_time"]))
+    for (region, hazard, g), (lo, hi) in spans.items():
+        by_key[(region, hazard)].append((g, lo, hi))
+    expected = []
+    for (region, hazard), eps in by_key.items():
+        eps.sort()
+        for (g0, _, hi0), (g1, lo1, _) in zip(eps, eps[1:]):
+            expected.append((region, hazard, g1, (lo1 - hi0) // O.DAY))
+    got = rows_of(AJ.episode_timeline_gaps(spark, folder), ["region", "hazard", "event_group", "gap_days"])
+    assert got == normalise(expected)
+    assert all(r[3] >= 7 for r in got)
+
+
+def _add(x, y):
+    return y if x is None else (x if y is None else x + y)
+
+
+def test_appeal_funding_by_episode(spark, folder):
+    pairs = AJ.episode_appeal_overlap(spark, folder).collect()
+    latest = {}
+    for r in O.read(folder, "appeal_records"):
+        cur = latest.get(r["id"])
+        if cur is None or r["modified_at"] > cur["modified_at"]:
+            latest[r["id"]] = r
+    sums = {}
+    for p in pairs:
+        k = (p["region"], p["hazard"], p["event_group"])
+        a = latest[p["appeal_id"]]
+        n, req, fun = sums.get(k, (0, None, None))
+        sums[k] = (n + 1, _add(req, a["amount_requested"]), _add(fun, a["amount_funded"]))
+    expected = [(*k, *v) for k, v in sums.items()]
+    got = rows_of(AJ.appeal_funding_by_episode(spark, folder),
+                  ["region", "hazard", "event_group", "appeals", "amount_requested", "amount_funded"])
+    assert got == normalise(expected)
