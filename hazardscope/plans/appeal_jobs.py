@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardscope.operators import appeals as A
+from hazardscope.operators import events as V
+from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
+from hazardscope.plans.event_jobs import regional_sessions
 from hazardscope.plans.event_jobs import regional_episodes
 from hazardscope.sources.sinks import write_report_csv, write_table
 from hazardscope.sources.tables import Tables
@@ -63,10 +66,7 @@ def episode_timeline_gaps(spark: SparkSession, folder: str) -> DataFrame:
     By construction every gap is at least seven days; long gaps mark separate
     crises, gaps just over a week mark one crisis split by a quiet spell.
     """
-    from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
-    from hazardscope.plans.event_jobs import _sessions
-
-    sessions = _sessions(spark, folder)
+    sessions = regional_sessions(spark, folder)
     spans = sessions.groupBy("region", "hazard", "event_group").agg(
         F.min("event_time").alias("start_datetime"), F.max("event_time").alias("last_time"))
     ordered = ordered_scan(spans.withColumn("_t", F.col("last_time")), ["region", "hazard"],
@@ -81,8 +81,6 @@ def episode_timeline_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def appeal_funding_by_episode(spark: SparkSession, folder: str) -> DataFrame:
     """Requested and funded amounts of the appeals overlapping each regional
     episode (each appeal counted once per episode, at its latest version)."""
-    from hazardscope.operators import events as V
-
     pairs = episode_appeal_overlap(spark, folder)
     appeals = V.latest_version(Tables(spark, folder).appeal_records.select(
         "id", "modified_at", "amount_requested", "amount_funded"), "id", "modified_at")

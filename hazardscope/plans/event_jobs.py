@@ -77,7 +77,8 @@ def labelled_regional_events(spark: SparkSession, folder: str) -> DataFrame:
         "country_codes", "collection")
 
 
-def _sessions(spark: SparkSession, folder: str) -> DataFrame:
+def regional_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional event rows with event times, whole-day gaps and episode numbers (all columns)."""
     rows = V.with_event_times(_regional_labelled(spark, folder)).where(F.col("event_time").isNotNull())
     rows = rows.select("region", "hazard", "id", "fetched_at", "event_time", "end_time", "country_codes",
                        "collection")
@@ -86,14 +87,14 @@ def _sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessionized_regional_events(spark: SparkSession, folder: str) -> DataFrame:
     """Regional events with whole-day gaps and episode numbers."""
-    return _sessions(spark, folder).select(
+    return regional_sessions(spark, folder).select(
         "region", "hazard", "id", "event_time", "end_time", "country_codes", "collection", "delta_sd",
         "event_group")
 
 
 def regional_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Regional disaster episodes: extent, countries and member reports."""
-    return V.episode_summary(_sessions(spark, folder), REGION_KEYS)
+    return V.episode_summary(regional_sessions(spark, folder), REGION_KEYS)
 
 
 def country_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +162,7 @@ def event_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def episode_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Impacts reported for each regional episode through its members' correlation ids."""
-    members = _sessions(spark, folder).select("region", "hazard", "event_group", "id").distinct()
+    members = regional_sessions(spark, folder).select("region", "hazard", "event_group", "id").distinct()
     corr = (_decoded(spark, folder).where(~F.col("decode_error") & F.col("corr_id").isNotNull())
             .select("id", "corr_id").distinct())
     episode_corr = members.join(corr, "id").select("region", "hazard", "event_group", "corr_id").distinct()
