@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardscope.llm import (
+    attention_quality,
     bpe_stream,
     fertility,
     line_dedup,
     near_duplicates,
     page_text,
+    pseudo_likelihood,
     source_mix,
     token_files,
     vector_search,
@@ -76,3 +78,16 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the one that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality from labelled documents, then score every document."""
+    docs = read_table(spark, folder, "documents")
+    model = attention_quality.learn_quality(docs, read_table(spark, folder, "labels"))
+    return attention_quality.score_quality(docs, model)
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the window network on all documents and score each of them."""
+    docs = read_table(spark, folder, "documents")
+    return pseudo_likelihood.score_documents(docs, *pseudo_likelihood.fit(docs))
