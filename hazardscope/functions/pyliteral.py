@@ -37,8 +37,14 @@ BARE_WORDS = {"None": "null", "True": "true", "False": "false", "nan": "NaN", "i
 # A \xHH escape at an unescaped backslash; group 1 keeps preceding escaped backslashes.
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
+# \\UHHHHHHHH and octal escapes, which JSON lacks; the look-behind skips escaped backslashes.
+CODE_POINT_ESCAPE = r"(?<=(?<!\\)(?:\\\\){0,40})\\(?:U[0-9a-fA-F]{8}|[0-7]{1,3})"
+
 CORRUPT = "_corrupt_record"
 
+# Dicts within dicts that a text may have.
+DEEPEST_DICT = 8
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -56,9 +62,27 @@ def hex_escapes_to_unicode(text) -> Column:
     return F.regexp_replace(_col(text), HEX_ESCAPE, "$1\\\\u00$2")
 
 
+def code_points_to_text(text) -> Column:
+    """Write out the characters of escapes that give a code point in eight hex or up to three octal digits."""
+    text = _col(text)
+
+    def character(escape: Column) -> Column:
+        digits = F.when(escape.startswith("\\U"), F.substring(escape, 3, 8)).otherwise(
+            F.conv(F.substring(escape, 2, 3), 8, 16))
+        plain = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+        # Quotes, backslashes and control characters keep an escape that JSON knows.
+        return F.when(plain.rlike(r"[\x00-\x1F'\"\\\\]"), F.concat(F.lit("\\u"), F.lpad(digits, 4, "0"))).otherwise(plain)
+
+    escapes = F.regexp_extract_all(text, F.lit(CODE_POINT_ESCAPE), 0)
+    between = F.split(text, CODE_POINT_ESCAPE, -1)
+    joined = F.array_join(F.zip_with(between, escapes, lambda part, escape: F.concat(
+        part, F.when(escape.isNull(), F.lit("")).otherwise(character(escape)))), "")
+    return F.when(text.rlike(CODE_POINT_ESCAPE), joined).otherwise(text)
+
+
 def literal_tokens(text) -> Column:
-    """Tokens of the literal text, after rewriting its \\x escapes."""
-    return F.regexp_extract_all(hex_escapes_to_unicode(text), F.lit(TOKEN_PATTERN), 0)
+    """Tokens of the literal text, after rewriting the escapes that JSON lacks."""
+    return F.regexp_extract_all(code_points_to_text(hex_escapes_to_unicode(text)), F.lit(TOKEN_PATTERN), 0)
 
 
 def _outside_strings(tok: Column) -> Column:
@@ -102,7 +126,12 @@ def well_formed_tokens(tokens) -> Column:
     stray = F.exists(toks, lambda t: (t == "'") | (t == '"'))
     skeleton = F.translate(F.array_join(F.filter(toks, lambda t: ~quoted(t)), ""), "()", "[]")
     trimmed = F.trim(skeleton)
-    return (~stray & trimmed.startswith("{") & trimmed.endswith("}")
+    # What the outermost braces hold must close by itself, else two dicts stand side by side.
+    braces = F.regexp_replace(trimmed, r"[^{}]", "")
+    inner = F.regexp_replace(braces, r"^\{|\}$", "")
+    for _ in range(DEEPEST_DICT):
+        inner = F.replace(inner, F.lit("{}"), F.lit(""))
+    return (~stray & trimmed.startswith("{") & trimmed.endswith("}") & (inner == "")
             & (_count(skeleton, "{") == _count(skeleton, "}"))
             & (_count(skeleton, "[") == _count(skeleton, "]")))
 
@@ -179,16 +208,16 @@ def decode_legacy_table(df, schemas: dict):
     return df.select(*cols)
 
 
-# Event properties, as text so that any scalar decodes; lists of strings.
-EVENT_PROPERTIES = StructType([
-    StructField("datetime", StringType()),
-    StructField("start_datetime", StringType()),
-    StructField("end_datetime", StringType()),
-    StructField("title", StringType()),
-    StructField("description", StringType()),
-    StructField("monty:corr_id", StringType()),
-    StructField("monty:country_codes", ArrayType(StringType())),
-    StructField("monty:hazard_codes", ArrayType(StringType())),
-    StructField("monty:episode_number", StringType()),
-    StructField("severity", StringType()),
-])
+# Event properties, as text so that a value of any type decodes; the code lists
+# are decoded from their text (see ``code_list``).
+EVENT_PROPERTIES = StructType([StructField(name, StringType()) for name in (
+    "datetime", "start_datetime", "end_datetime", "title", "description", "monty:corr_id", "monty:country_codes",
+    "monty:hazard_codes", "monty:episode_number", "severity")])
+
+
+def code_list(text) -> Column:
+    """The strings of a JSON list; a plain code is a list of one, nothing an empty list."""
+    text = _col(text)
+    many = F.from_json(text, ArrayType(StringType()))
+    one = F.when(F.length(F.trim(text)) > 0, F.array(text))
+    return F.coalesce(F.when(text.startswith("["), many).otherwise(one), F.array().cast("array<string>"))

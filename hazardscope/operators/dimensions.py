@@ -46,21 +46,13 @@ RANKED_CLASSES = ("Affected", "Deaths", "Displaced", "Cost USD")
 TAXONOMY_SCHEMES = ("glide", "em_dat", "undrr")
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only when it holds at most ``limit`` rows.
 
-    The check counts at most ``limit + 1`` rows and is remembered per plan
-    within the session, so a dimension is counted once however often it is
-    joined.
+    The check reads at most ``limit + 1`` rows, and does so each time, so a
+    table that has grown since is no longer broadcast.
     """
-    key = (id(df.sparkSession), df.semanticHash(), limit)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        _SIZE_CHECKS[key] = small
+    small = df.limit(limit + 1).count() <= limit
     return F.broadcast(df) if small else df
 
 

@@ -17,6 +17,7 @@ from hazardscope.functions.pyliteral import (
     EVENT_PROPERTIES,
     JSON_OPTIONS,
     literal_tokens,
+    code_list,
     parse_schema,
     tokens_to_json,
     well_formed_tokens,
@@ -61,8 +62,8 @@ def decode_events(items: DataFrame) -> DataFrame:
         F.col("_p.title").alias("title"),
         F.col("_p.description").alias("description"),
         F.col("_p.`monty:corr_id`").alias("corr_id"),
-        F.coalesce(F.col("_p.`monty:country_codes`"), F.array().cast("array<string>")).alias("country_codes"),
-        F.coalesce(F.col("_p.`monty:hazard_codes`"), F.array().cast("array<string>")).alias("hazard_codes"),
+        code_list("_p.`monty:country_codes`").alias("country_codes"),
+        code_list("_p.`monty:hazard_codes`").alias("hazard_codes"),
         F.when(episode == F.floor(episode), episode.cast("long")).alias("episode_number"),
         F.when(~F.isnan(severity), severity).alias("severity"),
         "properties",
@@ -132,12 +133,10 @@ def episode_summary(sessions: DataFrame, keys: list[str], with_ids: bool = True)
     ]
     if with_ids:
         aggs.append(F.collect_list(F.struct("event_time", "id")).alias("_members"))
-    core = sessions.groupBy(*group).agg(*aggs)
-    codes = (sessions.select(*group, F.explode("country_codes").alias("_code"))
-             .where(F.col("_code").isNotNull())
-             .groupBy(*group).agg(F.array_sort(F.collect_set("_code")).alias("country_codes")))
-    out = core.join(codes, group, "left").withColumn(
-        "country_codes", F.coalesce("country_codes", F.array().cast("array<string>")))
+    # Members share few distinct code lists, so the set of lists stays small.
+    codes = F.array_distinct(F.flatten(F.collect_set(F.coalesce("country_codes", F.array().cast("array<string>")))))
+    aggs.append(F.array_sort(F.filter(codes, lambda c: c.isNotNull())).alias("country_codes"))
+    out = sessions.groupBy(*group).agg(*aggs)
     cols = [*group, "start_datetime", "end_datetime", "country_codes"]
     if with_ids:
         out = out.withColumn("id_list", F.transform(F.array_sort("_members"), lambda m: m["id"]))

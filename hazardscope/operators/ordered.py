@@ -14,6 +14,10 @@ values and running break counts, but splits hot keys:
    offsets a slice inherits from the slices before it;
 4. the summary is joined back to the rows.
 
+Range boundaries are sampled anew whenever a plan runs, so the sliced rows are
+stored in the shared job folder once, and the rows and their summary both come
+from there.
+
 The summary has one row per (partition, key) slice, so it stays small; Spark
 broadcasts it at run time when it is small enough and shuffles otherwise.
 """
@@ -23,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardscope.session import job_folder
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -35,7 +41,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], time_col:
     the number of rows so far (this one included) whose gap to the previous
     row is at least ``break_micros`` microseconds.
     """
-    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
+    slices = job_folder(df.sparkSession, "ordered-scan")
+    (df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
+     .write.parquet(slices))
+    ranged = df.sparkSession.read.parquet(slices)
     local_w = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = ranged.withColumn("_lrn", F.row_number().over(local_w))
     if time_col is not None:

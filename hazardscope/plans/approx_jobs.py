@@ -21,6 +21,9 @@ PERCENTILE_ACCURACY = 1000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
+# Up to this many distinct values are counted exactly: a sketch that is off by one is far off for a small group.
+EXACT_UP_TO = 5000
+
 # Share of all impact rows that makes a country frequent.
 FREQUENT_SHARE = 0.05
 
@@ -34,14 +37,23 @@ def approx_series_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct correlation ids and exact rows per source and country."""
+    """Distinct correlation ids and exact rows per source and country.
+
+    Large groups are estimated by a sketch; the others, whose ids are few, are
+    counted exactly in a second pass.
+    """
+    group = ["source", "country"]
     items = Tables(spark, folder).impact_items
     rows = items.select(C.source_from_file_name("file_name").alias("source"),
                         C.last_code("properties.`monty:country_codes`").alias("country"),
                         F.col("properties.`monty:corr_id`").alias("corr_id"))
-    return rows.groupBy("source", "country").agg(
-        F.approx_count_distinct("corr_id", DISTINCT_RSD).alias("events"),
-        F.count(F.lit(1)).alias("rows"))
+    sketched = rows.groupBy(*group).agg(
+        F.approx_count_distinct("corr_id", DISTINCT_RSD).alias("about"), F.count(F.lit(1)).alias("rows"))
+    large = sketched.where(F.col("about") > EXACT_UP_TO).select(*[F.col(c).alias(f"_{c}") for c in group])
+    same = F.col("source").eqNullSafe(F.col("_source")) & F.col("country").eqNullSafe(F.col("_country"))
+    exact = (rows.join(large, same, "left_anti").groupBy(*group).agg(F.count_distinct("corr_id").alias("exactly"))
+             .select(*[F.col(c).alias(f"_{c}") for c in group], "exactly"))
+    return sketched.join(exact, same, "left").select(*group, F.coalesce("exactly", "about").alias("events"), "rows")
 
 
 def approx_frequent_countries(spark: SparkSession, folder: str, share: float = FREQUENT_SHARE) -> DataFrame:

@@ -17,7 +17,7 @@ from hazardscope.sources.tables import Tables
 
 REGION_KEYS = ["region", "hazard"]
 
-# Decoded event items per (session, folder), materialised once per session.
+# Decoded event items per session, folder and state of the table's files.
 _DECODED: dict[tuple, DataFrame] = {}
 
 
@@ -27,12 +27,16 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     Decoding the literal text is the expensive step, and most event plans
     branch (ordered scans, summaries joined back), so the decoded columns are
     written once to the checkpoint folder and every branch reads them.  The
-    raw text is kept only for rows that fail to decode.
+    raw text is kept only for rows that fail to decode.  Newly landed or
+    rewritten files are decoded anew.
     """
-    key = (id(spark), folder)
+    items = Tables(spark, folder).event_items
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    files = items.select(file.alias("file")).distinct().agg(F.bit_xor("file"), F.count(F.lit(1))).first()
+    key = (id(spark), folder, *files)
     if key not in _DECODED:
         checkpoint_root(spark)
-        decoded = V.decode_events(Tables(spark, folder).event_items)
+        decoded = V.decode_events(items)
         slim = decoded.withColumn("properties", F.when(F.col("decode_error"), F.col("properties")))
         _DECODED[key] = slim.checkpoint(eager=True)
     return _DECODED[key]

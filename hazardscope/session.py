@@ -37,11 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is set, as in local runs and tests, a fresh
-    local folder is created and registered.
+    folder).  Where neither is set, a local session gets a fresh local folder
+    and a cluster session an error, because executors don't share local disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hazardscope-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -20,7 +20,8 @@ def _csv_safe(df: DataFrame) -> DataFrame:
 
 def write_report_csv(df: DataFrame, path: str, by: list[str] | None = None) -> str:
     """Headed CSV report, overwritten, one folder per value of ``by``."""
-    writer = _csv_safe(df).write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = (_csv_safe(df).write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)

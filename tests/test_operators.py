@@ -227,3 +227,34 @@ def test_estimator_fuzz_many_series(spark):
     for rp in (E.return_periods(df, KEY, salts=3), E.periods_from_summary(E.summarize_series(df, KEY, salts=3))):
         got = {r["impact_type"]: [r[f"rp_{p}"] for p in E.PERIODS] for r in rp.collect()}
         assert got == expected
+
+
+def test_ordered_scan_with_extra_columns_over_many_partitions(spark):
+    """Enough rows for range boundaries to be sampled, and a column that the scan doesn't use."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n, hours = 400_000, 37
+        rows = spark.range(n).select(
+            F.lit("hot").alias("k"), F.timestamp_seconds(F.col("id") * 3600 * hours).alias("t"),
+            F.format_string("%07d", "id").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+        out = ordered_scan(rows, ["k"], [F.col("t"), F.col("id")], time_col="t", break_micros=hours * 3_600_000_000)
+        place = F.col("id").cast("long")
+        wrong = out.where((F.col("_pos") != place + 1) | (F.col("_breaks") != place)
+                          | (F.unix_seconds("t") - F.coalesce(F.unix_seconds("_prev_time"), F.lit(-3600 * hours))
+                             != 3600 * hours) | (F.length("extra") != 64))
+        assert (out.count(), wrong.count()) == (n, 0)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_report_keeps_white_space_around_values(spark, tmp_path):
+    from hazardscope.sources.sinks import write_report_csv
+
+    rows = [(" a ", "b "), ("c", " ")]
+    path = write_report_csv(spark.createDataFrame(rows, "x string, y string"), str(tmp_path / "report"))
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)

@@ -1,5 +1,6 @@
 """Random dicts written with repr() decode back to the same values."""
 
+import ast
 import math
 import random
 
@@ -66,3 +67,12 @@ def test_cut_text_is_rejected(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     decoded = df.select(decode_literal("text", SCHEMA).alias("d")).collect()
     assert all(r["d"] is None for r in decoded)
+
+
+def test_escapes_that_json_lacks_and_dicts_side_by_side(spark):
+    # Texts made up for the test, with escapes of every kind.
+    good = [r"{'title': 'a\U000e0001b \101\x41 \\101 \\\U0001F600 q\047s'}", r"{'title': 'x', 'more': {'a': {'b': {}}}}"]
+    bad = ["{'title': 'x'} {'title': 'y'}", "{'title': 'x'}, {'title': 'y'}"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    got = [r["d"] for r in df.select(decode_literal("text", SCHEMA).alias("d")).collect()]
+    assert [d and d["title"] for d in got] == [ast.literal_eval(t)["title"] for t in good] + [None, None]
