@@ -22,7 +22,9 @@ from hazardscope.llm.words import binary_values
 PASSAGE_BYTES = 400
 #: At most this many labelled documents, and of each at most this many passages spread over it, train the network.
 MOST_DOCUMENTS, MOST_PASSAGES = 20_000, 24
-ENCODING, ATTENTION, EPOCHS, BATCH, RATE, DECAY = 16, 8, 12, 256, 0.01, 1e-4
+ENCODING, ATTENTION, BATCH, RATE, DECAY = 16, 8, 256, 0.01, 1e-4
+#: Few documents are passed over more often, so that the network learns as many steps.
+LEAST_EPOCHS, LEAST_STEPS = 12, 1000
 
 #: Kinds of bytes whose shares describe a passage: white space, digits, lower and upper case, single punctuation marks,
 #: other control characters, and the bytes of characters beyond ASCII.
@@ -113,8 +115,9 @@ def train(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Att
     together = np.concatenate(documents)
     model = AttentionScorer(together.mean(axis=0), together.std(axis=0) + 0.01, weights)
     slow, fast = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    step = 0
-    for epoch in range(EPOCHS):
+    epochs, step = max(LEAST_EPOCHS, LEAST_STEPS * BATCH // len(documents)), 0
+    epochs = min(epochs, LEAST_STEPS)
+    for epoch in range(epochs):
         order = random.permutation(len(documents))
         for i in range(0, len(order), BATCH):
             chosen = order[i:i + BATCH]
@@ -125,7 +128,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Att
                 slow[name] = 0.9 * slow[name] + 0.1 * g
                 fast[name] = 0.999 * fast[name] + 0.001 * g * g
                 move = (slow[name] / (1 - 0.9 ** step)) / (np.sqrt(fast[name] / (1 - 0.999 ** step)) + 1e-8)
-                weights[name] -= RATE * (1 - epoch / EPOCHS) * (move + DECAY * weights[name])
+                weights[name] -= RATE * (1 - epoch / epochs) * (move + DECAY * weights[name])
     return model
 
 

@@ -46,15 +46,17 @@ class Bands:
     Deviations count for a document of ``typical_tokens`` tokens; they shrink
     with the root of the length for shorter ones, whose figures vary more, and
     grow for longer ones up to ``longest_tokens``.  A language with fewer than
-    ``least_documents`` measured documents is judged by the bands of all languages.
+    ``least_documents`` measured documents is judged by the bands of all languages, and a deviation is at least ``least_spread``
+    (bits, or characters per token).
     """
 
-    entropy_below: float = 2.7
+    entropy_below: float = 3.0
     chars_below: float = 8.0
     byte_share_above: float = 0.2
     typical_tokens: int = 600
     longest_tokens: int = 2000
     least_documents: int = 30
+    least_spread: float = 0.04
 
 
 @lru_cache(maxsize=1)
@@ -139,7 +141,7 @@ def judge(figures: DataFrame, bands: Bands = Bands()) -> DataFrame:
     def deviation(name: str):
         overall = F.array(*(F.lit(x) for x in anywhere[name] or [None, None])).cast("array<double>")
         band = F.coalesce(F.col("usual")[name], overall)
-        spread = F.greatest((band[1] - band[0]) / 0.6745, F.lit(1e-6))
+        spread = F.greatest((band[1] - band[0]) / 0.6745, F.lit(bands.least_spread))
         return F.coalesce((f[name] - band[0]) / spread * weight, F.lit(0.0))
 
     rejected = ((deviation("token_entropy") < -bands.entropy_below)
