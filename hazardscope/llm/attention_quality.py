@@ -10,7 +10,7 @@ passages of any number are weighed as a stream, so texts of any length fit.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +96,7 @@ class AttentionScorer:
                 "gate": f["encoded"].T @ gate, "attend": (f["tilt"] * f["gate"]).T @ logit,
                 "score": f["pooled"].T @ error, "score_bias": error.sum(keepdims=True)}
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
+    def score(self, texts: Iterable[bytes]) -> np.ndarray:
         """Scores from 0 to 1, document by document."""
         zero = np.array([0])
         return np.array([self.forward(passages(text), zero)["score"][0] for text in texts])

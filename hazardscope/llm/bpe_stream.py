@@ -178,6 +178,7 @@ class TextEncoder:
         return b"".join(out)
 
     def encode(self, text: bytes) -> np.ndarray:
+        self.runs.used = True
         if len(self.runs) > self.runs.limit:
             self.runs.clear()
         return np.frombuffer(b"".join(self.memory.of(text.split())), "<u4")

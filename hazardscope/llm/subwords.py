@@ -86,7 +86,7 @@ def word_ids(path: str) -> WordMemory:
         found = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(letters))
         return found + tails[tail.encode()] if tail else found
 
-    return WordMemory(ids)
+    return WordMemory(ids, 400_000)
 
 
 def text_ids(memory: WordMemory, text: bytes) -> bytes:

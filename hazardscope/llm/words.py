@@ -24,12 +24,25 @@ class WordMemory(dict):
 
     Entries move to an older generation when ``limit`` is reached; what is
     looked up again comes back, the rest goes with the next change.  Memory is
-    bounded by two generations of short words.
+    bounded by two generations of short words; a worker that has moved on to
+    another job also forgets the words of memories that it no longer uses.
     """
 
-    def __init__(self, make: Callable[[bytes], Any], limit: int = 300_000):
+    everywhere: list[WordMemory] = []
+
+    def __init__(self, make: Callable[[bytes], Any], limit: int = 100_000):
         super().__init__()
-        self.make, self.limit, self.older = make, limit, {}
+        self.make, self.limit, self.older, self.used = make, limit, {}, True
+        self.everywhere.append(self)
+
+    def _next_generation(self) -> None:
+        self.older = dict(self)
+        self.clear()
+        for memory in self.everywhere:
+            if not memory.used:
+                memory.older = {}
+                memory.clear()
+            memory.used = memory is self
 
     def __missing__(self, word: bytes) -> Any:
         value = self.older.get(word)
@@ -42,9 +55,9 @@ class WordMemory(dict):
     def of(self, words: list[bytes]) -> Iterator[Any]:
         """The values of ``words`` in order."""
         for i in range(0, len(words), WORDS_AT_ONCE):
+            self.used = True
             if len(self) > self.limit:
-                self.older = dict(self)
-                self.clear()
+                self._next_generation()
             yield from map(self.__getitem__, words[i:i + WORDS_AT_ONCE])
 
 
@@ -74,6 +87,6 @@ def window_hashes(h: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
-def binary_values(column: pa.Array) -> list[bytes]:
-    """The values of a binary column, null as empty."""
-    return [v or b"" for v in column.to_pylist()]
+def binary_values(column: pa.Array) -> Iterator[bytes]:
+    """The values of a binary column one by one, null as empty."""
+    return (value.as_py() or b"" for value in column)
