@@ -186,8 +186,9 @@ def summarize_series(rows: DataFrame, keys=SERIES_KEY, salts: int = DEFAULT_SALT
     before anything is collected, so its size per series stays bounded.
     """
     year = F.year(date_col)
+    # The salt depends on a row's values alone, so a repeated task deals its rows out alike.
     salted = rows.select(*keys, year.alias("_y"), F.col(q_col).alias("_q"),
-                         F.pmod(F.monotonically_increasing_id(), F.lit(salts)).alias("_salt"))
+                         F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).alias("_salt"))
     local = Window.partitionBy(*keys, "_salt").orderBy(F.col("_q").desc_nulls_last())
     ranked = salted.withColumn("_lrn", F.row_number().over(local))
     keep = F.when((F.col("_lrn") <= cap) & F.col("_q").isNotNull(), F.col("_q"))

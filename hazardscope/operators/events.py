@@ -36,25 +36,29 @@ WINDOW_START = "2021-01-01 00:00:00"
 WINDOW_END = "2026-01-01 00:00:00"
 
 
-def decode_events(items: DataFrame) -> DataFrame:
+def decode_events(items: DataFrame, *extra: str) -> DataFrame:
     """Event items with their properties decoded into typed columns.
 
     ``decode_error`` flags text that is not a complete Python dict literal;
-    such rows keep null values and empty code lists.
+    such rows keep null values and empty code lists.  ``extra`` names item
+    columns to carry along.
     """
     # Each stage is its own projection, so the tokens and the parse are
     # computed once per row rather than once per extracted field.
-    staged = items.select("id", "collection", "file_name", "fetched_at", "properties",
-                          literal_tokens("properties").alias("_tok"))
+    kept = ["id", "collection", "file_name", "fetched_at", *extra, "properties"]
+    staged = items.select(*kept, literal_tokens("properties").alias("_tok"))
     staged = staged.select("*", tokens_to_json("_tok").alias("_json"), well_formed_tokens("_tok").alias("_ok"))
     staged = staged.select("*", F.from_json("_json", parse_schema(EVENT_PROPERTIES), JSON_OPTIONS).alias("_raw"))
     good = F.col("_ok") & F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull()
-    d = staged.select("id", "collection", "file_name", "fetched_at", "properties",
-                      F.when(good, F.col("_raw").dropFields(CORRUPT)).alias("_p"))
+    return typed_events(staged.select(*kept, F.when(good, F.col("_raw").dropFields(CORRUPT)).alias("_p")))
+
+
+def typed_events(rows: DataFrame) -> DataFrame:
+    """Typed columns from the property texts in the struct ``_p`` (null: not decodable), beside the other columns."""
     severity = F.col("_p.severity").try_cast("double")
     episode = F.col("_p.`monty:episode_number`").try_cast("double")
-    return d.select(
-        "id", "collection", "file_name", "fetched_at",
+    return rows.select(
+        *(c for c in rows.columns if c != "_p"),
         F.col("_p").isNull().alias("decode_error"),
         F.col("_p.datetime").alias("datetime"),
         F.col("_p.start_datetime").alias("start_datetime"),
@@ -66,7 +70,6 @@ def decode_events(items: DataFrame) -> DataFrame:
         code_list("_p.`monty:hazard_codes`").alias("hazard_codes"),
         F.when(episode == F.floor(episode), episode.cast("long")).alias("episode_number"),
         F.when(~F.isnan(severity), severity).alias("severity"),
-        "properties",
     )
 
 

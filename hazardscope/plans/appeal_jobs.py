@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from hazardscope.operators import appeals as A
 from hazardscope.operators import events as V
 from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
-from hazardscope.plans.event_jobs import regional_sessions
-from hazardscope.plans.event_jobs import regional_episodes
+from hazardscope.plans.event_jobs import REGION_KEYS, regional_episodes, regional_sessions
 from hazardscope.sources.sinks import write_report_csv, write_table
 from hazardscope.sources.tables import Tables
 
@@ -20,23 +19,44 @@ def filtered_appeals(spark: SparkSession, folder: str) -> DataFrame:
     return A.filtered_appeals(spark, Tables(spark, folder).appeal_records)
 
 
-def _appeal_rows(spark: SparkSession, folder: str) -> DataFrame:
+def appeal_rows(spark: SparkSession, folder: str) -> DataFrame:
     return A.appeals_as_episodes(filtered_appeals(spark, folder))
 
 
 def regional_appeals(spark: SparkSession, folder: str) -> DataFrame:
     """Appeal records as episode-shaped rows per region, without population movements."""
-    return _appeal_rows(spark, folder).select(*A.EPISODE_COLUMNS)
+    return appeal_rows(spark, folder).select(*A.EPISODE_COLUMNS)
 
 
 def regional_response_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes and appeals of each region in one table."""
-    return A.response_timeline(regional_episodes(spark, folder), _appeal_rows(spark, folder))
+    return A.response_timeline(regional_episodes(spark, folder), appeal_rows(spark, folder))
 
 
 def episode_appeal_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Appeals overlapping in time with an episode of the same region and hazard."""
-    return A.episode_appeal_overlap(regional_episodes(spark, folder), _appeal_rows(spark, folder))
+    return A.episode_appeal_overlap(regional_episodes(spark, folder), appeal_rows(spark, folder))
+
+
+def episode_response_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole days from each regional episode's first report to its appeals.
+
+    ``lag_days`` counts to the earliest start of an overlapping appeal, which
+    can lie before the episode; ``response_days`` to the earliest one that does
+    not.  Episodes without an overlapping appeal stay, with nulls.
+    """
+    episodes = V.episode_summary(regional_sessions(spark, folder), REGION_KEYS, with_ids=False)
+    pairs = A.overlapping_appeals(episodes, appeal_rows(spark, folder))
+    start, appeal = F.col("episode_start"), F.col("appeal_start")
+    firsts = pairs.groupBy(*REGION_KEYS, "event_group").agg(
+        F.min(appeal).alias("first_appeal_start"), F.min(F.when(appeal >= start, appeal)).alias("_response"))
+
+    def days(to: str) -> F.Column:
+        return F.floor((F.unix_micros(to) - F.unix_micros("start_datetime")) / MICROS_PER_DAY).cast("long")
+
+    return episodes.join(firsts, [*REGION_KEYS, "event_group"], "left").select(
+        *REGION_KEYS, "event_group", "start_datetime", "first_appeal_start",
+        days("first_appeal_start").alias("lag_days"), days("_response").alias("response_days"))
 
 
 def land_appeal_pages(spark: SparkSession, folder: str) -> DataFrame:

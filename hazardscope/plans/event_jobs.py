@@ -21,7 +21,7 @@ REGION_KEYS = ["region", "hazard"]
 _DECODED: dict[tuple, DataFrame] = {}
 
 
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded event items, materialised once.
 
     Decoding the literal text is the expensive step, and most event plans
@@ -36,7 +36,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     key = (id(spark), folder, *files)
     if key not in _DECODED:
         checkpoint_root(spark)
-        decoded = V.decode_events(items)
+        decoded = V.decode_events(items, "bbox")
         slim = decoded.withColumn("properties", F.when(F.col("decode_error"), F.col("properties")))
         _DECODED[key] = slim.checkpoint(eager=True)
     return _DECODED[key]
@@ -44,18 +44,18 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_legacy_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed event properties with a decode-error flag, one row per event item."""
-    return _decoded(spark, folder).select(
+    return decoded_events(spark, folder).select(
         "id", "fetched_at", "decode_error", "datetime", "start_datetime", "end_datetime", "title",
         "description", "corr_id", "country_codes", "hazard_codes", "episode_number", "severity")
 
 
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows whose properties do not decode, with id and raw text."""
-    return _decoded(spark, folder).where("decode_error").select("id", "fetched_at", "properties")
+    return decoded_events(spark, folder).where("decode_error").select("id", "fetched_at", "properties")
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return V.label_events(_decoded(spark, folder), Tables(spark, folder).hazard_labels)
+    return V.label_events(decoded_events(spark, folder), Tables(spark, folder).hazard_labels)
 
 
 def event_hazard_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,25 +65,26 @@ def event_hazard_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_event_split(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows of the logistics regions, once per region they touch."""
-    return V.region_split(_decoded(spark, folder)).select(
+    return V.region_split(decoded_events(spark, folder)).select(
         "region", "id", "collection", "datetime", "start_datetime", "end_datetime", "title",
         "description", "country_codes", "hazard_codes")
 
 
-def _regional_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return V.region_split(_labelled(spark, folder))
-
-
 def labelled_regional_events(spark: SparkSession, folder: str) -> DataFrame:
     """Regional event rows with their hazard label in the fixed layout."""
-    return _regional_labelled(spark, folder).select(
+    return V.region_split(_labelled(spark, folder)).select(
         "region", "id", "hazard", "datetime", "title", "description", "start_datetime", "end_datetime",
         "country_codes", "collection")
 
 
 def regional_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Regional event rows with event times, whole-day gaps and episode numbers (all columns)."""
-    rows = V.with_event_times(_regional_labelled(spark, folder)).where(F.col("event_time").isNotNull())
+    return sessions_of(_labelled(spark, folder))
+
+
+def sessions_of(labelled: DataFrame) -> DataFrame:
+    """``regional_sessions`` of labelled events from any table."""
+    rows = V.with_event_times(V.region_split(labelled)).where(F.col("event_time").isNotNull())
     rows = rows.select("region", "hazard", "id", "fetched_at", "event_time", "end_time", "country_codes",
                        "collection")
     return V.sessionize(rows, REGION_KEYS)
@@ -132,7 +133,7 @@ def linked_disaster_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sessionizing; clusters are then the connected components of the
     report-run graph.  No pairs of reports are ever formed.
     """
-    needed = _decoded(spark, folder).select("id", "fetched_at", "hazard_codes", "country_codes", "datetime",
+    needed = decoded_events(spark, folder).select("id", "fetched_at", "hazard_codes", "country_codes", "datetime",
                                             "start_datetime", "end_datetime")
     nodes = V.latest_version(needed)
     nodes = V.with_event_times(V.label_events(nodes, Tables(spark, folder).hazard_labels))
@@ -154,7 +155,7 @@ def _current_impacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Impacts reported per event correlation id and impact type."""
-    events = (_decoded(spark, folder).where(~F.col("decode_error") & F.col("corr_id").isNotNull())
+    events = (decoded_events(spark, folder).where(~F.col("decode_error") & F.col("corr_id").isNotNull())
               .select("corr_id").distinct())
     linked = _current_impacts(spark, folder).join(events, "corr_id")
     return linked.groupBy("corr_id", "impact_type").agg(
@@ -167,7 +168,7 @@ def event_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
 def episode_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Impacts reported for each regional episode through its members' correlation ids."""
     members = regional_sessions(spark, folder).select("region", "hazard", "event_group", "id").distinct()
-    corr = (_decoded(spark, folder).where(~F.col("decode_error") & F.col("corr_id").isNotNull())
+    corr = (decoded_events(spark, folder).where(~F.col("decode_error") & F.col("corr_id").isNotNull())
             .select("id", "corr_id").distinct())
     episode_corr = members.join(corr, "id").select("region", "hazard", "event_group", "corr_id").distinct()
     linked = episode_corr.join(_current_impacts(spark, folder), "corr_id")
@@ -183,7 +184,7 @@ def hazard_code_profile(spark: SparkSession, folder: str) -> DataFrame:
     taxonomy and the label table know it."""
     t = Tables(spark, folder)
     impact_codes = t.impact_items.select("collection", F.explode("properties.`monty:hazard_codes`").alias("code"))
-    event_codes = (_decoded(spark, folder).where(~F.col("decode_error"))
+    event_codes = (decoded_events(spark, folder).where(~F.col("decode_error"))
                    .select("collection", F.explode("hazard_codes").alias("code")))
     counts = (impact_codes.unionByName(event_codes).where(F.col("code").isNotNull())
               .groupBy("collection", "code").agg(F.count(F.lit(1)).alias("rows")))
@@ -196,7 +197,7 @@ def hazard_code_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_event_items(spark: SparkSession, folder: str) -> DataFrame:
     """Event items of event collections whose time meets the landing window."""
-    d = _decoded(spark, folder).where(F.col("collection").endswith("events"))
+    d = decoded_events(spark, folder).where(F.col("collection").endswith("events"))
     dt = parse_iso_utc(null_tokens_to_null("datetime"))
     start = parse_iso_utc(null_tokens_to_null("start_datetime"))
     end = parse_iso_utc(null_tokens_to_null("end_datetime"))

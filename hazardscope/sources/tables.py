@@ -78,6 +78,14 @@ APPEAL_RECORDS = StructType([
     StructField("modified_at", TimestampType()),
 ])
 
+# Crawled page documents as text: CSV pages of impacts, JSON pages of events and appeals.
+LANDED_PAGES = StructType([
+    StructField("file_name", StringType()),
+    StructField("kind", StringType()),
+    StructField("fetched_at", TimestampType()),
+    StructField("body", StringType()),
+])
+
 STAC_COLLECTIONS = StructType([
     StructField("id", StringType()),
     StructField("title", StringType()),
@@ -116,6 +124,7 @@ SCHEMAS = {
     "impact_items": IMPACT_ITEMS,
     "event_items": EVENT_ITEMS,
     "appeal_records": APPEAL_RECORDS,
+    "landed_pages": LANDED_PAGES,
     "stac_collections": STAC_COLLECTIONS,
     "hazard_taxonomy": HAZARD_TAXONOMY,
     "hazard_labels": HAZARD_LABELS,
