@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardscope.functions import codes as C
-from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import upserts as U
 from hazardscope.plans.event_jobs import land_event_items
 from hazardscope.sources.landing import land_in_batches, read_landed
@@ -29,22 +28,16 @@ def land_impact_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fetch_month(col: str = "fetched_at") -> F.Column:
-    """UTC fetch month, so batch names do not depend on the session time zone
-    (a restart under another zone must find the same batches)."""
-    return F.date_format(utc_date(col), "yyyy-MM")
-
-
 def run_land_impact_items(spark: SparkSession, folder: str, out: str, stop_after: int | None = None) -> list[str]:
     """Land impact items by collection in files of at most 1,000 rows, one
     fetch month per batch; a stopped run resumes from its first uncommitted batch."""
-    return land_in_batches(spark, land_impact_items(spark, folder), _fetch_month(), out, ["collection_dir"],
+    return land_in_batches(spark, land_impact_items(spark, folder), "fetched_at", out, ["collection_dir"],
                            stop_after=stop_after, split_on=["id"])
 
 
 def run_land_event_items(spark: SparkSession, folder: str, out: str, stop_after: int | None = None) -> list[str]:
     """Land windowed event items the same way."""
-    return land_in_batches(spark, land_event_items(spark, folder), _fetch_month(), out, ["collection_dir"],
+    return land_in_batches(spark, land_event_items(spark, folder), "fetched_at", out, ["collection_dir"],
                            stop_after=stop_after, split_on=["id"])
 
 
@@ -84,26 +77,18 @@ def run_upsert_batches(spark: SparkSession, batches: list[DataFrame], state_path
 def landing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per impact collection: repeated rows and ids, and rows the estimator cannot use."""
     items = Tables(spark, folder).impact_items
-    value = F.col(f"{DETAIL}.value")
-    flags = items.select(
-        "collection", "id", "fetched_at",
-        F.struct(*items.columns).alias("_row"),
-        C.corr_id_date("properties.`monty:corr_id`").isNull().cast("long").alias("_undated"),
-        C.quantity(value).isNull().cast("long").alias("_no_q"),
-        (F.coalesce(F.size("properties.`monty:country_codes`"), F.lit(0)) <= 0).cast("long").alias("_no_c"),
-    )
-    per_row = flags.groupBy("collection", "_row").agg(F.count(F.lit(1)).alias("_n"))
-    repeats = per_row.groupBy("collection").agg(F.sum(F.col("_n") - 1).alias("repeat_rows"))
-    per_id = (flags.select("collection", "id", "fetched_at").distinct()
-              .groupBy("collection", "id").agg(F.count(F.lit(1)).alias("_v")))
-    multi = per_id.groupBy("collection").agg(F.sum((F.col("_v") > 1).cast("long")).alias("multi_version_ids"))
-    counts = flags.groupBy("collection").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("_undated").alias("undated_rows"),
-        F.sum("_no_q").alias("no_quantity_rows"),
-        F.sum("_no_c").alias("no_country_rows"),
-    )
-    return counts.join(repeats, "collection").join(multi, "collection").select(
-        "collection", "rows", F.col("repeat_rows").cast("long"), F.col("multi_version_ids").cast("long"),
-        F.col("undated_rows").cast("long"), F.col("no_quantity_rows").cast("long"),
-        F.col("no_country_rows").cast("long"))
+    no_country = F.coalesce(F.size("properties.`monty:country_codes`"), F.lit(0)) <= 0
+    flags = {
+        "undated_rows": C.corr_id_date("properties.`monty:corr_id`").isNull(),
+        "no_quantity_rows": C.quantity(F.col(f"{DETAIL}.value")).isNull(),
+        "no_country_rows": no_country,
+    }
+    # Rows that share id and fetch time are copies of one another.
+    fetches = items.groupBy("collection", "id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("rows"), *(F.sum(flag.cast("long")).alias(name) for name, flag in flags.items()))
+    ids = fetches.groupBy("collection", "id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"), *(F.sum(name).alias(name) for name in flags))
+    return ids.groupBy("collection").agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("versions")).alias("repeat_rows"),
+        F.sum((F.col("versions") > 1).cast("long")).alias("multi_version_ids"),
+        *(F.sum(name).alias(name) for name in flags))

@@ -80,3 +80,12 @@ def test_restart_under_another_time_zone_finds_the_same_batches(spark, odd, tmp_
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     expected = LJ.land_impact_items(spark, odd)
     assert rows(LJ.landed_rows(spark, out).select(*expected.columns)) == rows(expected)
+
+
+def test_a_batch_reads_only_its_month(spark, odd):
+    from hazardscope.sources.landing import in_month
+
+    items = LJ.land_impact_items(spark, odd)
+    plan = items.where(in_month("fetched_at", "2025-12"))._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(fetched_at,2025-12-01" in pushed and "LessThan(fetched_at" in pushed
