@@ -6,8 +6,9 @@ score the document.  Frequent words are tokens of their own and the others share
 tokens by their ending, so the network's tables stay small.
 
 All documents train it: the corpus is counted into distinct windows of three
-tokens, and every round each task improves a copy of the network on its share
-of the windows before the copies are averaged.
+tokens, and every round each task improves a copy of the network on the next
+part of its windows before the copies are averaged.  After the last round every
+window has been used with its whole count, so training grows with the corpus.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from hazardscope.session import job_folder
 FREQUENT, ENDINGS = 255, 256
 TOKENS = 1 + FREQUENT + ENDINGS
 HIDDEN = 24
-ROUNDS, SHARES, STEPS, BATCH, RATE = 5, 16, 40, 1024, 0.03
+#: A share of few windows goes over them again until a round has LEAST_STEPS.
+ROUNDS, SHARES, LEAST_STEPS, BATCH, RATE = 5, 16, 40, 1024, 0.03
 DISTINCT_COUNTED, WINDOWS_COUNTED, POSITIONS_AT_ONCE = 200_000, 1 << 20, 1 << 15
 PUNCTUATION = b""".,;:!?"'()[]{}"""
 
@@ -84,8 +86,8 @@ class WindowNetwork:
     @classmethod
     def start(cls, seed: int = 5) -> WindowNetwork:
         random = np.random.default_rng(seed)
-        return cls(random.normal(0, 0.3, (TOKENS, HIDDEN)), random.normal(0, 0.3, (TOKENS, HIDDEN)),
-                   random.normal(0, 0.1, (HIDDEN, TOKENS)), np.zeros(TOKENS))
+        sizes = [(0.3, (TOKENS, HIDDEN)), (0.3, (TOKENS, HIDDEN)), (0.1, (HIDDEN, TOKENS)), (0, TOKENS)]
+        return cls(*(random.normal(0, spread, shape).astype(np.float32) for spread, shape in sizes))
 
     def log_probabilities(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden layer and log-probabilities of all tokens for pairs of neighbours."""
@@ -95,17 +97,16 @@ class WindowNetwork:
         logit -= logit.max(axis=1, keepdims=True)
         return hidden, logit - np.log(np.exp(logit).sum(axis=1, keepdims=True))
 
-    def improve(self, windows: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int) -> None:
-        """``steps`` of Adam on windows (left, middle, right), drawn in proportion to their counts."""
-        random = np.random.default_rng(seed)
-        upto = np.cumsum(counts, dtype=float)
+    def improve(self, windows: np.ndarray, weights: np.ndarray, rate: float) -> None:
+        """A step of Adam for every BATCH windows (left, middle, right), each counting by its weight."""
         slow, fast = ([np.zeros_like(p) for p in self.parts] for _ in range(2))
-        for step in range(1, steps + 1):
-            left, middle, right = windows[np.searchsorted(upto, random.random(BATCH) * upto[-1], "right")].T
+        usual = weights.mean()
+        for step, start in enumerate(range(0, len(windows), BATCH), 1):
+            left, middle, right = windows[start:start + BATCH].T
             hidden, logs = self.log_probabilities(left, right)
             error = np.exp(logs)
-            error[np.arange(BATCH), middle] -= 1
-            error /= BATCH
+            error[np.arange(len(middle)), middle] -= 1
+            error *= (weights[start:start + BATCH] / (usual * BATCH))[:, None]
             inner = (error @ self.parts[2].T) * (1 - hidden ** 2)
             gradients = [np.zeros_like(self.parts[0]), np.zeros_like(self.parts[1]), hidden.T @ error, error.sum(axis=0)]
             np.add.at(gradients[0], left, inner)
@@ -116,6 +117,20 @@ class WindowNetwork:
                 part -= rate * (s / (1 - 0.9 ** step)) / (np.sqrt(f / (1 - 0.99 ** step)) + 1e-8)
 
 
+def round_part(counts: np.ndarray, number: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, weights) of the windows that round ``number`` uses, in random order.
+
+    Over all rounds the weights of each row add up to its count, or to the same
+    multiple of it for all rows if there are few.  Frequent windows come several
+    times with a part of their count, so that no single one decides a step.
+    """
+    copies = np.ceil(counts / counts.mean()).astype(np.int64)
+    order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), copies))
+    again = -(-LEAST_STEPS * BATCH * ROUNDS // len(order))
+    rows = order[number::ROUNDS] if again == 1 else np.tile(order, -(-again // ROUNDS))
+    return rows, (counts / copies).astype(np.float32)[rows]
+
+
 def count_windows(docs: DataFrame, frequent: tuple[bytes, ...], folder: str) -> DataFrame:
     """How often each window of three tokens stands in all documents, packed into SHARES rows.
 
@@ -162,9 +177,9 @@ def train(windows: DataFrame) -> WindowNetwork:
             for batch in batches:
                 for row in batch.to_pylist():
                     copy = WindowNetwork(*(p.copy() for p in parts))
-                    code = np.frombuffer(row["windows"], "<i4")
-                    copy.improve(np.stack([code // TOKENS ** 2, code // TOKENS % TOKENS, code % TOKENS], axis=1),
-                                 np.frombuffer(row["counts"], "<f4"), STEPS, rate, number * SHARES + row["share"])
+                    rows, weights = round_part(np.frombuffer(row["counts"], "<f4"), number, row["share"])
+                    code = np.frombuffer(row["windows"], "<i4")[rows]
+                    copy.improve(np.stack([code // TOKENS ** 2, code // TOKENS % TOKENS, code % TOKENS], axis=1), weights, rate)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["share"]]), *(pa.array([p.tobytes()], pa.binary()) for p in copy.parts)],
                         names=["share", *"abcd"])
@@ -174,7 +189,7 @@ def train(windows: DataFrame) -> WindowNetwork:
         if not rows:
             break
         rows.sort(key=lambda r: r.share)
-        network = WindowNetwork(*(np.mean([np.frombuffer(r[i + 1]) for r in rows], axis=0).reshape(p.shape)
+        network = WindowNetwork(*(np.mean([np.frombuffer(r[i + 1], np.float32) for r in rows], axis=0).reshape(p.shape)
                                   for i, p in enumerate(parts)))
     return network
 

@@ -51,3 +51,15 @@ def test_words_in_their_usual_order_are_likelier(spark):
     assert min(score(docs.where("doc_id < 200"))) > max(score(shuffled)) + 0.5
     assert score(docs.where(F.col("doc_id") >= 900)) == [None, None]
     assert pseudo_likelihood.score_documents(docs.where("false"), *pseudo_likelihood.fit(docs.where("false"))).count() == 0
+
+
+def test_training_uses_every_window_by_its_count():
+    rng = np.random.default_rng(6)
+    for size in (7, 300_000):
+        counts = np.ceil(rng.pareto(1, size)).astype(np.float32)
+        used = np.zeros(size)
+        for number in range(pseudo_likelihood.ROUNDS):
+            rows, weights = pseudo_likelihood.round_part(counts, number, 3)
+            assert len(rows) >= pseudo_likelihood.LEAST_STEPS * pseudo_likelihood.BATCH
+            np.add.at(used, rows, weights)
+        assert np.allclose(used / counts, used[0] / counts[0], rtol=1e-4)
