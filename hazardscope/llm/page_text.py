@@ -7,7 +7,8 @@ none.  A Gaussian over neighbouring lines smooths the ratios, so short
 paragraphs between long ones rise and single long lines among menus sink.
 Splitting the smoothed ratios into two clusters gives the dense lines, and the
 sections that hold them make up the text, their short lines included.  Where a
-page marks its article, only lines in it compete.
+page marks its article, only lines in it compete, and the article element that
+holds dense lines is kept whole, with all sections in it.
 """
 
 from __future__ import annotations
@@ -45,14 +46,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 @dataclass
 class Line:
-    """A block's text, its section's number, and what counts for the ratio."""
+    """A block's text, the numbers of its section and article element, and what counts for the ratio."""
 
     section: int
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
     left_out: bool = False
-    in_article: bool = False
+    article: int = 0
 
 
 class PageLines(HTMLParser):
@@ -62,7 +63,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # sections: name, number, whether it is left out
-        self.sections = self.links = self.articles = 0
+        self.sections = self.links = self.article = 0
         self.line = Line(0)
 
     def end_line(self) -> None:
@@ -74,6 +75,10 @@ class PageLines(HTMLParser):
         """Lists and tables belong to the section that they stand in."""
         return next((n for name, n, _ in reversed(self.open) if name not in ("ul", "ol", "dl", "table", "td", "th", "header")), 0)
 
+    def _article(self) -> int:
+        """The outermost article element, or else the main element; zero outside both."""
+        return next((n for wanted in ("article", "main") for name, n, _ in self.open if name == wanted), 0)
+
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if self.open and self.open[-1][2]:
             return True
@@ -82,7 +87,7 @@ class PageLines(HTMLParser):
         if tag in UNSEEN or tag in ASIDE:
             return True
         if tag == "header":
-            return not self.articles
+            return not self.article
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true":
             return True
@@ -99,7 +104,7 @@ class PageLines(HTMLParser):
             left_out = self._left_out(tag, attrs)
             self.sections += 1
             self.open.append((tag, self.sections, left_out))
-            self.articles += tag in ("article", "main")
+            self.article = self._article()
             self.line.section = self._section()
         elif tag in BLOCKS:
             self.line.left_out = self._left_out(tag, attrs)
@@ -113,8 +118,8 @@ class PageLines(HTMLParser):
             self.links = max(0, self.links - 1)
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
-            self.articles -= sum(name in ("article", "main") for name, _, _ in self.open[at:])
             del self.open[at:]
+            self.article = self._article()
             self.line.section = self._section()
             self.links = 0 if tag in SECTIONS else self.links
 
@@ -122,7 +127,7 @@ class PageLines(HTMLParser):
         if self.line.left_out or self.open and self.open[-1][2]:
             return
         self.line.parts.append(data)
-        self.line.in_article = self.articles > 0
+        self.line.article = self.article
         if not self.links:
             self.line.chars += len(data.strip())
 
@@ -154,17 +159,18 @@ def main_text(html: str) -> str:
     page.close()
     page.end_line()
     lines = [(line, text) for line in page.lines if (text := " ".join("".join(line.parts).split()))]
-    if any(line.in_article for line, _ in lines):
-        lines = [(line, text) for line, text in lines if line.in_article]
+    if any(line.article for line, _ in lines):
+        lines = [(line, text) for line, text in lines if line.article]
     if not lines:
         return ""
     ratios = np.array([line.chars / line.tags for line, _ in lines])
     near = smoothed(ratios)
     split = split_point(near)
-    chosen = {line.section for (line, _), own, around in zip(lines, ratios, near) if min(own, around) >= split}
+    parts = [line.article or line.section for line, _ in lines]
+    chosen = {part for part, own, around in zip(parts, ratios, near) if min(own, around) >= split}
     if not chosen:
-        chosen = {lines[int(near.argmax())][0].section}
-    return "\n".join(text for line, text in lines if line.section in chosen)
+        chosen = {parts[int(near.argmax())]}
+    return "\n".join(text for part, (_, text) in zip(parts, lines) if part in chosen)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
