@@ -19,12 +19,16 @@ from hazardscope.llm import (
     pseudo_likelihood,
     source_mix,
     token_files,
+    url_templates,
     vector_search,
 )
 from hazardscope.llm.subwords import tokenizer_file
 from hazardscope.session import job_folder
 from hazardscope.sources.tables import read_table
 
+#: Which addresses are wanted; see ``url_templates.judge_urls``.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back: where each starts, its length and checksum."""
@@ -91,3 +95,8 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the window network on all documents and score each of them."""
     docs = read_table(spark, folder, "documents")
     return pseudo_likelihood.score_documents(docs, *pseudo_likelihood.fit(docs))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is wanted, by rule or by similar addresses."""
+    return url_templates.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
