@@ -37,6 +37,9 @@ BARE_WORDS = {"None": "null", "True": "true", "False": "false", "nan": "NaN", "i
 # A \xHH escape at an unescaped backslash; group 1 keeps preceding escaped backslashes.
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
+# Texts without a match need no look at the pattern below.
+MAYBE_CODE_POINT = r"\\[U0-7]"
+
 # \\UHHHHHHHH and octal escapes, which JSON lacks; the look-behind skips escaped backslashes.
 CODE_POINT_ESCAPE = r"(?<=(?<!\\)(?:\\\\){0,40})\\(?:U[0-9a-fA-F]{8}|[0-7]{1,3})"
 
@@ -77,12 +80,17 @@ def code_points_to_text(text) -> Column:
     between = F.split(text, CODE_POINT_ESCAPE, -1)
     joined = F.array_join(F.zip_with(between, escapes, lambda part, escape: F.concat(
         part, F.when(escape.isNull(), F.lit("")).otherwise(character(escape)))), "")
-    return F.when(text.rlike(CODE_POINT_ESCAPE), joined).otherwise(text)
+    return F.when(text.rlike(MAYBE_CODE_POINT), joined).otherwise(text)
+
+
+def text_tokens(text) -> Column:
+    """Tokens of a literal text whose escapes JSON knows."""
+    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
 
 
 def literal_tokens(text) -> Column:
     """Tokens of the literal text, after rewriting the escapes that JSON lacks."""
-    return F.regexp_extract_all(code_points_to_text(hex_escapes_to_unicode(text)), F.lit(TOKEN_PATTERN), 0)
+    return text_tokens(code_points_to_text(hex_escapes_to_unicode(text)))
 
 
 def _outside_strings(tok: Column) -> Column:
@@ -208,11 +216,12 @@ def decode_legacy_table(df, schemas: dict):
     return df.select(*cols)
 
 
-# Event properties, as text so that a value of any type decodes; the code lists
-# are decoded from their text (see ``code_list``).
-EVENT_PROPERTIES = StructType([StructField(name, StringType()) for name in (
-    "datetime", "start_datetime", "end_datetime", "title", "description", "monty:corr_id", "monty:country_codes",
-    "monty:hazard_codes", "monty:episode_number", "severity")])
+CODE_LISTS = ("monty:country_codes", "monty:hazard_codes")
+
+# Event properties, as text so that a value of any type decodes, and their code lists.
+EVENT_PROPERTIES = StructType([StructField(name, ArrayType(StringType()) if name in CODE_LISTS else StringType())
+                               for name in ("datetime", "start_datetime", "end_datetime", "title", "description",
+                                            "monty:corr_id", *CODE_LISTS, "monty:episode_number", "severity")])
 
 
 def code_list(text) -> Column:

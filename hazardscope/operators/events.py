@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardscope.functions.pyliteral import (
+    CODE_LISTS,
     CORRUPT,
     EVENT_PROPERTIES,
     JSON_OPTIONS,
-    literal_tokens,
-    code_list,
+    code_points_to_text,
+    hex_escapes_to_unicode,
     parse_schema,
+    text_tokens,
     tokens_to_json,
     well_formed_tokens,
 )
@@ -43,20 +45,29 @@ def decode_events(items: DataFrame, *extra: str) -> DataFrame:
     such rows keep null values and empty code lists.  ``extra`` names item
     columns to carry along.
     """
-    # Each stage is its own projection, so the tokens and the parse are
-    # computed once per row rather than once per extracted field.
+    # Each stage is its own projection, so each is computed once per row rather
+    # than once for everything that uses it.
     kept = ["id", "collection", "file_name", "fetched_at", *extra, "properties"]
-    staged = items.select(*kept, literal_tokens("properties").alias("_tok"))
-    staged = staged.select("*", tokens_to_json("_tok").alias("_json"), well_formed_tokens("_tok").alias("_ok"))
+    staged = items.select(*kept, hex_escapes_to_unicode("properties").alias("_text"))
+    staged = staged.select(*kept, text_tokens(code_points_to_text("_text")).alias("_tok"))
+    staged = staged.select(*kept, tokens_to_json("_tok").alias("_json"), well_formed_tokens("_tok").alias("_ok"))
     staged = staged.select("*", F.from_json("_json", parse_schema(EVENT_PROPERTIES), JSON_OPTIONS).alias("_raw"))
-    good = F.col("_ok") & F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull()
-    return typed_events(staged.select(*kept, F.when(good, F.col("_raw").dropFields(CORRUPT)).alias("_p")))
+    # A plain code where a list belongs is a list of one; the parser reports such a text and gives its other fields.
+    plain = [F.get_json_object("_json", f"$['{name}']") for name in CODE_LISTS]
+    repaired = F.col("_raw")
+    for name, code in zip(CODE_LISTS, plain):
+        one = F.when(F.length(F.trim(code)) > 0, F.array(code))
+        repaired = repaired.withField(f"`{name}`", F.coalesce(F.col(f"_raw.`{name}`"), one))
+    read = (F.when(F.col(f"_raw.{CORRUPT}").isNull(), F.col("_raw"))
+            .when(F.coalesce(*plain).isNotNull(), repaired))
+    return typed_events(staged.select(*kept, F.when(F.col("_ok"), read).alias("_p")))
 
 
 def typed_events(rows: DataFrame) -> DataFrame:
-    """Typed columns from the property texts in the struct ``_p`` (null: not decodable), beside the other columns."""
+    """Typed columns from the properties in the struct ``_p`` (null: not decodable), beside the other columns."""
     severity = F.col("_p.severity").try_cast("double")
     episode = F.col("_p.`monty:episode_number`").try_cast("double")
+    none = F.array().cast("array<string>")
     return rows.select(
         *(c for c in rows.columns if c != "_p"),
         F.col("_p").isNull().alias("decode_error"),
@@ -66,8 +77,8 @@ def typed_events(rows: DataFrame) -> DataFrame:
         F.col("_p.title").alias("title"),
         F.col("_p.description").alias("description"),
         F.col("_p.`monty:corr_id`").alias("corr_id"),
-        code_list("_p.`monty:country_codes`").alias("country_codes"),
-        code_list("_p.`monty:hazard_codes`").alias("hazard_codes"),
+        F.coalesce("_p.`monty:country_codes`", none).alias("country_codes"),
+        F.coalesce("_p.`monty:hazard_codes`", none).alias("hazard_codes"),
         F.when(episode == F.floor(episode), episode.cast("long")).alias("episode_number"),
         F.when(~F.isnan(severity), severity).alias("severity"),
     )

@@ -110,10 +110,24 @@ def test_decode_runs_tokenizer_and_parser_once(spark, odd):
     from hazardscope.sources.tables import Tables
 
     plan = plan_text(decode_events(Tables(spark, odd).event_items))
-    assert plan.count("regexp_extract_all") == 1
+    # The rare escapes are looked for in the text, tokens in the text without them.
+    assert plan.count("regexp_extract_all(_text") == 1
+    assert plan.count("regexp_extract_all") == 2
     assert plan.count("from_json") == 1
 
 
+def test_plain_codes_are_lists_of_one(spark):
+    from hazardscope.operators.events import decode_events
+
+    # Property texts made up for the test.
+    texts = ["{'monty:country_codes': 'MOZ', 'title': \"it's\", 'monty:hazard_codes': ['x', None]}",
+             "{'monty:country_codes': ['MOZ'], 'title': 3}", "{'monty:country_codes': ['MOZ'] 'title': 3}"]
+    items = spark.createDataFrame([("i", "c", "f", None, t) for t in texts],
+                                  "id string, collection string, file_name string, fetched_at timestamp, properties string")
+    got = decode_events(items).select("decode_error", "country_codes", "hazard_codes", "title").collect()
+    assert [tuple(r) for r in got] == [(False, ["MOZ"], ["x", None], "it's"), (False, ["MOZ"], [], "3"), (True, [], [], None)]
+
+
 def test_flatten_and_quarantine_jobs(spark, odd, tmp_path):
     path = IJ.run_flatten_impact_properties(spark, odd, str(tmp_path / "flat"))
     stored = spark.read.parquet(path)
