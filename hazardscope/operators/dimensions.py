@@ -1,9 +1,8 @@
 """Small dimension tables: hazard taxonomy, labels, countries, rates, regions.
 
 Each dimension is made unique on its key before it is joined, so lookups
-never multiply fact rows.  Dimensions are broadcast only after their row count
-has been checked against a bound; above it the join is left to Spark's
-planner (sort-merge, or a runtime broadcast chosen by adaptive execution).
+never multiply fact rows.  How they are joined is left to Spark, which knows the
+size of their files and of what earlier stages wrote, and broadcasts small ones.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast explicitly.
-BROADCAST_ROW_LIMIT = 200_000
-
 # Regions of the logistics jobs and the ISO3 codes they cover.
 REGIONS = {
     "drc": ("COD", "COG", "RWA", "BDI"),
@@ -46,16 +42,6 @@ RANKED_CLASSES = ("Affected", "Deaths", "Displaced", "Cost USD")
 TAXONOMY_SCHEMES = ("glide", "em_dat", "undrr")
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, and does so each time, so a
-    table that has grown since is no longer broadcast.
-    """
-    small = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if small else df
-
-
 def hazard_lookup(taxonomy: DataFrame) -> DataFrame:
     """One row per hazard code: (code, description, scheme).
 

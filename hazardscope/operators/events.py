@@ -2,7 +2,7 @@
 
 Event properties arrive as Python-literal text; ``decode_events`` turns them
 into typed columns once, in the JVM.  Regions are matched with an array
-expression (no join), hazard labels with a size-checked broadcast lookup.
+expression (no join), hazard labels with a lookup.
 Episodes come from an ordered scan per (region, hazard), which splits hot keys
 over many tasks (see ``hazardscope.operators.ordered``).
 """
@@ -25,7 +25,7 @@ from hazardscope.functions.pyliteral import (
     well_formed_tokens,
 )
 from hazardscope.functions.timeparse import null_tokens_to_null, parse_iso_utc
-from hazardscope.operators.dimensions import REGIONS, bounded_broadcast, label_lookup
+from hazardscope.operators.dimensions import REGIONS, label_lookup
 from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
 
 UNKNOWN = "unknown"
@@ -96,7 +96,7 @@ def picked_hazard_code(codes) -> Column:
 
 def label_events(decoded: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``picked_code`` and ``hazard`` (its label, or 'unknown')."""
-    lookup = bounded_broadcast(label_lookup(labels).select(F.col("code").alias("_code"), F.col("label").alias("_label")))
+    lookup = label_lookup(labels).select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     picked = decoded.withColumn("picked_code", picked_hazard_code("hazard_codes"))
     joined = picked.join(lookup, picked["picked_code"] == lookup["_code"], "left")
     return joined.withColumn("hazard", F.coalesce("_label", F.lit(UNKNOWN))).drop("_code", "_label")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardscope.functions import codes as C
-from hazardscope.operators.dimensions import bounded_broadcast, hazard_lookup, impact_class
+from hazardscope.operators.dimensions import hazard_lookup, impact_class
 
 SERIES_KEY = ["source", "country", "hazard", "impact_type"]
 
@@ -58,15 +58,15 @@ def impact_measures(items: DataFrame, *extra: str) -> DataFrame:
 
 
 def taxonomy_lookup(taxonomy: DataFrame) -> DataFrame:
-    """The (size-checked, broadcast) code lookup used by ``map_hazard``."""
-    return bounded_broadcast(hazard_lookup(taxonomy).select(
-        F.col("code").alias("_code"), F.col("description").alias("_desc")))
+    """The code lookup used by ``map_hazard``."""
+    return hazard_lookup(taxonomy).select(
+        F.col("code").alias("_code"), F.col("description").alias("_desc"))
 
 
 def map_hazard(rows: DataFrame, taxonomy: DataFrame, code_col: str = "tag", lookup: DataFrame | None = None) -> DataFrame:
     """Add ``hazard``: the taxonomy description of the code, else the code itself.
 
-    ``lookup`` (from ``taxonomy_lookup``) can be passed to reuse one size check.
+    ``lookup`` (from ``taxonomy_lookup``) can be passed to build it once.
     """
     lookup = lookup if lookup is not None else taxonomy_lookup(taxonomy)
     return (rows.join(lookup, rows[code_col] == lookup["_code"], "left")
@@ -97,7 +97,7 @@ def unmapped_hazard_codes(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
     Runs over every row, undated ones included, and can list 'unknown'.
     """
     tags = items.select(C.last_code("properties.`monty:hazard_codes`").alias("code"))
-    lookup = bounded_broadcast(hazard_lookup(taxonomy).select("code"))
+    lookup = hazard_lookup(taxonomy).select("code")
     return tags.join(lookup, "code", "left_anti").distinct().orderBy("code")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazardscope.functions.timeparse import null_tokens_to_null, parse_iso_utc, utc_instant
 from hazardscope.operators import events as V
-from hazardscope.operators.dimensions import bounded_broadcast, hazard_lookup, label_lookup
+from hazardscope.operators.dimensions import hazard_lookup, label_lookup
 from hazardscope.operators.graph import connected_components
 from hazardscope.operators.impacts import impact_measures
 from hazardscope.session import checkpoint_root
@@ -188,8 +188,8 @@ def hazard_code_profile(spark: SparkSession, folder: str) -> DataFrame:
                    .select("collection", F.explode("hazard_codes").alias("code")))
     counts = (impact_codes.unionByName(event_codes).where(F.col("code").isNotNull())
               .groupBy("collection", "code").agg(F.count(F.lit(1)).alias("rows")))
-    known = bounded_broadcast(hazard_lookup(t.hazard_taxonomy).select(F.col("code").alias("_tcode")))
-    labels = bounded_broadcast(label_lookup(t.hazard_labels).select(F.col("code").alias("_lcode"), "label"))
+    known = hazard_lookup(t.hazard_taxonomy).select(F.col("code").alias("_tcode"))
+    labels = label_lookup(t.hazard_labels).select(F.col("code").alias("_lcode"), "label")
     out = counts.join(known, counts["code"] == known["_tcode"], "left").join(
         labels, counts["code"] == labels["_lcode"], "left")
     return out.select("collection", "code", "rows", F.col("_tcode").isNotNull().alias("in_taxonomy"), "label")
