@@ -30,6 +30,11 @@ from hazardscope.llm.subwords import BYTE_LETTERS, plain_parts
 from hazardscope.llm.words import WordMemory, binary_values
 
 TOKENS_AT_ONCE = 1 << 16
+SHORT_RUN = 32
+#: Bytes of text that are encoded before their ids are given; a word is never cut.
+BYTES_AT_ONCE = 1 << 18
+WORDS_REMEMBERED = 300_000
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
@@ -68,25 +73,21 @@ class StreamingEncoder:
         self.window = 2 * (self.lookahead + max(map(len, vocabulary), default=1))
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """All merge rules applied to ``symbols``, the lowest rank first, from left to right."""
-        ranks, none = self.ranks, len(self.ranks)
-        while len(symbols) > 1:
-            pairs = list(zip(symbols, symbols[1:]))
-            found = [ranks.get(pair, none) for pair in pairs]
-            best = min(found)
-            if best == none:
-                break
-            at = found.index(best)
-            pair = pairs[at]
-            out, i = symbols[:at], at
-            while i < len(symbols):
-                if i + 1 < len(symbols) and symbols[i] == pair[0] and symbols[i + 1] == pair[1]:
-                    out.append(pair[0] + pair[1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+        """``symbols`` with all merge rules applied in place, the lowest rank first, from left to right."""
+        rank, none = self.ranks.get, len(self.ranks)
+        found = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
+        while found and (best := min(found)) < none:
+            # A rule makes symbols that only later rules use, so the pairs beside the new one never come first.
+            i = found.index(best)
+            while i >= 0:
+                symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+                del found[i]
+                if i:
+                    found[i - 1] = rank((symbols[i - 1], symbols[i]), none)
+                if i < len(found):
+                    found[i] = rank((symbols[i], symbols[i + 1]), none)
+                # In a long run it pays to go on to the rule's next place.
+                i = found.index(best, i) if len(found) > SHORT_RUN and best in found[i:] else -1
         return symbols
 
     def encode(self, letters: Iterable[str]) -> Iterator[int]:
@@ -123,12 +124,18 @@ class TextDecoder:
                       for i, name in names.items()}
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
+        ids = iter(ids)
+        return self.decode_lists(iter(lambda: list(islice(ids, TOKENS_AT_ONCE)), []))
+
+    def decode_lists(self, lists: Iterable[list[int]]) -> Iterator[str]:
+        """The text of ids that come in lists, one piece for each."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        ids, between, first = iter(ids), b"" if self.byte_level else b" ", True
-        while some := list(islice(ids, TOKENS_AT_ONCE)):
-            piece = between.join(map(self.parts.__getitem__, some))
-            yield state.decode(piece if first else between + piece)
-            first = False
+        between, first = b"" if self.byte_level else b" ", True
+        for some in lists:
+            if some:
+                piece = between.join(map(self.parts.__getitem__, some))
+                yield state.decode(piece if first else between + piece)
+                first = False
         yield state.decode(b"", final=True)
 
 
@@ -154,8 +161,8 @@ class TextEncoder:
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         names = {i: name for name, i in (model["vocab"] | self.added).items()}
         self.decoder = TextDecoder(names, (spec["decoder"] or {}).get("type") == "ByteLevel")
-        self.memory = WordMemory(self._word)
-        self.runs = WordMemory(self._run)
+        self.memory = WordMemory(self._word, WORDS_REMEMBERED)
+        self.runs = WordMemory(self._run, WORDS_REMEMBERED)
 
     def _run(self, run: bytes) -> bytes:
         """The ids of one piece, given as UTF-8."""
@@ -177,11 +184,20 @@ class TextEncoder:
             out += (self.runs[run.encode()] for run in self.pieces.findall(lower))
         return b"".join(out)
 
+    def encode_pieces(self, text: bytes) -> Iterator[np.ndarray]:
+        """The ids of a whole text, piece by piece as it is read."""
+        start = 0
+        while start < len(text):
+            cut = SPACE.search(text, start + BYTES_AT_ONCE)
+            end = cut.start() if cut else len(text)
+            self.runs.used = True
+            if len(self.runs) > self.runs.limit:
+                self.runs.clear()
+            yield np.frombuffer(b"".join(self.memory.of(text[start:end].split())), "<u4")
+            start = end
+
     def encode(self, text: bytes) -> np.ndarray:
-        self.runs.used = True
-        if len(self.runs) > self.runs.limit:
-            self.runs.clear()
-        return np.frombuffer(b"".join(self.memory.of(text.split())), "<u4")
+        return np.concatenate([np.zeros(0, "<u4"), *self.encode_pieces(text)])
 
 
 @lru_cache(maxsize=1)
@@ -190,6 +206,26 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def text_digests(coder: TextEncoder, text: bytes) -> tuple[int, str, str, int]:
+    """Number and digest of a text's ids, digest and length of what they decode to.
+
+    Each piece is encoded, hashed and decoded before the next one is read.
+    """
+    encoded, decoded, n_tokens, n_decoded = hashlib.sha256(), hashlib.sha256(), 0, 0
+
+    def ids() -> Iterator[list[int]]:
+        nonlocal n_tokens
+        for piece in coder.encode_pieces(text):
+            encoded.update(piece)
+            n_tokens += len(piece)
+            yield piece.tolist()
+
+    for piece in coder.decoder.decode_lists(ids()):
+        decoded.update(piece.encode())
+        n_decoded += len(piece)
+    return n_tokens, encoded.hexdigest(), decoded.hexdigest(), n_decoded
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, n_decoded) of every row's whole text.
 
@@ -202,12 +238,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in binary_values(batch.column(1)):
-                ids = coder.encode(text)
-                decoded, n = hashlib.sha256(), 0
-                for piece in coder.decoder.decode(ids.tolist()):
-                    decoded.update(piece.encode())
-                    n += len(piece)
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), decoded.hexdigest(), n))
+                rows.append(text_digests(coder, text))
             n_tokens, ids_sha, decoded_sha, n_decoded = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(ids_sha, pa.string()),
