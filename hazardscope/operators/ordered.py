@@ -90,3 +90,23 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], time_col:
     drop = ["_pid", "_lrn", "_offset", "_lprev", "_prev_last", "_lbreaks", "_first_flag", "_break_offset",
             *[f"_s{k}" for k in keys]]
     return out.drop(*[c for c in drop if c in out.columns])
+
+
+def running_counts(df: DataFrame, keys: list[str], order: list[Column], counted: Column) -> DataFrame:
+    """Add ``_before``, how many earlier rows of the key are ``counted``, and ``_all``, how many of all its rows are.
+
+    Hot keys are cut into slices as in ``ordered_scan``; a slice inherits the
+    count of those before it.  Keys must not be null.
+    """
+    slices = job_folder(df.sparkSession, "running-counts")
+    (df.withColumn("_one", F.coalesce(counted.cast("long"), F.lit(0))).repartitionByRange(*keys, *order)
+     .withColumn("_pid", F.spark_partition_id()).write.parquet(slices))
+    ranged = df.sparkSession.read.parquet(slices)
+    by_slice = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = ranged.groupBy("_pid", *keys).agg(F.sum("_one").alias("_n")).select(
+        "_pid", *keys, F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_all"))
+    within = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn("_so_far", F.sum("_one").over(within)).join(offsets, ["_pid", *keys])
+            .withColumn("_before", F.col("_offset") + F.col("_so_far") - F.col("_one"))
+            .drop("_pid", "_one", "_so_far", "_offset"))

@@ -3,9 +3,10 @@ overlap with regional episodes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import appeals as A
 from hazardscope.operators import events as V
 from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
@@ -109,3 +110,24 @@ def appeal_funding_by_episode(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("appeals"),
         F.sum("amount_requested").alias("amount_requested"),
         F.sum("amount_funded").alias("amount_funded"))
+
+
+def running_appeals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many appeals run at the same time in each region, by stretches of days with equal numbers.
+
+    Starts and ends are counted per day first, so the running total of a region
+    passes over days, not appeals.
+    """
+    latest = V.latest_version(Tables(spark, folder).appeal_records, "id", "modified_at")
+    rows = A.appeals_as_episodes(A.filtered_appeals(spark, latest))
+    first = utc_date("start_datetime")
+    last = F.when(F.col("end_datetime") >= F.col("start_datetime"), utc_date("end_datetime")).otherwise(first)
+    changes = F.array(F.struct(first.alias("day"), F.lit(1).alias("change")),
+                      F.struct(F.date_add(last, 1).alias("day"), F.lit(-1).alias("change")))
+    days = rows.select("region", F.inline(changes)).groupBy("region", "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("region").orderBy("day")
+    stretches = days.where("change != 0").select(
+        "region", F.col("day").alias("first_day"), F.date_sub(F.lead("day").over(by_day), 1).alias("last_day"),
+        F.sum("change").over(by_day).alias("appeals")).where("appeals > 0")
+    most = F.max("appeals").over(Window.partitionBy("region"))
+    return stretches.withColumn("is_peak", F.col("appeals") == most)
