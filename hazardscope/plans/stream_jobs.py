@@ -81,6 +81,12 @@ def streaming_appeal_upserts(spark: SparkSession, folder: str) -> DataFrame:
         order_col="modified_at")
 
 
+def streaming_page_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed impact items kept current while crawled pages stream in."""
+    return _stream_in_waves(spark, "streaming_page_items", Tables(spark, folder).landed_pages, SCHEMAS["landed_pages"],
+                            lambda root: S.page_item_table(spark, root))
+
+
 def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_after: int | None = None,
                              days_per_job: int = 16) -> list[str]:
     """Apply impact items one fetch day (UTC) at a time, oldest first, to the

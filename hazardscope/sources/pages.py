@@ -42,8 +42,9 @@ def scan_appeal_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_iso_taxonomy(spark: SparkSession, path: str) -> DataFrame:
-    """Country table (iso3, country) from the ``taxonomies.ISO_info`` array."""
+    """Country table (iso3, country, row_no) from the ``taxonomies.ISO_info`` array, numbered in its order."""
     entry = StructType([StructField("ISO3", StringType()), StructField("country", StringType())])
     schema = StructType([StructField("taxonomies", StructType([StructField("ISO_info", ArrayType(entry))]))])
     doc = spark.read.schema(schema).option("multiLine", True).json(path)
-    return doc.select(F.inline("taxonomies.ISO_info")).select(F.col("ISO3").alias("iso3"), "country")
+    entries = doc.select(F.posexplode("taxonomies.ISO_info").alias("row_no", "entry"))
+    return entries.select(F.col("entry.ISO3").alias("iso3"), "entry.country", F.col("row_no").cast("long"))

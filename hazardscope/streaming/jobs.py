@@ -21,6 +21,7 @@ from hazardscope.operators import estimates as E
 from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
 from hazardscope.operators import upserts as U
+from hazardscope.sources import page_table as P
 from hazardscope.streaming.episodes import EpisodeTable
 from hazardscope.streaming.summary import SummaryTable
 
@@ -102,6 +103,25 @@ def current_state_table(spark: SparkSession, root: str, key: str, order: str, co
     return SummaryTable(spark, root, [key], summarize, merge, finalize)
 
 
+def page_item_table(spark: SparkSession, root: str) -> SummaryTable:
+    """Typed impact items of the latest landing of every page file.
+
+    The state holds that landing alone, so a newer one replaces all items of the
+    page, and one that arrives after a newer one changes nothing.
+    """
+    def summarize(pages: DataFrame, keys: list[str]) -> DataFrame:
+        return pages.where("kind = 'impacts'").groupBy(*keys).agg(
+            F.max_by(F.struct("kind", "fetched_at", "body"), "fetched_at").alias("page"))
+
+    def merge(state: DataFrame, keys: list[str]) -> DataFrame:
+        return state.groupBy(*keys).agg(F.max_by("page", "page.fetched_at").alias("page"))
+
+    def finalize(state: DataFrame) -> DataFrame:
+        return P.page_items_of(state.select("file_name", "page.*"))
+
+    return SummaryTable(spark, root, ["file_name"], summarize, merge, finalize)
+
+
 def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files: int = 16) -> str:
     """Write ``df`` as up to ``files`` files grouped by month of ``order_col``,
     to serve as the landed files a stream picks up."""

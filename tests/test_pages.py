@@ -43,4 +43,4 @@ def test_iso_taxonomy(spark, tmp_path):
     doc = {"taxonomies": {"ISO_info": [{"ISO3": "MOZ", "country": "Mozambique"}, {"ISO3": "AGO", "country": None}]}}
     (tmp_path / "iso.json").write_text(json.dumps(doc))
     got = sorted(tuple(r) for r in scan_iso_taxonomy(spark, str(tmp_path / "iso.json")).collect())
-    assert got == [("AGO", None), ("MOZ", "Mozambique")]
+    assert got == [("AGO", None, 1), ("MOZ", "Mozambique", 0)]
