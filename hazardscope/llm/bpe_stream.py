@@ -206,10 +206,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def text_digests(coder: TextEncoder, text: bytes) -> tuple[int, str, str, int]:
+def text_digests(coder: TextEncoder, text: bytes, keep: list[bytes] | None = None) -> tuple[int, str, str, int]:
     """Number and digest of a text's ids, digest and length of what they decode to.
 
-    Each piece is encoded, hashed and decoded before the next one is read.
+    Each piece is encoded, hashed and decoded before the next one is read.  The
+    ids themselves are only added to ``keep``.
     """
     encoded, decoded, n_tokens, n_decoded = hashlib.sha256(), hashlib.sha256(), 0, 0
 
@@ -218,6 +219,8 @@ def text_digests(coder: TextEncoder, text: bytes) -> tuple[int, str, str, int]:
         for piece in coder.encode_pieces(text):
             encoded.update(piece)
             n_tokens += len(piece)
+            if keep is not None:
+                keep.append(piece.tobytes())
             yield piece.tolist()
 
     for piece in coder.decoder.decode_lists(ids()):
@@ -226,24 +229,28 @@ def text_digests(coder: TextEncoder, text: bytes) -> tuple[int, str, str, int]:
     return n_tokens, encoded.hexdigest(), decoded.hexdigest(), n_decoded
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, n_decoded) of every row's whole text.
 
     The digests are of the ids as little-endian unsigned 32-bit integers and of
-    the decoded text in UTF-8, ``n_decoded`` its characters.  A null text counts
-    as empty; each repeated row gives a row; other columns are ignored.
+    the decoded text in UTF-8, ``n_decoded`` its characters.  ``with_ids`` adds
+    the ids in that form as the column ``ids``.  A null text counts as empty; each
+    repeated row gives a row; other columns are ignored.
     """
+    columns = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(),
+               "n_decoded": pa.int64()} | ({"ids": pa.binary()} if with_ids else {})
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = text_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for text in binary_values(batch.column(1)):
-                rows.append(text_digests(coder, text))
-            n_tokens, ids_sha, decoded_sha, n_decoded = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(ids_sha, pa.string()),
-                 pa.array(decoded_sha, pa.string()), pa.array(n_decoded, pa.int64())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_decoded"])
-
+            for doc_id, text in zip(batch.column(0).to_pylist(), binary_values(batch.column(1))):
+                ids: list[bytes] | None = [] if with_ids else None
+                row = (doc_id, *text_digests(coder, text, ids))
+                rows.append(row if ids is None else (*row, b"".join(ids)))
+            values = zip(*rows) if rows else [()] * len(columns)
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values())], names=[*columns])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_decoded long"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_decoded long")
+        digests, schema + ", ids binary" * with_ids)

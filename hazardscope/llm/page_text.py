@@ -35,6 +35,11 @@ ASIDE_NAMES = {
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+#: Those that also count on elements within a paragraph, and on article elements that stand alone.
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
+COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
+#: Elements that end where the next one of their kind begins, if they aren't closed.
+OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "option"}
 #: Elements that hold an article whatever their names.
 ARTICLE = {"html", "body", "main", "article"}
 SECTIONS = {"article", "aside", "body", "dialog", "div", "fieldset", "footer", "form", "header", "html", "main", "menu",
@@ -52,7 +57,6 @@ class Line:
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
-    left_out: bool = False
     article: int = 0
 
 
@@ -63,6 +67,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # sections: name, number, whether it is left out
+        self.hidden: list[list] = []  # other elements that are left out: name, sections around it, how often it is open
         self.sections = self.links = self.article = 0
         self.line = Line(0)
 
@@ -82,17 +87,29 @@ class PageLines(HTMLParser):
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if self.open and self.open[-1][2]:
             return True
-        if tag in ARTICLE:
-            return False
+        values = dict(attrs)
+        text = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
+        names = set(re.split(r"[^a-z]+", text))
+        if tag in ARTICLE and not (tag == "article" and self.article):
+            return tag == "article" and not COMMENT_NAMES.isdisjoint(text.split())
         if tag in UNSEEN or tag in ASIDE:
             return True
         if tag == "header":
             return not self.article
-        values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true":
             return True
-        names = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return not names.isdisjoint(ASIDE_NAMES if tag in BLOCKS else ADVERT_NAMES)
+
+    def _hide(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Leave out what follows until an advert or the like that is no section ends."""
+        here = len(self.open)
+        while self.hidden and self.hidden[-1][1] == here and (
+                self.hidden[-1][0] == "p" and tag in BLOCKS or self.hidden[-1][0] == tag and tag in OPEN_ENDED):
+            self.hidden.pop()
+        if self.hidden:
+            self.hidden[-1][2] += tag == self.hidden[-1][0]
+        elif tag not in SECTIONS and tag not in VOID and self._left_out(tag, attrs):
+            self.hidden.append([tag, here, 1])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -100,14 +117,13 @@ class PageLines(HTMLParser):
         elif tag == "br":
             self.handle_data(" ")
         self.line.tags += 1
+        self._hide(tag, attrs)
         if tag in SECTIONS:
             left_out = self._left_out(tag, attrs)
             self.sections += 1
             self.open.append((tag, self.sections, left_out))
             self.article = self._article()
             self.line.section = self._section()
-        elif tag in BLOCKS:
-            self.line.left_out = self._left_out(tag, attrs)
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,15 +132,20 @@ class PageLines(HTMLParser):
         self.line.tags += 1
         if tag == "a":
             self.links = max(0, self.links - 1)
+        if self.hidden and self.hidden[-1][0] == tag:
+            self.hidden[-1][2] -= 1
+            if not self.hidden[-1][2]:
+                self.hidden.pop()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
             del self.open[at:]
+            self.hidden = [h for h in self.hidden if h[1] <= at]
             self.article = self._article()
             self.line.section = self._section()
             self.links = 0 if tag in SECTIONS else self.links
 
     def handle_data(self, data: str) -> None:
-        if self.line.left_out or self.open and self.open[-1][2]:
+        if self.hidden or self.open and self.open[-1][2]:
             return
         self.line.parts.append(data)
         self.line.article = self.article
