@@ -33,7 +33,7 @@ TOKENS_AT_ONCE = 1 << 16
 SHORT_RUN = 32
 #: Bytes of text that are encoded before their ids are given; a word is never cut.
 BYTES_AT_ONCE = 1 << 18
-WORDS_REMEMBERED = 300_000
+PIECES_REMEMBERED = 200_000
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -161,8 +161,8 @@ class TextEncoder:
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         names = {i: name for name, i in (model["vocab"] | self.added).items()}
         self.decoder = TextDecoder(names, (spec["decoder"] or {}).get("type") == "ByteLevel")
-        self.memory = WordMemory(self._word, WORDS_REMEMBERED)
-        self.runs = WordMemory(self._run, WORDS_REMEMBERED)
+        self.memory = WordMemory(self._word)
+        self.runs = WordMemory(self._run, PIECES_REMEMBERED)
 
     def _run(self, run: bytes) -> bytes:
         """The ids of one piece, given as UTF-8."""
