@@ -148,9 +148,8 @@ def linked_disaster_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_impacts(spark: SparkSession, folder: str) -> DataFrame:
-    items = Tables(spark, folder).impact_items.select("id", "fetched_at", "file_name", "properties")
-    latest = V.latest_version(items)
-    return impact_measures(latest).select("id", "source", "corr_id", "impact_type", "quantity")
+    measures = impact_measures(Tables(spark, folder).impact_items, "fetched_at")
+    return V.latest_version(measures.select("id", "fetched_at", "source", "corr_id", "impact_type", "quantity"))
 
 
 def event_impact_totals(spark: SparkSession, folder: str) -> DataFrame:
