@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from hazardscope.functions.timeparse import utc_date
 from hazardscope.operators import upserts as U
+from hazardscope.operators.appeals import appeals_after_events
 from hazardscope.session import job_folder
 from hazardscope.sources.tables import SCHEMAS, Tables
 from hazardscope.streaming import jobs as S
+from hazardscope.streaming.silences import SilenceWatch
 
 
 def _two_waves(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +89,41 @@ def streaming_page_items(spark: SparkSession, folder: str) -> DataFrame:
                             lambda root: S.page_item_table(spark, root))
 
 
+def streaming_event_appeals(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with the appeals of the next 60 days, while new versions of both stream in.
+
+    A later version can change the country, hazard or time of an event or
+    appeal, so both sides keep the latest version of every record and are
+    matched when read; no match has to be taken back.
+    """
+    t = Tables(spark, folder)
+    work = job_folder(spark, "event-appeals")
+    events = S.latest_event_table(spark, f"{work}/events", t.hazard_labels)
+    appeals = S.latest_appeal_table(spark, f"{work}/appeals")
+    sides = [("event_items", events, "fetched_at"), ("appeal_records", appeals, "modified_at")]
+    waves = {name: _two_waves(getattr(t, name), order) for name, _, order in sides}
+    for wave in range(2):
+        for name, table, order in sides:
+            S.stage_files(waves[name][wave], f"{work}/landing/{name}", order)
+            S.run_stream(spark, f"{work}/landing/{name}", SCHEMAS[name], table, f"{work}/checkpoint/{name}")
+    known, answers = (table.result() or table.empty_result(getattr(t, name)) for name, table, _ in sides)
+    return appeals_after_events(known.where(~F.col("decode_error")), answers)
+
+
+def streaming_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of seven days or more in which a collection landed nothing, kept current while items stream in."""
+    t = Tables(spark, folder)
+    work = job_folder(spark, "silences")
+    watch = SilenceWatch(spark, f"{work}/table")
+    names = ("impact_items", "event_items")
+    waves = {name: _two_waves(getattr(t, name), "fetched_at") for name in names}
+    for wave in range(2):
+        for name in names:
+            S.stage_files(waves[name][wave], f"{work}/landing/{name}")
+        watch.run({f"{work}/landing/{name}": SCHEMAS[name] for name in names}, f"{work}/checkpoint")
+    return watch.weeks.result() or watch.weeks.empty_result(t.impact_items)
+
+
 def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_after: int | None = None,
                              days_per_job: int = 16) -> list[str]:
     """Apply impact items one fetch day (UTC) at a time, oldest first, to the

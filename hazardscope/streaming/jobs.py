@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardscope.functions.codes import impact_label
-from hazardscope.functions.timeparse import utc_date
+from hazardscope.functions.timeparse import parse_iso_utc, utc_date
 from hazardscope.operators import estimates as E
 from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
@@ -103,6 +103,45 @@ def current_state_table(spark: SparkSession, root: str, key: str, order: str, co
     return SummaryTable(spark, root, [key], summarize, merge, finalize)
 
 
+def latest_row_table(spark: SparkSession, root: str, order: str, project) -> SummaryTable:
+    """The row with the latest ``order`` value per id.
+
+    ``project`` turns landed rows into the columns to keep, so that each row is
+    parsed once, in the batch that brings it.
+    """
+    def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
+        extra = [k for k in keys if k != "id"]
+        typed = project(rows, *extra)
+        kept = F.struct(*(c for c in typed.columns if c not in keys))
+        return typed.groupBy(*keys).agg(F.max_by(kept, order).alias("row"))
+
+    def merge(state: DataFrame, keys: list[str]) -> DataFrame:
+        return state.groupBy(*keys).agg(F.max_by("row", f"row.{order}").alias("row"))
+
+    def finalize(state: DataFrame) -> DataFrame:
+        return state.select("id", "row.*")
+
+    return SummaryTable(spark, root, ["id"], summarize, merge, finalize)
+
+
+def latest_event_table(spark: SparkSession, root: str, labels: DataFrame) -> SummaryTable:
+    """Countries, hazard and time of each event by its latest report."""
+    def project(items: DataFrame, *extra: str) -> DataFrame:
+        typed = V.with_event_times(V.label_events(V.decode_events(items, *extra), labels))
+        return typed.select("id", *extra, "fetched_at", "decode_error", "hazard", "event_time", "country_codes")
+
+    return latest_row_table(spark, root, "fetched_at", project)
+
+
+def latest_appeal_table(spark: SparkSession, root: str) -> SummaryTable:
+    """Country, hazard and start of each appeal by its latest version."""
+    def project(appeals: DataFrame, *extra: str) -> DataFrame:
+        return appeals.select("id", *extra, "modified_at", F.col("country.iso3").alias("iso3"),
+                              F.col("dtype.name").alias("hazard"), parse_iso_utc("start_date").alias("start_datetime"))
+
+    return latest_row_table(spark, root, "modified_at", project)
+
+
 def page_item_table(spark: SparkSession, root: str) -> SummaryTable:
     """Typed impact items of the latest landing of every page file.
 

@@ -54,14 +54,16 @@ class SummaryTable:
                 self._committed = []
         return self._committed
 
-    def state(self) -> DataFrame | None:
-        """State after the last committed batch.
+    def state(self, before: str | None = None) -> DataFrame | None:
+        """State after the last committed batch, or after the last one named lower than ``before``.
 
         A batch that added no rows to an empty state leaves no state folder
         (partitioned writes skip empty partitions), so the latest committed
         batch that has one is used; none means the state is still empty.
         """
         for name in reversed(self.committed()):
+            if before is not None and name >= before:
+                continue
             try:
                 return self.spark.read.parquet(f"{self.root}/state/{BATCH}={name}")
             except AnalysisException:
@@ -72,6 +74,10 @@ class SummaryTable:
         state = self.state()
         return None if state is None else self.finalize(state)
 
+    def empty_result(self, source: DataFrame) -> DataFrame:
+        """The result for no rows, where batches have the columns of ``source``."""
+        return self.finalize(self.merge(self.summarize(source.limit(0), self.keys), self.keys))
+
     def apply(self, batch: DataFrame, name: str) -> bool:
         """Apply one batch under ``name``; False when it was already committed."""
         return bool(self.apply_group(batch.withColumn("_batch_name", F.lit(name)), "_batch_name", [name]))
