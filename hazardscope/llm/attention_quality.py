@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hazardscope.llm.words import binary_values
 
 PASSAGE_BYTES = 400
-#: At most this many labelled documents, and of each at most this many passages spread over it, train the network.
-MOST_DOCUMENTS, MOST_PASSAGES = 20_000, 24
+#: At most this many labelled documents, with all their passages, train the network.
+MOST_DOCUMENTS = 20_000
 ENCODING, ATTENTION, BATCH, RATE, DECAY = 16, 8, 256, 0.01, 1e-4
 #: Few documents are passed over more often, so that the network learns as many steps.
 LEAST_EPOCHS, LEAST_STEPS = 12, 1000
@@ -113,7 +113,8 @@ def train(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Att
     if not documents:
         return AttentionScorer(np.zeros(FEATURES), np.ones(FEATURES), weights)
     together = np.concatenate(documents)
-    model = AttentionScorer(together.mean(axis=0), together.std(axis=0) + 0.01, weights)
+    model = AttentionScorer(together.mean(axis=0, dtype=float), together.std(axis=0, dtype=float) + 0.01, weights)
+    del together
     slow, fast = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     epochs, step = max(LEAST_EPOCHS, LEAST_STEPS * BATCH // len(documents)), 0
     epochs = min(epochs, LEAST_STEPS)
@@ -149,18 +150,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> AttentionScorer:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in binary_values(batch.column(2)):
-                rows = passages(text)
-                spread = np.linspace(0, len(rows) - 1, min(len(rows), MOST_PASSAGES)).astype(int)
-                found.append(rows[spread].astype("<f4").tobytes())
+            found = [passages(text).astype("<f4").tobytes() for text in binary_values(batch.column(2))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                              names=["doc_id", "quality", "passages"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(usable), "doc_id")
     rows = texts.select("doc_id", F.col("quality").cast("double"), "text").mapInArrow(
         encode, "doc_id long, quality double, passages binary").toArrow().sort_by("doc_id").to_pylist()
-    return train([np.frombuffer(r["passages"], "<f4").reshape(-1, FEATURES).astype(float) for r in rows],
+    return train([np.frombuffer(r["passages"], "<f4").reshape(-1, FEATURES) for r in rows],
                  np.array([r["quality"] for r in rows]))
 
 

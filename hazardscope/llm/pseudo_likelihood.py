@@ -2,8 +2,10 @@
 
 Masked pseudo-likelihood: a small network predicts every word of a text from the
 words before and after it, and the logarithms of these probabilities, added up,
-score the document.  Frequent words are tokens of their own and the others share
-tokens by their ending, so the network's tables stay small.
+score the document.  The probabilities come from a softmax of two levels.  The
+network gives the first: frequent words are tokens of their own and the others
+share tokens by their ending, so its tables stay small.  The second is a word's
+share among the words of its token, from the counts of the whole corpus.
 
 All documents train it: the corpus is counted into distinct windows of three
 tokens, and every round each task improves a copy of the network on the next
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ TOKENS = 1 + FREQUENT + ENDINGS
 HIDDEN = 24
 #: A share of few windows goes over them again until a round has LEAST_STEPS.
 ROUNDS, SHARES, LEAST_STEPS, BATCH, RATE = 5, 16, 40, 1024, 0.03
+#: Words that make up at least this part of a corpus have a share of their own, so there are at most a million of them.
+#: The rarer ones of a token share theirs evenly.
+LEAST_PART = 1e-6
 DISTINCT_COUNTED, WINDOWS_COUNTED, POSITIONS_AT_ONCE = 200_000, 1 << 20, 1 << 15
 PUNCTUATION = b""".,;:!?"'()[]{}"""
 
@@ -56,12 +61,37 @@ def tokens(text: bytes, memory: WordMemory) -> np.ndarray:
     return out
 
 
-def frequent_words(docs: DataFrame) -> tuple[bytes, ...]:
-    """The FREQUENT most frequent words of all documents, in lower case without punctuation."""
+class Vocabulary:
+    """The frequent words of a corpus, and the logarithm of every other word's share within its token."""
+
+    def __init__(self, frequent: tuple[bytes, ...], hashes: np.ndarray, shares: np.ndarray, rare: np.ndarray):
+        """``hashes`` of the words with ``shares`` of their own, ascending, and the share of any ``rare`` word per token."""
+        self.frequent, self.hashes, self.shares, self.rare = frequent, hashes, shares, rare
+        self.ids = {word: i for i, word in enumerate(frequent, 1)}
+
+    @cached_property
+    def memory(self) -> WordMemory:
+        """The places of words, kept for all tasks of a Python worker."""
+        return WordMemory(self.place)
+
+    def place(self, word: bytes) -> tuple[int, float]:
+        """A word's token and the logarithm of its share within it."""
+        word = word.lower().strip(PUNCTUATION)
+        if word in self.ids:
+            return self.ids[word], 0.0
+        token, code = ending(word), np.uint64(xxhash.xxh64_intdigest(word))
+        at = np.searchsorted(self.hashes, code)
+        known = at < len(self.hashes) and self.hashes[at] == code
+        return token, float(self.shares[at] if known else self.rare[token])
+
+
+def count_words(docs: DataFrame, folder: str) -> DataFrame:
+    """(word, n, token) of every distinct word in lower case without punctuation; ``token`` is that of its ending."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                              names=["word", "n"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()),
+                 pa.array([ending(word) for word in found], pa.int32())], names=["word", "n", "token"])
 
         found: Counter[bytes] = Counter()
         for batch in batches:
@@ -72,9 +102,33 @@ def frequent_words(docs: DataFrame) -> tuple[bytes, ...]:
                     found.clear()
         yield counted()
 
-    counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
-    top = counts.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    return tuple(bytes(r.word) for r in top.limit(FREQUENT).collect())
+    counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long, token int")
+    counts.groupBy("word", "token").agg(F.sum("n").alias("n")).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def learn_vocabulary(counts: DataFrame) -> Vocabulary:
+    """The FREQUENT most frequent words, and the shares of all others from their counts.
+
+    A rare word's share is that of all rare words of its token, spread evenly
+    over them and one more, which stands for words that the corpus lacks.
+    """
+    top = counts.where("length(word) > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    frequent = tuple(bytes(r.word) for r in top)
+    least = (counts.agg(F.sum("n")).first()[0] or 0) * LEAST_PART
+    own = (F.col("n") >= least) & (F.col("n") > 1)
+    others = counts.where(~F.col("word").isin(*(bytearray(w) for w in frequent))) if frequent else counts
+    rare = F.when(~own, F.col("n"))
+    sums = np.zeros((3, TOKENS))
+    for r in others.groupBy("token").agg(F.sum("n").alias("n"), F.sum(rare).alias("rare"), F.count(rare).alias("kinds")).collect():
+        sums[:, r.token] = r.n, r.rare or 0, r.kinds
+    every, rare, kinds = sums
+    known = others.where(own).select("word", "n", "token").toArrow()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, binary_values(known["word"])), np.uint64, len(known))
+    order = np.argsort(hashes)
+    shares = np.log(known["n"].to_numpy() / (every[known["token"].to_numpy()] + 1))
+    return Vocabulary(frequent, hashes[order], shares[order].astype(np.float32),
+                      np.log((rare + 1) / (every + 1) / (kinds + 1)).astype(np.float32))
 
 
 class WindowNetwork:
@@ -194,13 +248,14 @@ def train(windows: DataFrame) -> WindowNetwork:
     return network
 
 
-def fit(docs: DataFrame) -> tuple[tuple[bytes, ...], WindowNetwork]:
-    """The frequent words and the network of a corpus."""
-    frequent = frequent_words(docs)
-    return frequent, train(count_windows(docs, frequent, f"{job_folder(docs.sparkSession, 'window-counts')}"))
+def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
+    """The vocabulary and the network of a corpus."""
+    folder = job_folder(docs.sparkSession, "word-windows")
+    vocabulary = learn_vocabulary(count_words(docs, f"{folder}/words"))
+    return vocabulary, train(count_windows(docs, vocabulary.frequent, f"{folder}/windows"))
 
 
-def score_documents(docs: DataFrame, frequent: tuple[bytes, ...], network: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) for every row's whole text.
 
     ``log_likelihood`` adds the natural logarithms of each word's probability
@@ -213,16 +268,18 @@ def score_documents(docs: DataFrame, frequent: tuple[bytes, ...], network: Windo
         logit = np.tanh(a[left] + b) @ output + bias
         top = logit.max(axis=1)
         totals[left] = top + np.log(np.exp(logit - top[:, None]).sum(axis=1))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, a, b, output.T.copy(), bias, totals))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, a, b, output.T.copy(), bias, totals))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, a, b, output, bias, totals = shared.value
-        memory = _tokens(frequent)
+        vocabulary, a, b, output, bias, totals = shared.value
+        memory = vocabulary.memory
         for batch in batches:
             sizes, sums = [], []
             for text in binary_values(batch.column(1)):
-                t = tokens(text, memory)
-                total = 0.0
+                words = text.split()
+                placed = np.fromiter(memory.of(words), [("token", np.int64), ("share", np.float64)], len(words))
+                t = np.pad(placed["token"], 1)
+                total = float(placed["share"].sum())
                 for i in range(0, len(t) - 2, POSITIONS_AT_ONCE):
                     part = t[i:i + POSITIONS_AT_ONCE + 2]
                     left, middle, right = part[:-2], part[1:-1], part[2:]

@@ -5,7 +5,8 @@ Cauchy-Schwarz inequality the inner product of two segments of length L is at
 most L * (mean * mean + deviation * deviation), which also bounds their distance
 from below.  Few long segments give a cheap bound, more and shorter ones a
 closer one.  Each query drops every vector whose bound is under the k-th best
-product found so far, level by level, and the rest are computed exactly.
+product found so far, level by level, and the rest are computed exactly.  Where
+the first bounds leave much of a block, one matrix product gives what is left.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 LEVELS = (4, 16)
 BLOCK_ROWS, QUERY_ROWS, CHUNK_QUERIES = 4096, 1024, 64
 ROWS_PER_SLOT = 65_536
+#: From this share of remaining pairs on, a matrix product of all is faster than closer bounds and single products.
+DENSE = 0.1
 
 BLOCK = "ids binary, vectors binary, width int"
 
@@ -68,11 +71,18 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         exact = np.einsum("qd,qsd->qs", queries[q], vectors[seeds])
         exact[np.take_along_axis(own, seeds, 1)] = -np.inf
         least = exact.min(axis=1) if len(ids) > k else np.full(len(exact), -np.inf)
-        at, row = np.nonzero((bound + slack[:, None] >= least[:, None]) & ~own)
-        for of_query, of_vector in levels[1:]:
-            closer = np.einsum("nd,nd->n", of_query[q][at], of_vector[row]) + slack[at] >= least[at]
-            at, row = at[closer], row[closer]
-        product = np.einsum("nd,nd->n", queries[q][at], vectors[row])
+        left = (bound + slack[:, None] >= least[:, None]) & ~own
+        if left.mean() > DENSE:
+            products = np.where(left, queries[q] @ vectors.T, -np.inf)
+            last = min(k, len(ids)) - 1
+            at, row = np.nonzero((products >= -np.partition(-products, last, axis=1)[:, last, None]) & left)
+            product = products[at, row]
+        else:
+            at, row = np.nonzero(left)
+            for of_query, of_vector in levels[1:]:
+                closer = np.einsum("nd,nd->n", of_query[q][at], of_vector[row]) + slack[at] >= least[at]
+                at, row = at[closer], row[closer]
+            product = np.einsum("nd,nd->n", queries[q][at], vectors[row])
         order = np.lexsort((ids[row], -product, at))
         at, row, product = at[order], row[order], product[order]
         place = np.arange(len(at)) - np.searchsorted(at, at)
@@ -87,8 +97,13 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     Both tables hold (id, array of whole numbers as double); a query does not
     find vectors of its own id, and vectors of another length don't match.  Rows
     without an id, and vectors that are null or hold null or non-finite values,
-    take no part.  Ties go to smaller ids.
+    take no part.  Ties go to smaller ids.  Rows of ``queries`` with the same id
+    are one query, by the smallest of their usable vectors; repeated rows of
+    ``vectors`` are found one by one.
     """
+    name, vector = queries.columns
+    usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    queries = queries.where(usable).groupBy(name).agg(F.min(vector).alias(vector))
     spark = vectors.sparkSession
     slots = max(2 * spark.sparkContext.defaultParallelism, vectors.count() // ROWS_PER_SLOT)
     blocks = packed(vectors, BLOCK_ROWS).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))

@@ -63,3 +63,33 @@ def test_training_uses_every_window_by_its_count():
             assert len(rows) >= pseudo_likelihood.LEAST_STEPS * pseudo_likelihood.BATCH
             np.add.at(used, rows, weights)
         assert np.allclose(used / counts, used[0] / counts[0], rtol=1e-4)
+
+
+def test_every_word_of_a_token_has_its_share(spark, tmp_path):
+    # Made-up words with few endings, so that many share a token.
+    rng = random.Random(8)
+    words = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{i}{e}" for i in range(400) for e in ("ing", "ers")]
+    found = [w for i, w in enumerate(words) for _ in range(1 + 2000 // (i + 1))]
+    rng.shuffle(found)
+    docs = spark.createDataFrame([(i, " ".join(found[i::50])) for i in range(50)], "doc_id long, text string")
+    vocabulary = pseudo_likelihood.learn_vocabulary(pseudo_likelihood.count_words(docs, str(tmp_path / "words")))
+    assert len(vocabulary.frequent) == pseudo_likelihood.FREQUENT
+    sums = {}
+    for word in {*words} - {w.decode() for w in vocabulary.frequent}:
+        token, share = vocabulary.place(word.encode())
+        assert share < 0
+        sums[token] = sums.get(token, 0) + np.exp(share)
+    # What is missing from 1 is left for words that the corpus lacks.
+    assert all(0.9 < total < 1 for total in sums.values())
+    usual, unknown = (vocabulary.place(w)[1] for w in (words[300].encode(), b"qqqing"))
+    assert usual > unknown
+
+
+def test_all_passages_of_a_long_document_train(spark):
+    # Made-up documents whose only sign of quality is one passage in a long text.
+    plain, sign = "some plain words here. " * 18, "### $$$ ### %%% " * 26
+    rows = [(i, plain * (i % 60) + (sign if i % 2 else plain) + plain * (59 - i % 60)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, quality int")
+    scored = attention_quality.score_quality(docs, attention_quality.learn_quality(docs, labels)).where("held_out").collect()
+    assert np.mean([r.predicted == 1 - r.doc_id % 2 for r in scored]) > 0.95
