@@ -15,13 +15,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hazardscope.plans import appeal_jobs, event_jobs, impact_jobs, landing_jobs, ranking_jobs
+from hazardscope.plans import appeal_jobs, event_jobs, impact_jobs, landing_jobs, linked_jobs, ranking_jobs
 from hazardscope.session import ensure_utc
 
 JOBS = {
     "dimensions": ranking_jobs.run_dimension_tables,
     "impacts": impact_jobs.run_impact_return_periods,
     "rankings": ranking_jobs.run_rankings,
+    "linked_tables": linked_jobs.run_linked_tables,
     "flattened": impact_jobs.run_flatten_impact_properties,
     "quarantine": impact_jobs.run_impact_quarantine,
     "episodes": event_jobs.run_regional_episodes,
