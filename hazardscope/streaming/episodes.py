@@ -1,148 +1,67 @@
-"""Regional episodes kept current batch by batch, recomputing only what a batch can change.
-
-Episodes of one (region, hazard) are disjoint time spans separated by gaps of
-seven days or more.  A new report can only change the episodes whose span it
-falls within seven days of (it joins, extends or bridges them); every other
-episode keeps its members.  So a batch:
-
-1. finds the affected episodes: those with a new report strictly within
-   seven days of their span (an equi-join on (key, week bucket) plus an exact
-   filter, so no report-episode pairs are formed beyond one bucket);
-2. re-sessionizes only the rows of the affected episodes plus the new rows;
-3. renumbers the episodes of the touched keys by start time (an ordered scan,
-   so a hot key is split over many tasks).
-
-Stored rows are partitioned by a 30-day time bucket, so reading the rows of
-the affected episodes prunes to the buckets they span.  State is written per
-batch with a commit marker, as in ``SummaryTable``.
+"""Regional episodes kept current batch by batch.
+
+An episode ends where nothing is reported for seven days or more, so reports of
+one region, hazard and week (counted from 1970 on) always belong together.  The
+state holds one row per such week: its first and last report, latest end,
+countries and members.  These rows merge in any order, and a report that arrives
+late counts as if it had come in time, also where it bridges two episodes.
+
+Episodes are chains of weeks.  They are found when the table is read, from the
+weeks' first and last reports, of which a region and hazard have few however many
+reports there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from hazardscope.operators import events as V
-from hazardscope.operators.ordered import MICROS_PER_DAY, ordered_scan
+from hazardscope.operators.ordered import MICROS_PER_DAY
+from hazardscope.streaming.summary import SummaryTable
 
 KEYS = ["region", "hazard"]
 GAP = V.EPISODE_GAP_DAYS * MICROS_PER_DAY
-WEEK = 7 * MICROS_PER_DAY
-STORE_BUCKET = 30 * MICROS_PER_DAY
 
-ROW_COLUMNS = ["region", "hazard", "id", "fetched_at", "event_time", "end_time", "country_codes"]
 
+def _joined(lists: str) -> Column:
+    return F.flatten(F.collect_list(lists))
+
+
+def _week_reports(rows: DataFrame, keys: list[str]) -> DataFrame:
+    codes = F.array_distinct(F.flatten(F.collect_set(F.coalesce("country_codes", F.array().cast("array<string>")))))
+    return rows.withColumn("week", F.floor(F.unix_micros("event_time") / GAP)).groupBy(*keys).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.max("end_time").alias("end"),
+        codes.alias("codes"), F.collect_list(F.struct("event_time", "id")).alias("members"))
+
+
+def _merged_weeks(weeks: DataFrame, keys: list[str]) -> DataFrame:
+    return weeks.groupBy(*keys).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("end").alias("end"),
+        F.array_distinct(_joined("codes")).alias("codes"), _joined("members").alias("members"))
 
-def _micros(c: str) -> F.Column:
-    return F.unix_micros(F.col(c))
 
+def _episodes(weeks: DataFrame) -> DataFrame:
+    """One row per episode, numbered from 0 by time within its region and hazard."""
+    by_time = Window.partitionBy(*KEYS).orderBy("week")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    numbers = (weeks.select(*KEYS, "week", "first", "last").withColumn("starts", F.coalesce((pause >= GAP).cast("long"), F.lit(0)))
+               .select(*KEYS, "week", F.sum("starts").over(by_time).alias("event_group")))
+    return weeks.join(numbers, [*KEYS, "week"]).groupBy(*KEYS, "event_group").agg(
+        F.min("first").alias("start_datetime"), F.max("end").alias("end_datetime"),
+        F.array_sort(F.array_compact(F.array_distinct(_joined("codes")))).alias("country_codes"),
+        F.transform(F.array_sort(_joined("members")), lambda m: m["id"]).alias("id_list"),
+        F.sum(F.size("members")).alias("sub_event_count"))
 
-def _same_key(left: DataFrame, right: DataFrame, keys=KEYS) -> F.Column:
-    cond = None
-    for k in keys:
-        part = left[k] == right[k]
-        cond = part if cond is None else cond & part
-    return cond
 
+class EpisodeTable(SummaryTable):
+    """Episodes of all reports so far; ``prepare`` turns a batch into rows of region, hazard, id, times and countries."""
 
-class EpisodeTable:
     def __init__(self, spark: SparkSession, root: str, prepare: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root, [*KEYS, "week"], _week_reports, _merged_weeks, _episodes)
         self.prepare = prepare
-        self._committed = None
-
-    def refresh(self) -> None:
-        self._committed = None
-
-    def committed(self) -> list[str]:
-        if self._committed is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/commits").select("batch").collect()
-                self._committed = sorted({r["batch"] for r in rows})
-            except AnalysisException:
-                self._committed = []
-        return self._committed
-
-    def _episodes(self) -> DataFrame | None:
-        for name in reversed(self.committed()):
-            try:
-                return self.spark.read.parquet(f"{self.root}/episodes/batch={name}")
-            except AnalysisException:
-                continue
-        return None
-
-    def result(self) -> DataFrame | None:
-        eps = self._episodes()
-        return None if eps is None else eps.drop("last_time")
-
-    def _stored_rows(self, names: list[str]) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch").isin(names)).drop("batch")
 
     def apply(self, batch: DataFrame, name: str) -> bool:
-        done = self.committed()
-        if name in done:
-            return False
-        fresh_rows = self.prepare(batch).select(*ROW_COLUMNS).withColumn(
-            "tb", F.floor(_micros("event_time") / STORE_BUCKET))
-        (fresh_rows.write.mode("overwrite").partitionBy("tb")
-         .parquet(f"{self.root}/rows/batch={name}"))
-        try:
-            fresh = self.spark.read.parquet(f"{self.root}/rows/batch={name}")
-        except AnalysisException:
-            fresh = None
-        previous = self._episodes()
-        if fresh is None:
-            episodes = previous
-        elif previous is None:
-            episodes = self._renumber(self._summarise(fresh.drop("tb")))
-        else:
-            episodes = self._merge(previous, fresh, done)
-        if episodes is not None:
-            episodes.write.mode("overwrite").parquet(f"{self.root}/episodes/batch={name}")
-        self.spark.createDataFrame([(name,)], "batch string").write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch={name}")
-        self._committed = sorted(done + [name])
-        return True
-
-    @staticmethod
-    def _summarise(rows: DataFrame) -> DataFrame:
-        """Episodes of ``rows`` with a local numbering and their last event time."""
-        sessions = V.sessionize(rows, KEYS)
-        last = sessions.groupBy(*KEYS, "event_group").agg(F.max("event_time").alias("last_time"))
-        return V.episode_summary(sessions, KEYS).join(last, [*KEYS, "event_group"])
-
-    @staticmethod
-    def _renumber(episodes: DataFrame) -> DataFrame:
-        """event_group = position of the episode by start time within its key, from 0."""
-        ranked = ordered_scan(episodes.drop("event_group"), KEYS, [F.col("start_datetime").asc()])
-        return ranked.withColumn("event_group", (F.col("_pos") - 1).cast("long")).drop("_pos").select(
-            *KEYS, "event_group", "start_datetime", "end_datetime", "country_codes", "id_list",
-            "sub_event_count", "last_time")
-
-    def _merge(self, previous: DataFrame, fresh: DataFrame, done: list[str]) -> DataFrame:
-        eps = previous.select(*KEYS, "event_group", "start_datetime", "last_time")
-        # Episodes with a new report strictly within seven days of their span.
-        reach = eps.withColumn("_b", F.explode(F.sequence(
-            F.floor((_micros("start_datetime") - GAP) / WEEK), F.floor((_micros("last_time") + GAP) / WEEK))))
-        hits = fresh.select(*KEYS, "event_time").withColumn("_b", F.floor(_micros("event_time") / WEEK))
-        near = reach.join(hits, [*KEYS, "_b"]).where(
-            (_micros("event_time") > _micros("start_datetime") - GAP)
-            & (_micros("event_time") < _micros("last_time") + GAP))
-        affected = near.select(*KEYS, "event_group", "start_datetime", "last_time").distinct()
-        # Stored rows of the affected episodes (their spans hold exactly their members).
-        spans = affected.withColumn("tb", F.explode(F.sequence(
-            F.floor(_micros("start_datetime") / STORE_BUCKET), F.floor(_micros("last_time") / STORE_BUCKET))))
-        stored = self._stored_rows(done)
-        members = stored.join(spans, _same_key(stored, spans, [*KEYS, "tb"])).where(
-            (F.col("event_time") >= F.col("start_datetime")) & (F.col("event_time") <= F.col("last_time")))
-        old_rows = members.select(*[stored[c] for c in ROW_COLUMNS])
-        redo = self._summarise(old_rows.unionByName(fresh.drop("tb")))
-        kept = previous.join(affected.select(*KEYS, "event_group"), [*KEYS, "event_group"], "left_anti")
-        touched = fresh.select(*KEYS).distinct()
-        untouched_keys = kept.join(touched, KEYS, "left_anti")
-        to_number = kept.join(touched, KEYS, "left_semi").unionByName(redo.select(*kept.columns))
-        return untouched_keys.unionByName(self._renumber(to_number))
+        return super().apply(self.prepare(batch), name)

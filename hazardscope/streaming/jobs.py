@@ -21,6 +21,7 @@ from hazardscope.operators import estimates as E
 from hazardscope.operators import events as V
 from hazardscope.operators import impacts as I
 from hazardscope.operators import upserts as U
+from hazardscope.session import job_folder
 from hazardscope.sources import page_table as P
 from hazardscope.streaming.episodes import EpisodeTable
 from hazardscope.streaming.summary import SummaryTable
@@ -46,9 +47,18 @@ def return_period_table(spark: SparkSession, root: str, taxonomy: DataFrame) ->
 
 
 def episode_table(spark: SparkSession, root: str, labels: DataFrame) -> EpisodeTable:
-    """Regional episodes; a batch recomputes only the episodes its reports can change."""
+    """Regional episodes from the reports of each region, hazard and week.
+
+    Each batch's decoded reports are stored before they are filtered: the filters
+    on regions and times would otherwise move to the landed text and decode it
+    again for every column that they use.
+    """
     def prepare(items: DataFrame) -> DataFrame:
-        labelled = V.label_events(V.decode_events(items), labels)
+        stored = job_folder(spark, "decoded-reports")
+        decoded = V.decode_events(items).select("id", "fetched_at", "datetime", "start_datetime", "end_datetime",
+                                                "country_codes", "hazard_codes")
+        decoded.write.parquet(stored)
+        labelled = V.label_events(spark.read.schema(decoded.schema).parquet(stored), labels)
         rows = V.with_event_times(V.region_split(labelled)).where(F.col("event_time").isNotNull())
         return rows.select("region", "hazard", "id", "fetched_at", "event_time", "end_time", "country_codes")
 
