@@ -9,7 +9,9 @@ the longest chain rather than its length.  Labels start as node ids and are
 always ids of the same component, so a component ends up labelled with its
 smallest id.  Every round is three joins and two partially aggregated
 group-bys; the labels are checkpointed each round so lineage stays short and
-a lost executor only repeats the current round.
+a lost executor only repeats the current round.  Both sides of the joins grow
+with the graph, and labels compress so well that they look small enough to
+broadcast when they are not, so the joins always shuffle.
 """
 
 from __future__ import annotations
@@ -29,18 +31,18 @@ def connected_components(spark: SparkSession, nodes: DataFrame, members: DataFra
     links = members.select("id", "run").distinct().checkpoint()
     # Only linked nodes take part in the rounds; every other node is its own cluster.
     labels = links.select("id").distinct().withColumn("cluster_id", F.col("id")).checkpoint()
-    alone = (nodes.select("id").distinct().join(links.select("id"), "id", "left_anti")
+    alone = (nodes.select("id").distinct().join(links.select("id").hint("merge"), "id", "left_anti")
              .withColumn("cluster_id", F.col("id")))
     for _ in range(max_rounds):
-        run_label = links.join(labels, "id").groupBy("run").agg(F.min("cluster_id").alias("_rl"))
-        node_label = links.join(run_label, "run").groupBy("id").agg(F.min("_rl").alias("_nl"))
-        stepped = (labels.join(node_label, "id", "left")
+        run_label = links.join(labels.hint("merge"), "id").groupBy("run").agg(F.min("cluster_id").alias("_rl"))
+        node_label = links.join(run_label.hint("merge"), "run").groupBy("id").agg(F.min("_rl").alias("_nl"))
+        stepped = (labels.join(node_label.hint("merge"), "id", "left")
                    .select("id", F.least("cluster_id", F.coalesce("_nl", "cluster_id")).alias("cluster_id")))
         hop = stepped.select(F.col("id").alias("_hid"), F.col("cluster_id").alias("_hop"))
-        updated = (stepped.join(hop, stepped["cluster_id"] == hop["_hid"], "left")
+        updated = (stepped.join(hop.hint("merge"), stepped["cluster_id"] == hop["_hid"], "left")
                    .select("id", F.least("cluster_id", F.coalesce("_hop", "cluster_id")).alias("cluster_id"))
                    .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "id")
+        changed = (updated.alias("n").join(labels.alias("o").hint("merge"), "id")
                    .where(F.col("n.cluster_id") != F.col("o.cluster_id")).limit(1).count())
         labels = updated
         if changed == 0:
