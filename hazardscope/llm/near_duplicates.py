@@ -17,7 +17,8 @@ per class goes on:
    common.  So sets whose region falls into several components are compared once
    more by their rarest shingles: of two similar sets, each has one of those that
    they share among its few rarest.  Where even such a shingle is in many sets,
-   these differ in nothing rare, and the smallest one stands for the others.
+   these are first compared with the smallest one, which links most of them, and
+   then each with all those that are still in another component.
 
 A region that holds many sets is spread over tasks by the sorted order.
 """
@@ -44,7 +45,7 @@ NEIGHBOURS = 2
 #: How rarely a similar enough pair may share no region, or agree in too few MinHash values to be compared in full.
 MISSED = 1 / 30_000
 HASHES_AT_ONCE = 4096
-#: Sets with one shingle in common that are compared with each other; in larger groups, with the smallest one.
+#: Sets with one shingle in common that are compared with each other at once; in larger groups, with the smallest one first.
 RARE = 32
 
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -260,6 +261,33 @@ def _rare_pairs(docs: DataFrame, classes: DataFrame, crowded: DataFrame, groups:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _parted_pairs(rare: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets that share a rare shingle with many others and are still in different components.
+
+    Every such pair has a set outside the shingle's largest component, so only
+    these sets are joined with the others.  Shingles of the same sets count once.
+    """
+    least = least_agreement(percent)
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4").reshape(-1, TREES * DEPTH) for i in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least, pa.bool_()))
+
+    many = rare.where(F.col("n") > RARE).select("shingle", "key", "size").join(
+        groups.withColumnRenamed("id", "key"), "key", "left").withColumn("cluster", F.coalesce("cluster_id", "key"))
+    parts = many.groupBy("shingle", "cluster").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("sets"))
+    parted = (parts.groupBy("shingle").agg(F.max(F.struct("n", "cluster")).alias("largest"), F.sum("n").alias("n"),
+                                           F.bit_xor("sets").alias("sets"), F.count(F.lit(1)).alias("clusters"))
+              .where("clusters > 1").dropDuplicates(["n", "sets"]).select("shingle", F.col("largest.cluster").alias("largest")))
+    many = many.join(parted, "shingle").join(classes.select("key", "values"), "key")
+    outside = many.where("cluster != largest").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("key", "size", "cluster", "values")))
+    like = F.least("size", "a_size") * 100 >= F.greatest("size", "a_size") * percent
+    pairs = outside.join(many, "shingle").where(like & (F.col("cluster") != F.col("a_cluster")))
+    return pairs.select(F.least("a_key", "key").alias("a"), F.greatest("a_key", "key").alias("b"), "a_values", "values").mapInArrow(
+        alike, "a long, b long").distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("b").alias("run"))
     return connected_components(links.sparkSession, ends.select("id"), ends)
@@ -306,7 +334,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         _confirmed(docs, classes, spark.read.parquet(f"{folder}/more-pairs"), percent).write.parquet(f"{folder}/more-links")
         more = spark.read.parquet(f"{folder}/more-links")
         if not more.isEmpty():
-            groups = _components(links.union(more))
+            links = links.union(more)
+            groups = _components(links)
+        _parted_pairs(spark.read.parquet(f"{folder}/rare"), classes, groups, percent).write.parquet(f"{folder}/parted-pairs")
+        parted = spark.read.parquet(f"{folder}/parted-pairs")
+        if not parted.isEmpty():
+            _confirmed(docs, classes, parted, percent).write.parquet(f"{folder}/parted-links")
+            groups = _components(links.union(spark.read.parquet(f"{folder}/parted-links")))
 
     ids = classes.select(F.col("key").alias("id"), "first_id").join(groups, "id")
     smallest = ids.groupBy("cluster_id").agg(F.min("first_id").alias("smallest"))
