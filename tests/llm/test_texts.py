@@ -303,3 +303,18 @@ def test_pipeline_stages_carry_columns_whose_names_clash(spark):
     encoded = corpus_pipeline.encode(spark, docs, "").collect()
     assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in encoded} == {
         i: ids_of(t)[1] for i, t in enumerate(texts)}
+
+
+def test_near_copies_in_a_large_group_are_compared_beyond_its_smallest_set(spark):
+    from hazardscope.llm import near_duplicates as N
+
+    # Made-up sets: all hold shingle 7; 100 and 101 are near copies, the others resemble nothing.
+    rng = np.random.default_rng(5)
+    sets = {key: np.unique(rng.integers(0, 1 << 62, 200, dtype=np.uint64)) for key in range(1, 60)}
+    sets[100] = np.unique(rng.integers(0, 1 << 62, 200, dtype=np.uint64))
+    sets[101] = sets[100][:195]
+    classes = spark.createDataFrame([(k, bytearray(N.minhashes(v).tobytes())) for k, v in sets.items()], "key long, values binary")
+    rare = spark.createDataFrame([(k, len(v), 7, len(sets), k) for k, v in sets.items()],
+                                 "key long, size long, shingle long, n long, cluster long")
+    groups = spark.createDataFrame([(k, 1) for k in range(1, 30)], "id long, cluster_id long")
+    assert [tuple(r) for r in N._parted_pairs(rare, classes, groups, 85).collect()] == [(100, 101)]
