@@ -20,22 +20,32 @@ from hazardscope.streaming import jobs as S
 from hazardscope.streaming.silences import SilenceWatch
 
 
-def _two_waves(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame]:
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+#: Files that a wave lands as and files per micro-batch, for every so many rows of the table.
+ROWS, FILES, BATCH_FILES = 2_000_000, 16, 4
+
+
+def _two_waves(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame, int]:
+    """The earlier and the later rows, and how many times ``ROWS`` there are.
+
+    Larger tables land as more files, not larger ones, and as many more go into
+    a micro-batch: no task takes a growing share, and the state is rewritten as often.
+    """
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    size = n // ROWS + 1
     if lo is None:
-        return df, df.limit(0)
+        return df, df.limit(0), size
     middle = lo + (hi - lo) / 2
-    return df.where(F.col(order_col) <= F.lit(middle)), df.where(F.col(order_col) > F.lit(middle))
+    return df.where(F.col(order_col) <= F.lit(middle)), df.where(F.col(order_col) > F.lit(middle)), size
 
 
 def _stream_in_waves(spark: SparkSession, name: str, source: DataFrame, schema, table_factory,
                      order_col: str = "fetched_at") -> DataFrame:
     work = job_folder(spark, name)
     table = table_factory(f"{work}/table")
-    first, second = _two_waves(source, order_col)
+    first, second, size = _two_waves(source, order_col)
     for wave in (first, second):
-        S.stage_files(wave, f"{work}/landing", order_col)
-        S.run_stream(spark, f"{work}/landing", schema, table, f"{work}/checkpoint")
+        S.stage_files(wave, f"{work}/landing", order_col, FILES * size)
+        S.run_stream(spark, f"{work}/landing", schema, table, f"{work}/checkpoint", BATCH_FILES * size)
     result = table.result()
     if result is None:
         raise RuntimeError(f"{name}: no batch was applied")

@@ -172,10 +172,10 @@ def page_item_table(spark: SparkSession, root: str) -> SummaryTable:
 
 
 def stage_files(df: DataFrame, path: str, order_col: str = "fetched_at", files: int = 16) -> str:
-    """Write ``df`` as up to ``files`` files grouped by month of ``order_col``,
-    to serve as the landed files a stream picks up."""
-    month = F.date_format(order_col, "yyyy-MM")
-    df.repartition(files, month).write.mode("append").parquet(path)
+    """Write ``df`` as up to ``files`` files of about equal size, each a stretch of
+    ``order_col``, to serve as the landed files a stream picks up."""
+    # Many rows can share one instant; the first column, the record's id, parts them.
+    df.repartitionByRange(files, order_col, df.columns[0]).write.mode("append").parquet(path)
     return path
 
 
