@@ -116,3 +116,14 @@ def test_stream_survives_a_crash_between_state_and_commit(spark, odd, tmp_path):
     S.run_stream(spark, str(tmp_path / "landing"), SCHEMAS["impact_items"], table, checkpoint)
     expected = IJ.impact_return_periods(spark, odd)
     assert rows(table.result(), expected.columns) == rows(expected)
+
+
+def test_landed_files_are_of_even_size_within_one_month(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hazardscope.streaming import jobs as S
+
+    day = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 3)
+    path = S.stage_files(spark.range(8000).withColumn("fetched_at", day), str(tmp_path / "landing"), files=8)
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
