@@ -127,3 +127,11 @@ def test_landed_files_are_of_even_size_within_one_month(spark, tmp_path):
     path = S.stage_files(spark.range(8000).withColumn("fetched_at", day), str(tmp_path / "landing"), files=8)
     sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+def test_larger_tables_land_as_more_files(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(100).withColumn("fetched_at", F.timestamp_seconds("id"))
+    monkeypatch.setattr(SJ, "ROWS", 30)
+    assert SJ._two_waves(rows, "fetched_at")[2] == 4
