@@ -127,10 +127,11 @@ def streaming_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     watch = SilenceWatch(spark, f"{work}/table")
     names = ("impact_items", "event_items")
     waves = {name: _two_waves(getattr(t, name), "fetched_at") for name in names}
+    size = max(waves[name][2] for name in names)
     for wave in range(2):
         for name in names:
-            S.stage_files(waves[name][wave], f"{work}/landing/{name}")
-        watch.run({f"{work}/landing/{name}": SCHEMAS[name] for name in names}, f"{work}/checkpoint")
+            S.stage_files(waves[name][wave], f"{work}/landing/{name}", files=FILES * size)
+        watch.run({f"{work}/landing/{name}": SCHEMAS[name] for name in names}, f"{work}/checkpoint", BATCH_FILES * size)
     return watch.weeks.result() or watch.weeks.empty_result(t.impact_items)
 
 
