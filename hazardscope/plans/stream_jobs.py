@@ -114,8 +114,9 @@ def streaming_event_appeals(spark: SparkSession, folder: str) -> DataFrame:
     waves = {name: _two_waves(getattr(t, name), order) for name, _, order in sides}
     for wave in range(2):
         for name, table, order in sides:
-            S.stage_files(waves[name][wave], f"{work}/landing/{name}", order)
-            S.run_stream(spark, f"{work}/landing/{name}", SCHEMAS[name], table, f"{work}/checkpoint/{name}")
+            size = waves[name][2]
+            S.stage_files(waves[name][wave], f"{work}/landing/{name}", order, FILES * size)
+            S.run_stream(spark, f"{work}/landing/{name}", SCHEMAS[name], table, f"{work}/checkpoint/{name}", BATCH_FILES * size)
     known, answers = (table.result() or table.empty_result(getattr(t, name)) for name, table, _ in sides)
     return appeals_after_events(known.where(~F.col("decode_error")), answers)
 
