@@ -141,9 +141,10 @@ def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_a
     """Apply impact items one fetch day (UTC) at a time, oldest first, to the
     return-period table under ``root``; resumes after the last committed day.
 
-    Every day gets its own committed state.  Up to ``days_per_job`` days are
-    computed by one Spark job (see ``SummaryTable.apply_group``); ``stop_after``
-    ends the run after that many days, as a stop would.
+    Every day gets its own committed state.  The items are read once, and up to
+    ``days_per_job`` days are committed by one Spark job (see
+    ``SummaryTable.apply_group``); ``stop_after`` ends the run after that many
+    days, as a stop would.
     """
     t = Tables(spark, folder)
     items = t.impact_items.withColumn("_day", utc_date("fetched_at"))
@@ -152,16 +153,11 @@ def run_daily_return_periods(spark: SparkSession, folder: str, root: str, stop_a
     pending = [d for d in days if f"d{d.isoformat()}" not in set(table.committed())]
     if stop_after is not None:
         pending = pending[:stop_after]
-    applied = []
-    for start in range(0, len(pending), days_per_job):
-        group = pending[start:start + days_per_job]
-        names = [f"d{d.isoformat()}" for d in group]
-        lo = F.lit(group[0].isoformat()).cast("date")
-        hi = F.lit(group[-1].isoformat()).cast("date")
-        rows = (items.where((F.col("_day") >= lo) & (F.col("_day") <= hi))
-                .withColumn("_batch_name", F.concat(F.lit("d"), F.col("_day").cast("string"))).drop("_day"))
-        applied += table.apply_group(rows, "_batch_name", names)
-    return applied
+    if not pending:
+        return []
+    rows = (items.where(F.col("_day").between(F.lit(pending[0]), F.lit(pending[-1])))
+            .withColumn("_batch_name", F.concat(F.lit("d"), F.col("_day").cast("string"))).drop("_day"))
+    return table.apply_group(rows, "_batch_name", [f"d{d.isoformat()}" for d in pending], at_once=days_per_job)
 
 
 def resume_return_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hazardscope.session import job_folder
+
 BATCH = "batch"
 
 
@@ -82,18 +84,36 @@ class SummaryTable:
         """Apply one batch under ``name``; False when it was already committed."""
         return bool(self.apply_group(batch.withColumn("_batch_name", F.lit(name)), "_batch_name", [name]))
 
-    def apply_group(self, rows: DataFrame, name_col: str, names: list[str]) -> list[str]:
+    def apply_group(self, rows: DataFrame, name_col: str, names: list[str], at_once: int | None = None) -> list[str]:
         """Apply the batches ``names`` (in this order) whose rows carry their
-        batch name in ``name_col``; returns the names applied now."""
+        batch name in ``name_col``; returns the names applied now.
+
+        With ``at_once``, so many batches are committed at a time.  The rows are
+        still read once: their summaries are stored and each commit takes its own.
+        """
         done = set(self.committed())
         todo = [n for n in names if n not in done]
         if not todo:
             return []
-        last = len(todo) - 1
-        order = F.array(*[F.lit(n) for n in todo])
-        index = (F.array_position(order, F.col(name_col)) - 1).cast("int")
+        index = (F.array_position(F.array(*[F.lit(n) for n in todo]), F.col(name_col)) - 1).cast("int")
         rows = rows.withColumn("_i", index).where(F.col("_i") >= 0).drop(name_col)
         parts = self.summarize(rows, self.keys + ["_i"])
+        if at_once is None or len(todo) <= at_once:
+            self._commit(parts, todo)
+            return todo
+        stored = job_folder(self.spark, "batch-summaries")
+        parts.repartitionByRange("_i", *self.keys).write.parquet(stored)
+        parts = self.spark.read.schema(parts.schema).parquet(stored)
+        for start in range(0, len(todo), at_once):
+            group = todo[start:start + at_once]
+            own = parts.where(F.col("_i").between(start, start + len(group) - 1))
+            self._commit(own.withColumn("_i", F.col("_i") - start), group)
+        return todo
+
+    def _commit(self, parts: DataFrame, todo: list[str]) -> None:
+        """Merge the summaries of the batches ``todo``, numbered by ``_i``, and write the state after each."""
+        last = len(todo) - 1
+        order = F.array(*[F.lit(n) for n in todo])
         spread = parts.withColumn("_t", F.explode(F.sequence(F.col("_i"), F.lit(last)))).drop("_i")
         previous = self.state()
         if previous is not None:
@@ -103,8 +123,7 @@ class SummaryTable:
         self._write_batches(named, f"{self.root}/state")
         marks = self.spark.createDataFrame([(n, True) for n in todo], f"{BATCH} string, ok boolean")
         self._write_batches(marks, f"{self.root}/commits")
-        self._committed = sorted(done | set(todo))
-        return todo
+        self._committed = sorted({*self.committed(), *todo})
 
     @staticmethod
     def _write_batches(df: DataFrame, path: str) -> None:

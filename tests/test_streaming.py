@@ -135,3 +135,25 @@ def test_larger_tables_land_as_more_files(spark, monkeypatch):
     rows = spark.range(100).withColumn("fetched_at", F.timestamp_seconds("id"))
     monkeypatch.setattr(SJ, "ROWS", 30)
     assert SJ._two_waves(rows, "fetched_at")[2] == 4
+
+
+def test_batches_committed_in_groups_read_their_rows_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hazardscope.streaming.summary import SummaryTable
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    add = lambda rows, keys: rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+    table = SummaryTable(spark, str(tmp_path / "sums"), ["k"], add, add, lambda state: state)
+    rows = spark.createDataFrame([(i % 2, 1, f"b{i // 4}") for i in range(20)], "k long, n long, name string")
+    names = [f"b{i}" for i in range(5)]
+    assert table.apply_group(rows.mapInArrow(counted, rows.schema), "name", names, at_once=2) == names
+    assert seen.value == 20
+    assert [sorted(map(tuple, table.state(before=n).collect())) for n in names[1:]] == [[(0, 2 * i), (1, 2 * i)] for i in range(1, 5)]
+    assert sorted(map(tuple, table.state().collect())) == [(0, 10), (1, 10)]
