@@ -16,9 +16,11 @@ per class goes on:
 4. A crowd of sets that all share a long passage can hide pairs that have more in
    common.  So sets whose region falls into several components are compared once
    more by their rarest shingles: of two similar sets, each has one of those that
-   they share among its few rarest.  Where even such a shingle is in many sets,
-   these are first compared with the smallest one, which links most of them, and
-   then each with all those that are still in another component.
+   they share among its few rarest.
+5. Where even such a shingle is in many sets, these are mostly copies of one text,
+   and pairs of them would grow with the square of their number.  They are told
+   apart by what each lacks and adds compared with one set of the crowd: a set that
+   is far from it can only resemble those that differ from it in the same way.
 
 A region that holds many sets is spread over tasks by the sorted order.
 """
@@ -45,8 +47,10 @@ NEIGHBOURS = 2
 #: How rarely a similar enough pair may share no region, or agree in too few MinHash values to be compared in full.
 MISSED = 1 / 30_000
 HASHES_AT_ONCE = 4096
-#: Sets with one shingle in common that are compared with each other at once; in larger groups, with the smallest one first.
+#: Sets with one shingle in common that are compared with each other at once; larger groups, by their differences from one set.
 RARE = 32
+#: Members of a crowd for every copy of the set that they are compared with.
+MEMBERS = 1000
 
 MULTIPLIERS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -222,12 +226,12 @@ def _crowded(forest: DataFrame, groups: DataFrame) -> DataFrame:
     return forest.join(regions, "region", "left_semi").select("key").distinct()
 
 
-def _rare_pairs(docs: DataFrame, classes: DataFrame, crowded: DataFrame, groups: DataFrame, percent: int,
-                folder: str) -> DataFrame:
-    """(a, b): sets of different components that share one of their rarest shingles.
+def _rare_pairs(sets: DataFrame, groups: DataFrame, percent: int, folder: str) -> DataFrame:
+    """(a, b): sets of different components that share one of their rarest shingles with few others.
 
     Two sets that have ``percent`` % of their union in common share at least that
     part of each, so they can't differ in all of the rarest shingles beyond it.
+    ``rare`` in ``folder`` gets the rarest shingles of every set.
     """
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,60 +241,88 @@ def _rare_pairs(docs: DataFrame, classes: DataFrame, crowded: DataFrame, groups:
                     [pa.array(np.full(len(found), key)), pa.array(np.full(len(found), len(found))), pa.array(found)],
                     names=["key", "size", "shingle"])
 
-    rows = _full_sets(docs, classes, crowded).mapInArrow(told, "key long, size long, shingle long")
+    rows = sets.select("key", "found").mapInArrow(told, "key long, size long, shingle long")
     spread = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Shingles of a single set come first by rarity; they match nothing but take up places.
-    rows = rows.join(spread, "shingle")
-    by_rarity = Window.partitionBy("key").orderBy("n", "shingle")
-    shared = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    place = F.col("size") - shared + F.row_number().over(by_rarity)
-    reach = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    (rows.withColumn("place", place).where(F.col("place") <= reach).drop("place").join(
-        groups.withColumnRenamed("id", "key"), "key", "left").select(
-            "key", "size", "shingle", "n", F.coalesce("cluster_id", "key").alias("cluster")).write.parquet(f"{folder}/rare"))
-    rare = docs.sparkSession.read.parquet(f"{folder}/rare")
-    few = rare.where(F.col("n") <= RARE)
-    other = few.select("shingle", F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("cluster").alias("b_cluster"))
-    pairs = few.withColumnRenamed("key", "a").join(other, "shingle").where("a < b")
-    first = rare.where(F.col("n") > RARE).groupBy("shingle").agg(F.min(F.struct("size", "key", "cluster")).alias("f"))
-    many = rare.where(F.col("n") > RARE).withColumnRenamed("key", "a").join(first, "shingle").select(
-        "shingle", "a", "size", "n", "cluster", F.col("f.key").alias("b"), F.col("f.size").alias("b_size"),
-        F.col("f.cluster").alias("b_cluster"))
-    like = (F.least("size", "b_size") * 100 >= F.greatest("size", "b_size") * percent) & (F.col("cluster") != F.col("b_cluster"))
-    return pairs.unionByName(many).where(like).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Shingles of a single set match nothing; ``room`` counts those from here on, by rarity, that others have too.
+    room = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), F.desc("shingle")))
+    (rows.join(spread, "shingle").withColumn("room", room).where(F.col("room") * 100 >= F.col("size") * percent)
+     .join(groups.withColumnRenamed("id", "key"), "key", "left")
+     .select("key", "size", "shingle", "n", "room", F.coalesce("cluster_id", "key").alias("cluster")).write.parquet(f"{folder}/rare"))
+    few = sets.sparkSession.read.parquet(f"{folder}/rare").where(F.col("n") <= RARE)
+    other = few.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("key", "size", "room", "cluster")))
+    like = F.least("room", "b_room") * (100 + percent) >= (F.col("size") + F.col("b_size")) * percent
+    return few.join(other, "shingle").where((F.col("key") < F.col("b_key")) & like & (F.col("cluster") != F.col("b_cluster"))).select(
+        F.col("key").alias("a"), F.col("b_key").alias("b")).distinct()
+
+
+def _differences(members: DataFrame) -> DataFrame:
+    """One row for every value that a member lacks or adds compared with the centre of its crowd."""
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for crowd, key, cluster, centre, own, usual in zip(*(c.to_pylist() for c in batch.columns)):
+                own, usual = np.frombuffer(own, np.uint64), np.frombuffer(usual, np.uint64)
+                apart = np.concatenate([np.setdiff1d(own, usual), ~np.setdiff1d(usual, own)]).view(np.int64)
+                same = (crowd, key, cluster, centre, len(own), len(usual), len(apart))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.full(len(apart), x, np.int64)) for x in same), pa.array(apart)],
+                    names=["crowd", "key", "cluster", "centre", "size", "usual", "apart", "value"])
 
+    return members.select("crowd", "key", "cluster", "centre", "values", "usual").mapInArrow(
+        differ, "crowd long, key long, cluster long, centre long, size long, usual long, apart long, value long")
 
-def _parted_pairs(rare: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): sets that share a rare shingle with many others and are still in different components.
 
-    Every such pair has a set outside the shingle's largest component, so only
-    these sets are joined with the others.  Shingles of the same sets count once.
+def _parted_pairs(rare: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets that share a rare shingle with many others, are in different components and may be similar enough.
+
+    ``classes`` has the ``values`` of each set, 64 bits each.  The sets around a
+    shingle form a crowd with all others whose largest component is the same, and
+    the smallest set of that component is its centre.  Of two similar sets in
+    different components one is far from the centre, that is not similar to it.
+    Then both have more than about half of the other's differences from the
+    centre, so they share one of the rarest of these.
     """
-    least = least_agreement(percent)
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4").reshape(-1, TREES * DEPTH) for i in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least, pa.bool_()))
-
+    spark = rare.sparkSession
+    folder = job_folder(spark, "crowds")
     many = rare.where(F.col("n") > RARE).select("shingle", "key", "size").join(
         groups.withColumnRenamed("id", "key"), "key", "left").withColumn("cluster", F.coalesce("cluster_id", "key"))
-    parts = many.groupBy("shingle", "cluster").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("sets"))
-    parted = (parts.groupBy("shingle").agg(F.max(F.struct("n", "cluster")).alias("largest"), F.sum("n").alias("n"),
-                                           F.bit_xor("sets").alias("sets"), F.count(F.lit(1)).alias("clusters"))
-              .where("clusters > 1").dropDuplicates(["n", "sets"]).select("shingle", F.col("largest.cluster").alias("largest")))
-    many = many.join(parted, "shingle").join(classes.select("key", "values"), "key")
-    outside = many.where("cluster != largest").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("key", "size", "cluster", "values")))
-    like = F.least("size", "a_size") * 100 >= F.greatest("size", "a_size") * percent
-    pairs = outside.join(many, "shingle").where(like & (F.col("cluster") != F.col("a_cluster")))
-    return pairs.select(F.least("a_key", "key").alias("a"), F.greatest("a_key", "key").alias("b"), "a_values", "values").mapInArrow(
-        alike, "a long, b long").distinct()
-
-
-def _components(links: DataFrame) -> DataFrame:
+    parts = many.groupBy("shingle", "cluster").agg(F.count(F.lit(1)).alias("n"), (-F.min("size")).alias("least"))
+    crowds = (parts.groupBy("shingle").agg(F.max(F.struct("n", "least", "cluster")).alias("largest"), F.count(F.lit(1)).alias("clusters"))
+              .where("clusters > 1").select("shingle", F.col("largest.cluster").alias("crowd")))
+    many.join(crowds, "shingle").select("crowd", "key", "size", "cluster").distinct().write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    centres = members.groupBy("crowd").agg(
+        F.min(F.when(F.col("cluster") == F.col("crowd"), F.struct("size", "key"))).alias("first"),
+        (F.count(F.lit(1)) / MEMBERS).cast("int").alias("last")).select("crowd", F.col("first.key").alias("centre"), "last")
+    usual = (centres.join(classes.select(F.col("key").alias("centre"), F.col("values").alias("usual")), "centre")
+             .select("centre", "crowd", "usual", F.explode(F.sequence(F.lit(0), "last")).alias("part")))
+    whole = (members.join(centres.select("crowd", "last"), "crowd").withColumn("part", F.pmod("key", F.col("last") + 1).cast("int"))
+             .join(classes.select("key", "values"), "key").join(usual, ["crowd", "part"]))
+    _differences(whole).write.parquet(f"{folder}/differences")
+    rows = spark.read.parquet(f"{folder}/differences")
+
+    size, usual, apart, room = (F.col(c) for c in ("size", "usual", "apart", "room"))
+    every, other = 100 + percent, 100 - percent
+    outside, far = F.col("cluster") != F.col("crowd"), apart * every > (size + usual) * other
+    spread = rows.groupBy("crowd", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    by_rarity = Window.partitionBy("crowd", "key").orderBy(F.desc("n"), F.desc("value"))
+    # A similar set that is far from the centre shares more than this part of the differences, and at least that one of its own.
+    (rows.join(spread, ["crowd", "value"]).withColumn("room", F.row_number().over(by_rarity))
+     .withColumn("rare", room * 2 * every > apart * every + (usual - size) * other)
+     .withColumn("far", outside & far & (room * percent >= apart * percent - size * other))
+     .where("rare or far").write.parquet(f"{folder}/rare"))
+    rows_of = spark.read.parquet(f"{folder}/rare")
+    a = rows_of.where("far").select("crowd", "value", *(F.col(c).alias(f"a_{c}") for c in ("key", "size", "cluster", "apart", "room")))
+    like = F.least("room", "a_room") * 2 * every >= (apart + F.col("a_apart")) * every - (size + F.col("a_size")) * other
+    pairs = a.join(rows_of.where("rare"), ["crowd", "value"]).where(like & (F.col("cluster") != F.col("a_cluster"))).select("a_key", "key")
+    near = rows.where(outside & ~far).select("centre", "key")
+    return pairs.union(near).select(F.least("a_key", "key").alias("a"), F.greatest("a_key", "key").alias("b")).distinct()
+
+
+def _components(links: DataFrame, path: str) -> DataFrame:
+    """(id, cluster_id) of all linked sets, kept in ``path``."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("b").alias("run"))
-    return connected_components(links.sparkSession, ends.select("id"), ends)
+    connected_components(links.sparkSession, ends.select("id"), ends).write.parquet(path)
+    return links.sparkSession.read.parquet(path)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -326,21 +358,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pairs.write.parquet(f"{folder}/pairs")
     _confirmed(docs, classes, spark.read.parquet(f"{folder}/pairs"), percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    groups = _components(links)
+    groups = _components(links, f"{folder}/linked")
     _crowded(forest.join(shared, "region", "left_semi"), groups).write.parquet(f"{folder}/crowded")
     crowded = spark.read.parquet(f"{folder}/crowded")
     if not crowded.isEmpty():
-        _rare_pairs(docs, classes, crowded, groups, percent, folder).write.parquet(f"{folder}/more-pairs")
+        sets = _full_sets(docs, classes, crowded)
+        few = _rare_pairs(sets, groups, percent, folder)
+        many = _parted_pairs(spark.read.parquet(f"{folder}/rare"), sets.withColumnRenamed("found", "values"), groups, percent)
+        few.union(many).distinct().write.parquet(f"{folder}/more-pairs")
         _confirmed(docs, classes, spark.read.parquet(f"{folder}/more-pairs"), percent).write.parquet(f"{folder}/more-links")
         more = spark.read.parquet(f"{folder}/more-links")
         if not more.isEmpty():
-            links = links.union(more)
-            groups = _components(links)
-        _parted_pairs(spark.read.parquet(f"{folder}/rare"), classes, groups, percent).write.parquet(f"{folder}/parted-pairs")
-        parted = spark.read.parquet(f"{folder}/parted-pairs")
-        if not parted.isEmpty():
-            _confirmed(docs, classes, parted, percent).write.parquet(f"{folder}/parted-links")
-            groups = _components(links.union(spark.read.parquet(f"{folder}/parted-links")))
+            groups = _components(links.union(more), f"{folder}/all-linked")
 
     ids = classes.select(F.col("key").alias("id"), "first_id").join(groups, "id")
     smallest = ids.groupBy("cluster_id").agg(F.min("first_id").alias("smallest"))

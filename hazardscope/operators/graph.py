@@ -37,14 +37,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, members: DataFra
         run_label = links.join(labels.hint("merge"), "id").groupBy("run").agg(F.min("cluster_id").alias("_rl"))
         node_label = links.join(run_label.hint("merge"), "run").groupBy("id").agg(F.min("_rl").alias("_nl"))
         stepped = (labels.join(node_label.hint("merge"), "id", "left")
-                   .select("id", F.least("cluster_id", F.coalesce("_nl", "cluster_id")).alias("cluster_id")))
+                   .select("id", F.least("cluster_id", F.coalesce("_nl", "cluster_id")).alias("cluster_id"),
+                           F.col("cluster_id").alias("_old")))
         hop = stepped.select(F.col("id").alias("_hid"), F.col("cluster_id").alias("_hop"))
         updated = (stepped.join(hop.hint("merge"), stepped["cluster_id"] == hop["_hid"], "left")
-                   .select("id", F.least("cluster_id", F.coalesce("_hop", "cluster_id")).alias("cluster_id"))
+                   .select("id", F.least("cluster_id", F.coalesce("_hop", "cluster_id")).alias("cluster_id"), "_old")
                    .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o").hint("merge"), "id")
-                   .where(F.col("n.cluster_id") != F.col("o.cluster_id")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        labels = updated.select("id", "cluster_id")
+        if updated.where(F.col("cluster_id") != F.col("_old")).isEmpty():
             return labels.unionByName(alone)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -318,3 +318,27 @@ def test_near_copies_in_a_large_group_are_compared_beyond_its_smallest_set(spark
                                  "key long, size long, shingle long, n long, cluster long")
     groups = spark.createDataFrame([(k, 1) for k in range(1, 30)], "id long, cluster_id long")
     assert [tuple(r) for r in N._parted_pairs(rare, classes, groups, 85).collect()] == [(100, 101)]
+
+
+def test_pairs_to_compare_in_a_crowd_of_copies_grow_with_the_copies(spark):
+    from hazardscope.llm import near_duplicates as N
+
+    # Made-up sets: copies of one text that each change some of its 400 shingles; the last two copies change the same ones.
+    rng = np.random.default_rng(23)
+    original = rng.integers(0, 1 << 62, 400, dtype=np.uint64)
+
+    def copy(changed):
+        made = original.copy()
+        made[rng.choice(400, changed, replace=False)] = rng.integers(0, 1 << 62, changed, dtype=np.uint64)
+        return made
+
+    sets = {1: original} | {k: copy(20) for k in range(2, 200)} | {k: copy(45) for k in range(200, 400)}
+    sets[400] = copy(45)
+    sets[401] = sets[400].copy()
+    sets[401][:10] = rng.integers(0, 1 << 62, 10, dtype=np.uint64)
+    classes = spark.createDataFrame([(k, bytearray(np.sort(v).tobytes())) for k, v in sets.items()], "key long, values binary")
+    rare = spark.createDataFrame([(k, 400, s, len(sets), k) for k in sets for s in (7, 8)],
+                                 "key long, size long, shingle long, n long, cluster long")
+    groups = spark.createDataFrame([(k, 1) for k in range(1, 200)], "id long, cluster_id long")
+    pairs = {tuple(r) for r in N._parted_pairs(rare, classes, groups, 85).collect()}
+    assert (400, 401) in pairs and len(pairs) < len(sets)
