@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from hazardscope.llm.words import WordMemory
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+WORDS_REMEMBERED, CORES_REMEMBERED = 400_000, 400_000
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -74,19 +75,25 @@ def word_ids(path: str) -> WordMemory:
     def whole(word: str) -> bytes:
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    codes = [i.to_bytes(4, "little") for i in range(1 + max(tokenizer.get_vocab().values(), default=0))]
     tails = WordMemory(lambda tail: whole(tail.decode()), 10_000)
 
+    def core_ids(core: bytes) -> bytes:
+        letters = core.decode() if core.isascii() else core.decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([codes[token.id] for token in model.tokenize(letters)])
+
+    # Words differ more often in capitals and punctuation than in their letters.
+    cores = WordMemory(core_ids, CORES_REMEMBERED)
+
     def ids(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         parts = plain_parts(text)
         if parts is None:
             return whole(text)
         core, tail = parts
-        letters = core if core.isascii() else core.encode().decode("latin-1").translate(BYTE_LETTERS)
-        found = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(letters))
-        return found + tails[tail.encode()] if tail else found
+        return cores[core.encode()] + tails[tail.encode()] if tail else cores[core.encode()]
 
-    return WordMemory(ids, 400_000)
+    return WordMemory(ids, WORDS_REMEMBERED)
 
 
 def text_ids(memory: WordMemory, text: bytes) -> bytes:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardscope.llm.subwords import text_ids, word_ids
-from hazardscope.llm.words import binary_values
+from hazardscope.llm.words import binary_values, map_batches
 
 END_ID = 1
 BLOCK_BYTES = 4 << 20
@@ -110,8 +110,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if ids:
             yield full()
 
-    (docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .select("doc_id", F.col("text").cast("binary")).mapInArrow(blocks, BLOCKS)
+    ordered = docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
+    (map_batches(ordered.select("doc_id", F.col("text").cast("binary")), blocks, BLOCKS)
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 

@@ -14,9 +14,21 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 
 LONGEST_REMEMBERED = 64
 WORDS_AT_ONCE = 100_000
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of about BATCH_BYTES, so that long texts don't fill a worker's memory.
+
+    The session keeps this batch size.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 class WordMemory(dict):
@@ -45,6 +57,9 @@ class WordMemory(dict):
             memory.used = memory is self
 
     def __missing__(self, word: bytes) -> Any:
+        self.used = True
+        if len(self) >= self.limit:
+            self._next_generation()
         value = self.older.get(word)
         if value is None:
             value = self.make(word)
@@ -56,8 +71,6 @@ class WordMemory(dict):
         """The values of ``words`` in order."""
         for i in range(0, len(words), WORDS_AT_ONCE):
             self.used = True
-            if len(self) > self.limit:
-                self._next_generation()
             yield from map(self.__getitem__, words[i:i + WORDS_AT_ONCE])
 
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,8 @@ from hazardscope.llm import (
     token_files,
     vector_search,
 )
-from hazardscope.llm.subwords import tokenizer_file
+from hazardscope.llm.subwords import tokenizer_file, word_ids
+from hazardscope.llm.words import BATCH_BYTES, WordMemory, map_batches
 from hazardscope.session import job_folder
 
 ODD = [None, "", " \n\t ", "it's I'LL '' don't", "Σίσυφος ΣΑΣ İstanbul ẞ", "a\x1cb c\x85d e", "x<|endoftext|>y",
@@ -342,3 +344,17 @@ def test_pairs_to_compare_in_a_crowd_of_copies_grow_with_the_copies(spark):
     groups = spark.createDataFrame([(k, 1) for k in range(1, 200)], "id long, cluster_id long")
     pairs = {tuple(r) for r in N._parted_pairs(rare, classes, groups, 85).collect()}
     assert (400, 401) in pairs and len(pairs) < len(sets)
+
+
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(60).selectExpr("repeat('some words ', 50000) AS text").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    found = [r["size"] for r in map_batches(docs, sizes, "size long").collect()]
+    assert sum(found) > 60 * 550_000 and max(found) < BATCH_BYTES + 1_000_000
+
+
+def test_words_that_differ_in_capitals_and_punctuation_are_encoded_once():
+    memory = word_ids(tokenizer_file())
+    plain, *others = memory.of([b"thunderclouds", b"Thunderclouds", b"THUNDERCLOUDS!", b"thunderclouds."])
+    assert others[0] == plain and all(ids.startswith(plain) for ids in others)
+    assert sum(other.get(b"thunderclouds") is plain for other in WordMemory.everywhere) == 2
