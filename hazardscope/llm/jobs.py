@@ -94,7 +94,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the window network on all documents and score each of them."""
     docs = read_table(spark, folder, "documents")
-    return pseudo_likelihood.score_documents(docs, *pseudo_likelihood.fit(docs))
+    return pseudo_likelihood.fit_and_score(docs)
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

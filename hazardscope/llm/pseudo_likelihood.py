@@ -11,13 +11,16 @@ All documents train it: the corpus is counted into distinct windows of three
 tokens, and every round each task improves a copy of the network on the next
 part of its windows before the copies are averaged.  After the last round every
 window has been used with its whole count, so training grows with the corpus.
+
+Each text is read twice: to count its words, then to write down their tokens,
+from which windows are counted and documents scored.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardscope.llm.words import WordMemory, binary_values
+from hazardscope.llm.words import WordMemory, binary_values, map_batches
 from hazardscope.session import job_folder
 
 #: Token 0 stands before and after a text, then come frequent words, then the endings of the others.
@@ -41,26 +44,11 @@ DISTINCT_COUNTED, WINDOWS_COUNTED, POSITIONS_AT_ONCE = 200_000, 1 << 20, 1 << 15
 PUNCTUATION = b""".,;:!?"'()[]{}"""
 
 
-def ending(word: bytes) -> int:
-    """The shared token of a word that isn't frequent: its last three letters, and whether it has other signs."""
-    core = word.lower().strip(PUNCTUATION)
+def ending(core: bytes) -> int:
+    """The token of a lower-case word that isn't frequent: its last three letters, and whether it has other signs."""
     return 1 + FREQUENT + xxhash.xxh32_intdigest(core[-3:] if core.isalnum() or not core.isascii() else b"\0" + core[-2:]) % ENDINGS
 
 
-@lru_cache(maxsize=2)
-def _tokens(frequent: tuple[bytes, ...]) -> WordMemory:
-    ids = {word: i for i, word in enumerate(frequent, 1)}
-    return WordMemory(lambda word: ids.get(word.lower().strip(PUNCTUATION)) or ending(word))
-
-
-def tokens(text: bytes, memory: WordMemory) -> np.ndarray:
-    """Token ids with a boundary at each end."""
-    words = text.split()
-    out = np.zeros(len(words) + 2, np.int64)
-    out[1:-1] = np.fromiter(memory.of(words), np.int64, len(words))
-    return out
-
-
 class Vocabulary:
     """The frequent words of a corpus, and the logarithm of every other word's share within its token."""
 
@@ -72,15 +60,18 @@ class Vocabulary:
     @cached_property
     def memory(self) -> WordMemory:
         """The places of words, kept for all tasks of a Python worker."""
-        return WordMemory(self.place)
+        cores = WordMemory(self._place)
+        return WordMemory(lambda word: cores[word.lower().strip(PUNCTUATION)])
 
     def place(self, word: bytes) -> tuple[int, float]:
         """A word's token and the logarithm of its share within it."""
-        word = word.lower().strip(PUNCTUATION)
-        if word in self.ids:
-            return self.ids[word], 0.0
-        token, code = ending(word), np.uint64(xxhash.xxh64_intdigest(word))
-        at = np.searchsorted(self.hashes, code)
+        return self._place(word.lower().strip(PUNCTUATION))
+
+    def _place(self, core: bytes) -> tuple[int, float]:
+        if core in self.ids:
+            return self.ids[core], 0.0
+        token, code = ending(core), np.uint64(xxhash.xxh64_intdigest(core))
+        at = self.hashes.searchsorted(code)
         known = at < len(self.hashes) and self.hashes[at] == code
         return token, float(self.shares[at] if known else self.rare[token])
 
@@ -89,20 +80,24 @@ def count_words(docs: DataFrame, folder: str) -> DataFrame:
     """(word, n, token) of every distinct word in lower case without punctuation; ``token`` is that of its ending."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
+            cores: dict[bytes, int] = {}
+            for word, n in found.items():
+                core = word.strip(PUNCTUATION)
+                cores[core] = cores.get(core, 0) + n
             return pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()),
-                 pa.array([ending(word) for word in found], pa.int32())], names=["word", "n", "token"])
+                [pa.array(cores.keys(), pa.binary()), pa.array(cores.values(), pa.int64()),
+                 pa.array(map(ending, cores), pa.int32())], names=["word", "n", "token"])
 
         found: Counter[bytes] = Counter()
         for batch in batches:
             for text in binary_values(batch.column(0)):
-                found.update(word.strip(PUNCTUATION) for word in text.lower().split())
+                found.update(text.lower().split())
                 if len(found) > DISTINCT_COUNTED:
                     yield counted()
                     found.clear()
         yield counted()
 
-    counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long, token int")
+    counts = map_batches(docs.select(F.col("text").cast("binary")), count, "word binary, n long, token int")
     counts.groupBy("word", "token").agg(F.sum("n").alias("n")).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -143,22 +138,24 @@ class WindowNetwork:
         sizes = [(0.3, (TOKENS, HIDDEN)), (0.3, (TOKENS, HIDDEN)), (0.1, (HIDDEN, TOKENS)), (0, TOKENS)]
         return cls(*(random.normal(0, spread, shape).astype(np.float32) for spread, shape in sizes))
 
-    def log_probabilities(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all tokens for pairs of neighbours."""
+    def probabilities(self, left: np.ndarray, right: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden layer and probabilities of all tokens for pairs of neighbours; these are put into ``room``."""
         a, b, output, bias = self.parts
         hidden = np.tanh(a[left] + b[right])
-        logit = hidden @ output + bias
-        logit -= logit.max(axis=1, keepdims=True)
-        return hidden, logit - np.log(np.exp(logit).sum(axis=1, keepdims=True))
+        likely = np.matmul(hidden, output, out=room[:len(left)])
+        likely += bias
+        likely -= likely.max(axis=1, keepdims=True)
+        np.exp(likely, out=likely)
+        likely /= likely.sum(axis=1, keepdims=True)
+        return hidden, likely
 
     def improve(self, windows: np.ndarray, weights: np.ndarray, rate: float) -> None:
         """A step of Adam for every BATCH windows (left, middle, right), each counting by its weight."""
         slow, fast = ([np.zeros_like(p) for p in self.parts] for _ in range(2))
-        usual = weights.mean()
+        usual, room = weights.mean(), np.empty((BATCH, TOKENS), np.float32)
         for step, start in enumerate(range(0, len(windows), BATCH), 1):
             left, middle, right = windows[start:start + BATCH].T
-            hidden, logs = self.log_probabilities(left, right)
-            error = np.exp(logs)
+            hidden, error = self.probabilities(left, right, room)
             error[np.arange(len(middle)), middle] -= 1
             error *= (weights[start:start + BATCH] / (usual * BATCH))[:, None]
             inner = (error @ self.parts[2].T) * (1 - hidden ** 2)
@@ -185,21 +182,46 @@ def round_part(counts: np.ndarray, number: int, seed: int) -> tuple[np.ndarray,
     return rows, (counts / copies).astype(np.float32)[rows]
 
 
-def count_windows(docs: DataFrame, frequent: tuple[bytes, ...], folder: str) -> DataFrame:
+def place_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, share, tokens) of every row: the sum of its words' logarithmic shares, and their tokens as 16-bit integers."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = shared.value.memory
+        for batch in batches:
+            sums, found = [], []
+            for text in binary_values(batch.column(1)):
+                words = text.split()
+                placed = np.fromiter(memory.of(words), [("token", "<i2"), ("share", np.float64)], len(words))
+                sums.append(float(placed["share"].sum()))
+                found.append(placed["token"].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64()), pa.array(found, pa.binary())],
+                                             names=["doc_id", "share", "tokens"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), place,
+                       "doc_id long, share double, tokens binary")
+
+
+def with_ends(tokens: bytes) -> np.ndarray:
+    """The tokens of a text with a boundary at each end."""
+    return np.pad(np.frombuffer(tokens, "<i2").astype(np.int64), 1)
+
+
+def count_windows(placed: DataFrame, folder: str) -> DataFrame:
     """How often each window of three tokens stands in all documents, packed into SHARES rows.
 
     There are at most TOKENS ** 3 windows, so a share stays under 70 MB for any corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, held, size = _tokens(frequent), [], 0
+        held, size = [], 0
 
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["window", "n"])
 
         for batch in batches:
-            for text in binary_values(batch.column(0)):
-                t = tokens(text, memory)
+            for tokens in binary_values(batch.column(0)):
+                t = with_ends(tokens)
                 held.append((t[:-2] * TOKENS + t[1:-1]) * TOKENS + t[2:])
                 size += len(held[-1])
                 if size > WINDOWS_COUNTED:
@@ -214,11 +236,11 @@ def count_windows(docs: DataFrame, frequent: tuple[bytes, ...], folder: str) ->
                          "windows": pa.array([share["window"].to_numpy().astype("<i4").tobytes()], pa.binary()),
                          "counts": pa.array([share["n"].to_numpy().astype("<f4").tobytes()], pa.binary())})
 
-    counts = (docs.select(F.col("text").cast("binary")).mapInArrow(count, "window long, n long")
+    counts = (map_batches(placed.select("tokens"), count, "window long, n long")
               .groupBy("window").agg(F.sum("n").alias("n"))
               .withColumn("share", F.pmod(F.xxhash64("window"), F.lit(SHARES)).cast("int")))
     counts.groupBy("share").applyInArrow(pack, "share int, windows binary, counts binary").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return placed.sparkSession.read.parquet(folder)
 
 
 def train(windows: DataFrame) -> WindowNetwork:
@@ -248,11 +270,17 @@ def train(windows: DataFrame) -> WindowNetwork:
     return network
 
 
-def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
-    """The vocabulary and the network of a corpus."""
+def _fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork, DataFrame]:
     folder = job_folder(docs.sparkSession, "word-windows")
     vocabulary = learn_vocabulary(count_words(docs, f"{folder}/words"))
-    return vocabulary, train(count_windows(docs, vocabulary.frequent, f"{folder}/windows"))
+    place_words(docs, vocabulary).write.parquet(f"{folder}/places")
+    placed = docs.sparkSession.read.parquet(f"{folder}/places")
+    return vocabulary, train(count_windows(placed, f"{folder}/windows")), placed
+
+
+def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
+    """The vocabulary and the network of a corpus."""
+    return _fit(docs)[:2]
 
 
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
@@ -261,6 +289,17 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     ``log_likelihood`` adds the natural logarithms of each word's probability
     given its neighbours; ``per_word`` is their mean, null for a text without words.
     """
+    return score_placed(place_words(docs, vocabulary), network)
+
+
+def fit_and_score(docs: DataFrame) -> DataFrame:
+    """``score_documents`` by the vocabulary and the network of the same documents, whose words are placed once."""
+    _, network, placed = _fit(docs)
+    return score_placed(placed, network)
+
+
+def score_placed(placed: DataFrame, network: WindowNetwork) -> DataFrame:
+    """The scores of documents from the result of ``place_words``."""
     a, b, output, bias = (p.astype(np.float32) for p in network.parts)
     # Normalizers of all pairs of neighbours: TOKENS ** 2 numbers.
     totals = np.empty((TOKENS, TOKENS), np.float32)
@@ -268,18 +307,14 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
         logit = np.tanh(a[left] + b) @ output + bias
         top = logit.max(axis=1)
         totals[left] = top + np.log(np.exp(logit - top[:, None]).sum(axis=1))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, a, b, output.T.copy(), bias, totals))
+    shared = placed.sparkSession.sparkContext.broadcast((a, b, output.T.copy(), bias, totals))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, a, b, output, bias, totals = shared.value
-        memory = vocabulary.memory
+        a, b, output, bias, totals = shared.value
         for batch in batches:
             sizes, sums = [], []
-            for text in binary_values(batch.column(1)):
-                words = text.split()
-                placed = np.fromiter(memory.of(words), [("token", np.int64), ("share", np.float64)], len(words))
-                t = np.pad(placed["token"], 1)
-                total = float(placed["share"].sum())
+            for total, tokens in zip(batch.column(1).to_pylist(), binary_values(batch.column(2))):
+                t = with_ends(tokens)
                 for i in range(0, len(t) - 2, POSITIONS_AT_ONCE):
                     part = t[i:i + POSITIONS_AT_ONCE + 2]
                     left, middle, right = part[:-2], part[1:-1], part[2:]
@@ -292,5 +327,5 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                  pa.array([s / n if n else None for s, n in zip(sums, sizes)], pa.float64())],
                 names=["doc_id", "n_words", "log_likelihood", "per_word"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double, per_word double")
+    return map_batches(placed.select("doc_id", "share", "tokens"), score,
+                       "doc_id long, n_words long, log_likelihood double, per_word double")

@@ -93,3 +93,13 @@ def test_all_passages_of_a_long_document_train(spark):
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, quality int")
     scored = attention_quality.score_quality(docs, attention_quality.learn_quality(docs, labels)).where("held_out").collect()
     assert np.mean([r.predicted == 1 - r.doc_id % 2 for r in scored]) > 0.95
+
+
+def test_a_corpus_scored_by_itself_equals_fitting_and_scoring(spark):
+    rng = random.Random(9)
+    # Made-up texts of few words.
+    texts = [" ".join(rng.choices(["Storm", "storm,", "flood", "(rain)", "wind."], k=30)) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "storm"), (30, None)], "doc_id long, text string")
+    rows = lambda df: sorted(df.collect(), key=str)
+    once = rows(pseudo_likelihood.fit_and_score(docs))
+    assert once == rows(pseudo_likelihood.score_documents(docs, *pseudo_likelihood.fit(docs))) and len(once) == 22
