@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardscope.llm.subwords import BYTE_LETTERS, plain_parts
-from hazardscope.llm.words import WordMemory, binary_values
+from hazardscope.llm.words import WordMemory, binary_values, map_batches
 
 TOKENS_AT_ONCE = 1 << 16
 SHORT_RUN = 32
 #: Bytes of text that are encoded before their ids are given; a word is never cut.
 BYTES_AT_ONCE = 1 << 18
-PIECES_REMEMBERED = 200_000
+PIECES_REMEMBERED = 100_000
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -190,9 +190,6 @@ class TextEncoder:
         while start < len(text):
             cut = SPACE.search(text, start + BYTES_AT_ONCE)
             end = cut.start() if cut else len(text)
-            self.runs.used = True
-            if len(self.runs) > self.runs.limit:
-                self.runs.clear()
             yield np.frombuffer(b"".join(self.memory.of(text[start:end].split())), "<u4")
             start = end
 
@@ -252,5 +249,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, with_ids: bool = False) -
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values())], names=[*columns])
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_decoded long"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        digests, schema + ", ids binary" * with_ids)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), digests,
+                       schema + ", ids binary" * with_ids)

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardscope.llm.words import WordMemory, binary_values, window_hashes, word_hashes
+from hazardscope.llm.words import WordMemory, binary_values, map_batches, window_hashes, word_hashes
 from hazardscope.session import job_folder
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -117,7 +117,7 @@ def measured(docs: DataFrame, tokenizer: str) -> DataFrame:
             rows = [dict(zip([*COUNTS, *SHARES], measure(t, pieces, is_byte))) for t in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, arrow)], names=[*names, "figures"])
 
-    return docs.mapInArrow(figures, schema)
+    return map_batches(docs, figures, schema)
 
 
 def judge(figures: DataFrame, bands: Bands = Bands()) -> DataFrame:

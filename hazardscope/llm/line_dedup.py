@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType
 
 from hazardscope.llm.membership import key_filter, may_hold
-from hazardscope.llm.words import binary_values, mixed, word_hashes
+from hazardscope.llm.words import binary_values, map_batches, mixed, word_hashes
 from hazardscope.session import job_folder
 
 #: Lines of fewer words only go as exact copies: one word is more than a fifth of them.
@@ -103,7 +103,7 @@ def _scan(docs: DataFrame, rows_of, schema: str) -> DataFrame:
                     rows = []
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], arrow)
 
-    return docs.select("doc_id", "mark", F.col("text").cast("binary")).mapInArrow(scan, schema)
+    return map_batches(docs.select("doc_id", "mark", F.col("text").cast("binary")), scan, schema)
 
 
 def _deletion_neighbourhood(lines: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def _deletion_neighbourhood(lines: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(whole)),
                                               pa.array(hashes)], names=["key", "whole", "hash"])
 
-    return lines.select("hash", "words").mapInArrow(variants, "key long, whole boolean, hash long")
+    return map_batches(lines.select("hash", "words"), variants, "key long, whole boolean, hash long")
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
