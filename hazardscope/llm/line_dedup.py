@@ -34,6 +34,8 @@ from hazardscope.session import job_folder
 
 #: Lines of fewer words only go as exact copies: one word is more than a fifth of them.
 LEAST_NEAR_WORDS = 5
+#: Lines that a worker holds before it gives them, however many a text has.
+LINES_AT_ONCE = 5_000
 
 LINES = "doc_id long, mark long, line int, hash long, halves array<long>"
 NEAR_LINES = "doc_id long, mark long, line int, hash long, words binary"
@@ -89,19 +91,23 @@ def within_one_edit(a: list[int], b: list[int]) -> bool:
 def _scan(docs: DataFrame, rows_of, schema: str) -> DataFrame:
     """One pass over the texts; ``rows_of(doc_id, mark, text)`` gives tuples in the order of ``schema``."""
     empty = docs.sparkSession.createDataFrame([], schema).schema
-    names = empty.names
     arrow = to_arrow_schema(empty)
 
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(arrow)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist(), binary_values(batch.column(2))
             rows = []
             for doc in zip(ids, marks, texts):
-                rows += rows_of(*doc)
-                if len(rows) > 50_000:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], arrow)
-                    rows = []
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], arrow)
+                for row in rows_of(*doc):
+                    rows.append(row)
+                    if len(rows) == LINES_AT_ONCE:
+                        yield packed(rows)
+                        rows = []
+            yield packed(rows)
 
     return map_batches(docs.select("doc_id", "mark", F.col("text").cast("binary")), scan, schema)
 

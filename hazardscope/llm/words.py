@@ -8,6 +8,7 @@ is worth remembering between rows and tasks of one Python worker.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -17,7 +18,6 @@ import xxhash
 from pyspark.sql import DataFrame
 
 LONGEST_REMEMBERED = 64
-WORDS_AT_ONCE = 100_000
 BATCH_BYTES = 4 << 20
 
 
@@ -25,10 +25,17 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` in batches of about BATCH_BYTES, so that long texts don't fill a worker's memory.
 
-    The session keeps this batch size.
+    The session keeps this batch size.  Spark uses its Python workers again, so
+    a worker first forgets the words that it remembers from any other pass.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    name = uuid.uuid4().hex
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordMemory.begin_pass(name)
+        return function(batches)
+
+    return rows.mapInArrow(alone, schema)
 
 
 class WordMemory(dict):
@@ -36,30 +43,32 @@ class WordMemory(dict):
 
     Entries move to an older generation when ``limit`` is reached; what is
     looked up again comes back, the rest goes with the next change.  Memory is
-    bounded by two generations of short words; a worker that has moved on to
-    another job also forgets the words of memories that it no longer uses.
+    bounded by two generations of short words, and none is kept from one pass
+    over the data to the next.
     """
 
     everywhere: list[WordMemory] = []
+    current_pass = ""
 
     def __init__(self, make: Callable[[bytes], Any], limit: int = 100_000):
         super().__init__()
-        self.make, self.limit, self.older, self.used = make, limit, {}, True
+        self.make, self.limit, self.older = make, limit, {}
         self.everywhere.append(self)
 
-    def _next_generation(self) -> None:
-        self.older = dict(self)
-        self.clear()
-        for memory in self.everywhere:
-            if not memory.used:
+    @classmethod
+    def begin_pass(cls, name: str) -> None:
+        """Empty all memories, unless this worker's last task was of the same pass."""
+        if name != cls.current_pass:
+            cls.current_pass = name
+            for memory in cls.everywhere:
                 memory.older = {}
                 memory.clear()
-            memory.used = memory is self
+            pa.default_memory_pool().release_unused()
 
     def __missing__(self, word: bytes) -> Any:
-        self.used = True
         if len(self) >= self.limit:
-            self._next_generation()
+            self.older = dict(self)
+            self.clear()
         value = self.older.get(word)
         if value is None:
             value = self.make(word)
@@ -69,9 +78,7 @@ class WordMemory(dict):
 
     def of(self, words: list[bytes]) -> Iterator[Any]:
         """The values of ``words`` in order."""
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            self.used = True
-            yield from map(self.__getitem__, words[i:i + WORDS_AT_ONCE])
+        return map(self.__getitem__, words)
 
 
 WORD_HASHES = WordMemory(xxhash.xxh64_intdigest)

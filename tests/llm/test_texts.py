@@ -22,7 +22,7 @@ from hazardscope.llm import (
     vector_search,
 )
 from hazardscope.llm.subwords import tokenizer_file, word_ids
-from hazardscope.llm.words import BATCH_BYTES, WordMemory, map_batches
+from hazardscope.llm.words import BATCH_BYTES, WORD_HASHES, WordMemory, map_batches, word_hashes
 from hazardscope.session import job_folder
 
 ODD = [None, "", " \n\t ", "it's I'LL '' don't", "Σίσυφος ΣΑΣ İstanbul ẞ", "a\x1cb c\x85d e", "x<|endoftext|>y",
@@ -358,3 +358,17 @@ def test_words_that_differ_in_capitals_and_punctuation_are_encoded_once():
     plain, *others = memory.of([b"thunderclouds", b"Thunderclouds", b"THUNDERCLOUDS!", b"thunderclouds."])
     assert others[0] == plain and all(ids.startswith(plain) for ids in others)
     assert sum(other.get(b"thunderclouds") is plain for other in WordMemory.everywhere) == 2
+
+
+def test_workers_forget_the_words_of_earlier_passes(spark):
+    def remembered(batches):
+        held = len(WORD_HASHES) + len(WORD_HASHES.older)
+        for batch in batches:
+            word_hashes([b"%d" % i for i in range(1000)])
+            yield pa.RecordBatch.from_pydict({"held": [held]})
+
+    docs = spark.range(0, 16, 1, 16)
+    for _ in range(2):
+        # A task that follows another one of the same pass may find its words.
+        assert {r.held for r in map_batches(docs, remembered, "held long").collect()} <= {0, 1000}
+        assert map_batches(docs.coalesce(1), remembered, "held long").first().held == 0
