@@ -19,8 +19,8 @@ from which windows are counted and documents scored.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardscope.llm.words import WordMemory, binary_values, map_batches
+from hazardscope.llm.words import binary_values, map_batches
 from hazardscope.session import job_folder
 
 #: Token 0 stands before and after a text, then come frequent words, then the endings of the others.
@@ -36,11 +36,13 @@ FREQUENT, ENDINGS = 255, 256
 TOKENS = 1 + FREQUENT + ENDINGS
 HIDDEN = 24
 #: A share of few windows goes over them again until a round has LEAST_STEPS.
-ROUNDS, SHARES, LEAST_STEPS, BATCH, RATE = 5, 16, 40, 1024, 0.03
+ROUNDS, LEAST_STEPS, BATCH, RATE = 5, 40, 1024, 0.03
+#: The windows are dealt into this many shares, and into more where a share could have over SHARE_WINDOWS of them.
+LEAST_SHARES, SHARE_WINDOWS = 16, 2_000_000
 #: Words that make up at least this part of a corpus have a share of their own, so there are at most a million of them.
 #: The rarer ones of a token share theirs evenly.
 LEAST_PART = 1e-6
-DISTINCT_COUNTED, WINDOWS_COUNTED, POSITIONS_AT_ONCE = 200_000, 1 << 20, 1 << 15
+DISTINCT_COUNTED, WINDOWS_COUNTED, WORDS_PLACED, POSITIONS_AT_ONCE = 200_000, 1 << 20, 1 << 17, 1 << 15
 PUNCTUATION = b""".,;:!?"'()[]{}"""
 
 
@@ -57,23 +59,25 @@ class Vocabulary:
         self.frequent, self.hashes, self.shares, self.rare = frequent, hashes, shares, rare
         self.ids = {word: i for i, word in enumerate(frequent, 1)}
 
-    @cached_property
-    def memory(self) -> WordMemory:
-        """The places of words, kept for all tasks of a Python worker."""
-        cores = WordMemory(self._place)
-        return WordMemory(lambda word: cores[word.lower().strip(PUNCTUATION)])
-
     def place(self, word: bytes) -> tuple[int, float]:
         """A word's token and the logarithm of its share within it."""
-        return self._place(word.lower().strip(PUNCTUATION))
-
-    def _place(self, core: bytes) -> tuple[int, float]:
-        if core in self.ids:
-            return self.ids[core], 0.0
-        token, code = ending(core), np.uint64(xxhash.xxh64_intdigest(core))
-        at = self.hashes.searchsorted(code)
-        known = at < len(self.hashes) and self.hashes[at] == code
-        return token, float(self.shares[at] if known else self.rare[token])
+        tokens, shares = self.places([word])
+        return int(tokens[0]), float(shares[0])
+
+    def places(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of many words and the logarithms of their shares; equal words are looked up once."""
+        number = {word: i for i, word in enumerate(set(words))}
+        cores = [word.lower().strip(PUNCTUATION) for word in number]
+        frequent = np.fromiter((self.ids.get(core, 0) for core in cores), np.int16, len(cores))
+        tokens = np.fromiter((i or ending(core) for i, core in zip(frequent.tolist(), cores)), np.int16, len(cores))
+        shares = self.rare[tokens].astype(np.float64)
+        if len(self.hashes):
+            codes = np.fromiter(map(xxhash.xxh64_intdigest, cores), np.uint64, len(cores))
+            at = np.minimum(self.hashes.searchsorted(codes), len(self.hashes) - 1)
+            shares = np.where(self.hashes[at] == codes, self.shares[at], shares)
+        shares[frequent > 0] = 0
+        which = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+        return tokens[which], shares[which]
 
 
 def count_words(docs: DataFrame, folder: str) -> DataFrame:
@@ -182,19 +186,33 @@ def round_part(counts: np.ndarray, number: int, seed: int) -> tuple[np.ndarray,
     return rows, (counts / copies).astype(np.float32)[rows]
 
 
+def word_lists(texts: Iterable[bytes]) -> Iterator[list[list[bytes]]]:
+    """The words of each text, in lists of texts that have WORDS_PLACED words together."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.split())
+        size += len(held[-1])
+        if size >= WORDS_PLACED:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def place_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, share, tokens) of every row: the sum of its words' logarithmic shares, and their tokens as 16-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = shared.value.memory
         for batch in batches:
             sums, found = [], []
-            for text in binary_values(batch.column(1)):
-                words = text.split()
-                placed = np.fromiter(memory.of(words), [("token", "<i2"), ("share", np.float64)], len(words))
-                sums.append(float(placed["share"].sum()))
-                found.append(placed["token"].tobytes())
+            for texts in word_lists(binary_values(batch.column(1))):
+                tokens, shares = shared.value.places(list(chain.from_iterable(texts)))
+                start = 0
+                for end in accumulate(map(len, texts)):
+                    sums.append(float(shares[start:end].sum()))
+                    found.append(tokens[start:end].astype("<i2").tobytes())
+                    start = end
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64()), pa.array(found, pa.binary())],
                                              names=["doc_id", "share", "tokens"])
 
@@ -207,11 +225,13 @@ def with_ends(tokens: bytes) -> np.ndarray:
     return np.pad(np.frombuffer(tokens, "<i2").astype(np.int64), 1)
 
 
-def count_windows(placed: DataFrame, folder: str) -> DataFrame:
-    """How often each window of three tokens stands in all documents, packed into SHARES rows.
+def share_count(n_words: int) -> int:
+    """Shares for the windows of a corpus; every word is the middle of one, and TOKENS ** 3 can differ."""
+    return max(LEAST_SHARES, -(-min(n_words, TOKENS ** 3) // SHARE_WINDOWS))
 
-    There are at most TOKENS ** 3 windows, so a share stays under 70 MB for any corpus.
-    """
+
+def count_windows(placed: DataFrame, folder: str, shares: int) -> DataFrame:
+    """How often each window of three tokens stands in all documents, packed into one row for each share."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -238,12 +258,12 @@ def count_windows(placed: DataFrame, folder: str) -> DataFrame:
 
     counts = (map_batches(placed.select("tokens"), count, "window long, n long")
               .groupBy("window").agg(F.sum("n").alias("n"))
-              .withColumn("share", F.pmod(F.xxhash64("window"), F.lit(SHARES)).cast("int")))
+              .withColumn("share", F.pmod(F.xxhash64("window"), F.lit(shares)).cast("int")))
     counts.groupBy("share").applyInArrow(pack, "share int, windows binary, counts binary").write.parquet(folder)
     return placed.sparkSession.read.parquet(folder)
 
 
-def train(windows: DataFrame) -> WindowNetwork:
+def train(windows: DataFrame, shares: int) -> WindowNetwork:
     """Rounds of training on all windows: one copy of the network per share, then their average."""
     network = WindowNetwork.start()
     for number in range(ROUNDS):
@@ -260,7 +280,7 @@ def train(windows: DataFrame) -> WindowNetwork:
                         [pa.array([row["share"]]), *(pa.array([p.tobytes()], pa.binary()) for p in copy.parts)],
                         names=["share", *"abcd"])
 
-        spread = windows.repartition(SHARES, "share")
+        spread = windows.repartition(shares, "share")
         rows = spread.mapInArrow(improve, "share long, a binary, b binary, c binary, d binary").collect()
         if not rows:
             break
@@ -272,10 +292,11 @@ def train(windows: DataFrame) -> WindowNetwork:
 
 def _fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork, DataFrame]:
     folder = job_folder(docs.sparkSession, "word-windows")
-    vocabulary = learn_vocabulary(count_words(docs, f"{folder}/words"))
+    counts = count_words(docs, f"{folder}/words")
+    vocabulary, shares = learn_vocabulary(counts), share_count(counts.agg(F.sum("n")).first()[0] or 0)
     place_words(docs, vocabulary).write.parquet(f"{folder}/places")
     placed = docs.sparkSession.read.parquet(f"{folder}/places")
-    return vocabulary, train(count_windows(placed, f"{folder}/windows")), placed
+    return vocabulary, train(count_windows(placed, f"{folder}/windows", shares), shares), placed
 
 
 def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from hazardscope.llm import attention_quality, jobs, pseudo_likelihood
@@ -103,3 +104,25 @@ def test_a_corpus_scored_by_itself_equals_fitting_and_scoring(spark):
     rows = lambda df: sorted(df.collect(), key=str)
     once = rows(pseudo_likelihood.fit_and_score(docs))
     assert once == rows(pseudo_likelihood.score_documents(docs, *pseudo_likelihood.fit(docs))) and len(once) == 22
+
+
+def test_larger_corpora_train_on_more_shares_of_bounded_size(spark, tmp_path):
+    assert pseudo_likelihood.share_count(0) == pseudo_likelihood.share_count(10_000_000) == 16
+    for n_words in (10 ** 8, 10 ** 12):
+        most = min(n_words, pseudo_likelihood.TOKENS ** 3)
+        assert most / pseudo_likelihood.share_count(n_words) <= pseudo_likelihood.SHARE_WINDOWS
+    tokens = np.random.default_rng(4).integers(1, 9, 5000).astype("<i2")
+    placed = spark.createDataFrame([(bytearray(tokens.tobytes()),)], "tokens binary")
+    rows = pseudo_likelihood.count_windows(placed, str(tmp_path / "windows"), 40).collect()
+    assert 16 < len(rows) <= 40 and sum(np.frombuffer(r.counts, "<f4").sum() for r in rows) == 5000
+
+
+def test_words_looked_up_together_have_their_own_places():
+    hashes = np.sort(np.array([xxhash.xxh64_intdigest(w) for w in (b"flooding", b"raining")], np.uint64))
+    rare = -np.arange(pseudo_likelihood.TOKENS, dtype=np.float32)
+    words = [b"Storm", b"flooding,", b"storm.", b"Raining", b"hailing", b"flooding,", b"--"]
+    for own in (hashes, hashes[:0]):
+        vocabulary = pseudo_likelihood.Vocabulary((b"storm",), own, np.float32([-1, -2])[:len(own)], rare)
+        tokens, shares = vocabulary.places(words)
+        assert [*zip(tokens.tolist(), shares.tolist())] == [vocabulary.place(w) for w in words]
+        assert vocabulary.place(b"STORM!") == (1, 0.0) and (vocabulary.place(b"flooding")[1] in (-1, -2)) == bool(len(own))
