resume_return_periods: shuffle each series once per group of days

Symptom: The job shuffled 2032 MB for 0.08 GB of items, because up to 16 copies of every stored series, one per day, went through the shuffle.
Evidence: the profiler on 0.08 GB: 2032 MB written and 2077 MB read in shuffles; on 0.01 GB 433 and 438 MB.
Fix: Deal summaries and state by series once, merge a series only for the days that change it, and copy it for the days in between afterwards. Tasks grow with the copies to write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1851 -> 1231 s, shuffle 12.01 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.23 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 218 -> 144 MB; at 6 GB of input CPU 4838 -> 4670 s, shuffle 39.37 -> 7.92 GB, spill 0.09 -> 0.00 GB, read 6.65 -> 6.65 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 235 -> 277 MB; with hot keys, at 1 GB of input CPU 1860 -> 1686 s, shuffle 12.51 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 144 MB.

@@ -11,18 +11,18 @@ twice.  Work per batch is bounded by the batch plus the number of keys, never
 by the rows seen so far.
 
 Several consecutive batches can be applied by one Spark job
-(``apply_group``): each batch's summary is copied to itself and every later
-batch of the group, the copies are merged per (batch, key) together with the
-previous state, and the states after each batch are written side by side
-with dynamic partition overwrite.  The result is the same as applying the
-batches one by one, with one job chain per group instead of per batch.
+(``apply_group``): the summaries and the previous state are dealt by key once,
+each key is merged anew for the batches that change it, and the states after
+each batch are written side by side with dynamic partition overwrite.  The
+result is the same as applying the batches one by one, with one job chain per
+group instead of per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -30,6 +30,9 @@ from hazardscope.session import job_folder
 
 BATCH = "batch"
 
+#: State rows, counted once for each batch of a group, that one task writes.
+ROWS_PER_TASK = 200_000
+
 
 class SummaryTable:
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
@@ -97,30 +100,48 @@ class SummaryTable:
             return []
         index = (F.array_position(F.array(*[F.lit(n) for n in todo]), F.col(name_col)) - 1).cast("int")
         rows = rows.withColumn("_i", index).where(F.col("_i") >= 0).drop(name_col)
-        parts = self.summarize(rows, self.keys + ["_i"])
-        if at_once is None or len(todo) <= at_once:
-            self._commit(parts, todo)
+        if len(todo) == 1:
+            batch = self.summarize(rows, self.keys + ["_i"]).drop("_i")
+            previous = self.state()
+            if previous is not None:
+                batch = previous.unionByName(batch)
+            self._commit(self.merge(batch, self.keys).withColumn(BATCH, F.lit(todo[0])), todo)
             return todo
+        parts = self.summarize(rows, self.keys + ["_i"])
         stored = job_folder(self.spark, "batch-summaries")
         parts.repartitionByRange("_i", *self.keys).write.parquet(stored)
         parts = self.spark.read.schema(parts.schema).parquet(stored)
+        sizes = dict(parts.groupBy("_i").count().collect())
+        at_once = at_once or len(todo)
         for start in range(0, len(todo), at_once):
             group = todo[start:start + at_once]
-            own = parts.where(F.col("_i").between(start, start + len(group) - 1))
-            self._commit(own.withColumn("_i", F.col("_i") - start), group)
+            own = parts.where(F.col("_i").between(start, start + len(group) - 1)).withColumn("_i", F.col("_i") - start)
+            self._commit(self._after_each(own, group, sum(sizes.get(start + i, 0) for i in range(len(group)))), group)
         return todo
 
-    def _commit(self, parts: DataFrame, todo: list[str]) -> None:
-        """Merge the summaries of the batches ``todo``, numbered by ``_i``, and write the state after each."""
-        last = len(todo) - 1
-        order = F.array(*[F.lit(n) for n in todo])
-        spread = parts.withColumn("_t", F.explode(F.sequence(F.col("_i"), F.lit(last)))).drop("_i")
+    def _after_each(self, parts: DataFrame, names: list[str], rows: int) -> DataFrame:
+        """The state after each of the batches ``names`` from their summaries, which are ``rows`` and numbered by ``_i``.
+
+        A key is merged for the batches that change it only.  The copies for the
+        batches in between are made after that, so that none is shuffled, and
+        there are as many tasks as the copies need.
+        """
         previous = self.state()
         if previous is not None:
-            spread = previous.withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(last)))).unionByName(spread)
-        merged = self.merge(spread, self.keys + ["_t"])
-        named = merged.withColumn(BATCH, F.element_at(order, (F.col("_t") + 1).cast("int"))).drop("_t")
-        self._write_batches(named, f"{self.root}/state")
+            rows += previous.count()
+            parts = previous.withColumn("_i", F.lit(0)).unionByName(parts)
+        changes = F.sort_array(F.collect_set("_i").over(Window.partitionBy(*self.keys)))
+        spans = F.transform("_changes", lambda first, n: F.struct(
+            first.alias("first"), F.coalesce(F.get("_changes", n + 1), F.lit(len(names))).alias("next")))
+        spread = parts.repartition(rows * len(names) // ROWS_PER_TASK + 1, *self.keys).withColumn("_changes", changes).withColumn(
+            "_span", F.explode(F.filter(spans, lambda span: span["first"] >= F.col("_i")))).drop("_i", "_changes")
+        merged = self.merge(spread, [*self.keys, "_span"])
+        name = F.explode(F.slice(F.array(*[F.lit(n) for n in names]), F.col("_span.first") + 1, F.col("_span.next") - F.col("_span.first")))
+        return merged.withColumn(BATCH, name).drop("_span")
+
+    def _commit(self, states: DataFrame, todo: list[str]) -> None:
+        """Write the states after the batches ``todo``, then their markers."""
+        self._write_batches(states, f"{self.root}/state")
         marks = self.spark.createDataFrame([(n, True) for n in todo], f"{BATCH} string, ok boolean")
         self._write_batches(marks, f"{self.root}/commits")
         self._committed = sorted({*self.committed(), *todo})

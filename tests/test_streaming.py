@@ -157,3 +157,47 @@ def test_batches_committed_in_groups_read_their_rows_once(spark, tmp_path):
     assert seen.value == 20
     assert [sorted(map(tuple, table.state(before=n).collect())) for n in names[1:]] == [[(0, 2 * i), (1, 2 * i)] for i in range(1, 5)]
     assert sorted(map(tuple, table.state().collect())) == [(0, 10), (1, 10)]
+
+
+def _shuffles(plan):
+    """Names of the exchanges in the physical plan of a query, as text."""
+    return [line.strip(" :+-") for line in plan.splitlines() if "Exchange " in line]
+
+
+def _written_plans(table, monkeypatch):
+    """Physical plans of the states that ``table`` writes from now on."""
+    plans, write = [], table._write_batches
+
+    def noted(df, path):
+        if path.endswith("/state"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(table, "_write_batches", noted)
+    return plans
+
+
+def test_states_of_a_group_are_copied_after_the_shuffle(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from hazardscope.streaming.summary import SummaryTable
+
+    add = lambda rows, keys: rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+    table = SummaryTable(spark, str(tmp_path / "sums"), ["k"], add, add, lambda state: state)
+    plans = _written_plans(table, monkeypatch)
+    # Key 1 comes in some batches only, the null key in one, key 3 late; b2 and b5 have no rows.
+    told = [("b0", 1), ("b0", 1), ("b1", None), ("b3", 1), ("b4", 2), ("b6", 3), ("b6", 1)]
+    rows = spark.createDataFrame([(k, 1, name) for name, k in told], "k long, n long, name string")
+    names = [f"b{i}" for i in range(7)]
+    assert table.apply_group(rows, "name", names, at_once=4) == names
+    for i, name in enumerate(names):
+        expected = {}
+        for batch, k in told:
+            if batch <= name:
+                expected[k] = expected.get(k, 0) + 1
+        state = spark.read.parquet(f"{table.root}/state/batch={name}")
+        assert {r["k"]: r["n"] for r in state.collect()} == expected, i
+    for plan in plans:
+        lines = plan.splitlines()
+        assert len(_shuffles(plan)) == 1
+        assert max(i for i, line in enumerate(lines) if "Generate " in line) < next(i for i, line in enumerate(lines) if "Exchange " in line)
