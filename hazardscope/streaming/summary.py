@@ -101,10 +101,11 @@ class SummaryTable:
         index = (F.array_position(F.array(*[F.lit(n) for n in todo]), F.col(name_col)) - 1).cast("int")
         rows = rows.withColumn("_i", index).where(F.col("_i") >= 0).drop(name_col)
         if len(todo) == 1:
-            batch = self.summarize(rows, self.keys + ["_i"]).drop("_i")
+            batch = self.summarize(rows.drop("_i"), self.keys)
             previous = self.state()
             if previous is not None:
-                batch = previous.unionByName(batch)
+                # The batch's summaries are dealt by key already, so the state alone moves to join them.
+                batch = previous.repartition(*self.keys).unionByName(batch)
             self._commit(self.merge(batch, self.keys).withColumn(BATCH, F.lit(todo[0])), todo)
             return todo
         parts = self.summarize(rows, self.keys + ["_i"])

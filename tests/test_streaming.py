@@ -201,3 +201,18 @@ def test_states_of_a_group_are_copied_after_the_shuffle(spark, tmp_path, monkeyp
         lines = plan.splitlines()
         assert len(_shuffles(plan)) == 1
         assert max(i for i, line in enumerate(lines) if "Generate " in line) < next(i for i, line in enumerate(lines) if "Exchange " in line)
+
+
+def test_a_batch_is_shuffled_once_to_join_the_stored_state(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from hazardscope.streaming import jobs as S
+
+    day = lambda n: dt.datetime(2024, 1, n)
+    table = S.current_state_table(spark, str(tmp_path / "items"), "id", "at", ["id", "at", "v"], lambda rows, *extra: rows)
+    plans = _written_plans(table, monkeypatch)
+    schema = "id string, at timestamp, v string"
+    table.apply(spark.createDataFrame([("a", day(2), "new"), ("b", day(1), None), (None, day(1), "x")], schema), "b0")
+    table.apply(spark.createDataFrame([("a", day(1), "late"), ("b", day(3), "y"), ("b", day(3), "y"), (None, day(2), "z")], schema), "b1")
+    assert {r["id"]: (r["v"], r["versions"]) for r in table.result().collect()} == {"a": ("new", 2), "b": ("y", 2), None: ("z", 2)}
+    assert [len(_shuffles(plan)) for plan in plans] == [1, 2]
